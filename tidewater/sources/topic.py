@@ -70,7 +70,7 @@ def readings_from_records(records: DataFrame) -> DataFrame:
     """Valid records as typed readings."""
     return (records.where(F.col("reason").isNull())
             .select("seq", *RECORD_KEY, "id", "ts", "height",
-                    parsing.event_time(F.col("ts")).alias("event_time")))
+                    parsing.event_time(F.col("ts")).alias("event_time"), "kafka_timestamp"))
 
 
 def readings(messages: DataFrame) -> DataFrame:
