@@ -126,13 +126,17 @@ def _source_expr(m: Running) -> Column:
 
 def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   measures: Sequence[Running], buckets: OrderBuckets | None = None,
-                  bucket_col: str = BUCKET) -> DataFrame:
+                  bucket_col: str = BUCKET, initial: DataFrame | None = None) -> DataFrame:
     """Add running measures per key over rows ordered by ``order``.
 
     Keys are compared exactly; a null key is a key of its own.  The order
     columns must be non-null and unique together.  The result keeps
     ``bucket_col`` and is hash-partitioned by it, so later windows over
     ``bucket_col`` (and any key within it) need no further shuffle.
+
+    ``initial`` optionally holds state carried in from earlier input (one row
+    per key: the keys and one column per measure name, holding that measure's
+    value over the earlier input); it acts as a range before all of ``df``.
     """
     keys, order = list(keys), list(order)
     data = ensure_buckets(df, order[0], buckets, bucket_col)
@@ -153,6 +157,10 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         else:
             raise ValueError(f"unknown running kind {m.kind!r}")
     summary = data.groupBy(bucket_col, *keys).agg(*summary_aggs)
+    if initial is not None:
+        seed = initial.select(F.lit(-1).alias(bucket_col), *keys,
+                              *[F.col(m.name).alias(n) for n, m in zip(src_names, measures)])
+        summary = summary.unionByName(seed)
 
     by_key = Window.partitionBy(*keys).orderBy(bucket_col)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
@@ -169,7 +177,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carry = (summary
              .select(bucket_col, *keys, *carried,
                      F.lag(bucket_col).over(by_key).isNotNull().alias("_has_prior"))
-             .where("_has_prior")
+             .where(F.col("_has_prior") & (F.col(bucket_col) >= 0))
              .drop("_has_prior")
              .withColumn("_carry", F.lit(True)))
 

@@ -85,3 +85,46 @@ def sink_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sink_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled_lines(_readings(spark, base_dir))
+
+
+class LineFileSink:
+    """A user-written sink: one text file per task, one line per row.
+
+    ``open`` creates the task's file (replacing an earlier attempt's file, so
+    a retried task leaves no duplicate lines), ``process`` writes a row,
+    ``close`` closes the file.  Files go through pyarrow's file systems, so
+    the folder may be local or on shared storage.
+    """
+
+    def __init__(self, folder: str, column: str):
+        self.folder = folder.rstrip("/")
+        self.column = column
+        self.stream = None
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(self.folder)
+        filesystem.create_dir(base, recursive=True)
+        self.stream = filesystem.open_output_stream(
+            f"{base}/part-{epoch_id:05d}-{partition_id:05d}.txt")
+        return True
+
+    def process(self, row) -> None:
+        self.stream.write((str(row[self.column]) + "\n").encode("utf-8"))
+
+    def close(self, error) -> None:
+        if self.stream is not None:
+            self.stream.close()
+            self.stream = None
+
+
+def sink_custom(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every labelled reading line through a user sink; read back what it wrote."""
+    from tidewater.session import scratch_path
+    from tidewater.sinks.writers import write_with
+
+    folder = scratch_path(spark, "custom-sink")
+    lines = labelled_lines(_readings(spark, base_dir))
+    write_with(lines, lambda: LineFileSink(folder, "line"))
+    return spark.read.text(folder).select(F.col("value").alias("line"))
