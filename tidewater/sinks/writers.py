@@ -128,10 +128,15 @@ def write_table_once(rows: DataFrame, url: str, table: str, key: str,
     props.setdefault("batchsize", str(batch_size))
     staging = f"{table}_staging"
     rows.write.mode("overwrite").jdbc(url, staging, properties=props)
+    # Spark quotes column names when it creates the staging table; quote them
+    # the same way (per database dialect) when reading it back.
+    dialect = rows.sparkSession.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    staged = {c: dialect.quoteIdentifier(c) for c in rows.columns}
     cols = ", ".join(rows.columns)
+    picked = ", ".join(f"s.{staged[c]}" for c in rows.columns)
     statements = [
-        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})",
+        f"INSERT INTO {table} ({cols}) SELECT {picked} FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{staged[key]})",
         f"DROP TABLE {staging}",
     ]
     run_statements(rows.sparkSession, url, statements, props)
