@@ -63,7 +63,8 @@ def reading_struct(text: Column) -> Column:
     """``struct<id, ts, height, reason>`` for one line of text.
 
     ``reason`` is null exactly when the line is a valid reading; the other
-    fields are then set.
+    fields are then set.  For large inputs prefer :func:`with_reading`, which
+    splits each line once.
     """
     parts = fields(text)
     reason = reject_reason(text)
@@ -76,6 +77,36 @@ def reading_struct(text: Column) -> Column:
     )
 
 
+def with_reading(df, text: Column, keep: list[str]):
+    """Parse ``text`` into id, ts, height and reason columns, next to ``keep``.
+
+    The work is staged over several projections -- decode, split, pick fields,
+    convert, judge -- so each row is split and each number matched once; the
+    optimizer keeps a stage separate when its result is used more than once.
+    """
+    staged = (df.select(*keep, text.alias("_text"))
+              .select(*keep, "_text", fields(F.col("_text")).alias("_parts"))
+              .select(*keep, F.col("_text").isNull().alias("_no_text"),
+                      F.size("_parts").alias("_n"),
+                      _field(F.col("_parts"), 0).alias("_f0"),
+                      _field(F.col("_parts"), 1).alias("_f1"),
+                      _field(F.col("_parts"), 2).alias("_f2"))
+              .select(*keep, "_no_text", "_n", "_f0",
+                      F.when(F.col("_f1").rlike(INTEGER_PATTERN),
+                             F.col("_f1").try_cast("bigint")).alias("_ts"),
+                      F.when(F.col("_f2").rlike(INTEGER_PATTERN),
+                             F.col("_f2").try_cast("int")).alias("_h")))
+    reason = (F.when(F.col("_no_text"), F.lit("not_utf8"))
+              .when(F.col("_n") < 3, F.lit("too_few_fields"))
+              .when(F.col("_ts").isNull(), F.lit("bad_ts"))
+              .when(F.col("_h").isNull(), F.lit("bad_height")))
+    judged = staged.select(*keep, "_f0", "_ts", "_h", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return judged.select(*keep, F.when(ok, F.col("_f0")).alias("id"),
+                         F.when(ok, F.col("_ts")).alias("ts"),
+                         F.when(ok, F.col("_h")).alias("height"), "reason")
+
+
 def event_time(ts_seconds: Column) -> Column:
     """Epoch seconds as a timestamp; null outside the timestamp range."""
     limit = 253402300799  # 9999-12-31 23:59:59 UTC

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import event_time
+from tidewater.session import stage
 from tidewater.operators.event_time import event_ms, tumbling_start_ms
 from tidewater.operators.ordered import BUCKET, OrderBuckets, Running, keyed_running
 
@@ -91,7 +92,10 @@ def sessions(readings: DataFrame, gap_ms: int = 5000,
         "_start_ms",
         F.when(F.col("prev_ms").isNull()
                | (F.col("t_ms") - F.col("prev_ms") > F.lit(int(gap_ms))), F.col("t_ms")))
-    opened = keyed_running(starts.drop("prev_ms"), ["id"], order,
+    # The second scan reads its input in two branches; write the first scan's
+    # result once instead of running it twice.
+    starts = stage(starts.drop("prev_ms"), "session-starts")
+    opened = keyed_running(starts, ["id"], order,
                            [Running("session_start_ms", "max", "_start_ms")])
     return (opened.groupBy("id", "session_start_ms")
             .agg(F.max("t_ms").alias("_last_ms"),

@@ -20,17 +20,25 @@ from tidewater.operators import alarms, lateness, state, windows
 from tidewater.operators.event_time import event_ms, with_periodic_watermark
 from tidewater.operators.ordered import OrderBuckets, default_bucket_count
 from tidewater.sources import topic
-from tidewater.sources.tables import read_table
+from tidewater.session import stage
+from tidewater.sources.tables import read_table, spread_small_scan
 
 TOPIC_TABLE = "sensor_messages"
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, TOPIC_TABLE)
+    return spread_small_scan(read_table(spark, base_dir, TOPIC_TABLE))
 
 
 def _seq_buckets(messages: DataFrame) -> OrderBuckets:
-    return OrderBuckets.from_data(messages, "msg_seq", default_bucket_count(messages))
+    """Split points of ``msg_seq`` read from the raw table's one column (no spread, no parse)."""
+    raw = messages.sparkSession.read.parquet(*messages.inputFiles()).select("msg_seq")
+    return OrderBuckets.from_data(raw, "msg_seq", default_bucket_count(messages))
+
+
+def _staged_readings(msgs: DataFrame, *extra: str) -> DataFrame:
+    """Readings written once to shared storage, for jobs that read them in several branches."""
+    return stage(topic.readings(msgs).select("seq", "id", "ts", "height", *extra), "readings")
 
 
 def sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +66,7 @@ def rising_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000) ->
     shared by all gauges.
     """
     msgs = _messages(spark, base_dir)
-    return alarms.rising_alarms(topic.readings(msgs), duration_ms=duration_ms, delay_ms=1,
+    return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=1,
                                 buckets=_seq_buckets(msgs))
 
 
@@ -66,7 +74,7 @@ def rising_alarm_punctuated(spark: SparkSession, base_dir: str,
                             duration_ms: int = 5000) -> DataFrame:
     """The rising alarm with each reading announcing its own time as the watermark."""
     msgs = _messages(spark, base_dir)
-    return alarms.rising_alarms(topic.readings(msgs), duration_ms=duration_ms, delay_ms=0,
+    return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=0,
                                 buckets=_seq_buckets(msgs))
 
 
@@ -77,14 +85,12 @@ def alarm_count_per_sensor_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def map_with_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading unchanged, plus the gauge's running height total."""
     msgs = _messages(spark, base_dir)
-    return state.running_total(topic.readings(msgs).select("seq", "id", "ts", "height"),
-                               buckets=_seq_buckets(msgs))
+    return state.running_total(_staged_readings(msgs), buckets=_seq_buckets(msgs))
 
 
 def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = _messages(spark, base_dir)
-    return lateness.classify(topic.readings(msgs).select("seq", "id", "ts", "height"),
-                             buckets=_seq_buckets(msgs))
+    return lateness.classify(_staged_readings(msgs), buckets=_seq_buckets(msgs))
 
 
 def late_classify(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,15 +118,14 @@ def late_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s windows under an ascending watermark; late readings are lost."""
     msgs = _messages(spark, base_dir)
-    c = lateness.classify(topic.readings(msgs).select("seq", "id", "ts", "height"),
-                          delay_ms=1, lateness_ms=0, buckets=_seq_buckets(msgs))
+    c = lateness.classify(_staged_readings(msgs), delay_ms=1, lateness_ms=0,
+                          buckets=_seq_buckets(msgs))
     return windows.window_contents(c.where(F.col("late_class") == "on_time"))
 
 
 def watermark_periodic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading with the watermark of a 200 ms periodic rule on arrival time."""
-    r = topic.readings(_messages(spark, base_dir)).select(
-        "seq", "ts", F.col("kafka_timestamp"))
+    r = _staged_readings(_messages(spark, base_dir), "kafka_timestamp")
     return (with_periodic_watermark(r, clock="kafka_timestamp", period_ms=200, delay_ms=3000)
             .select("seq", "period_start", "wm_ms"))
 
@@ -143,7 +148,7 @@ def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     times = (topic.parse_deliveries(msgs).where(F.col("reason").isNull())
              .select(event_ms(F.col("ts")).alias("t_ms")))
     buckets = OrderBuckets.from_data(times, "t_ms", default_bucket_count(msgs))
-    return windows.sessions(topic.readings(msgs), gap_ms=5000, buckets=buckets)
+    return windows.sessions(_staged_readings(msgs), gap_ms=5000, buckets=buckets)
 
 
 def window_reduce(spark: SparkSession, base_dir: str) -> DataFrame:

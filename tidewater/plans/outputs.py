@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import parsing
 from tidewater.sources import topic
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, spread_small_scan
 
 DEFAULT_LABEL = "sensor>>>"
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic.readings(read_table(spark, base_dir, "sensor_messages"))
+    return topic.readings(spread_small_scan(read_table(spark, base_dir, "sensor_messages")))
 
 
 def _csv():

@@ -28,8 +28,7 @@ LINE_SCHEMA = T.StructType([
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line parsed (narrow): path, line_no, line, id, ts, height, reason."""
     text = parsing.without_trailing_cr(F.col("line"))
-    return (lines.select(*LINE_KEY, "line", parsing.reading_struct(text).alias("r"))
-            .select(*LINE_KEY, "line", "r.id", "r.ts", "r.height", "r.reason"))
+    return parsing.with_reading(lines, text, [*LINE_KEY, "line"])
 
 
 def distinct_parsed(lines: DataFrame) -> DataFrame:

@@ -36,14 +36,11 @@ READING_COLUMNS = ["seq", "topic", "kafka_partition", "kafka_offset", "id", "ts"
 
 def parse_deliveries(messages: DataFrame) -> DataFrame:
     """Each delivery with its payload parsed (narrow; no shuffle)."""
-    text = parsing.utf8_text(F.col("value"))
-    return (messages
-            .select("msg_seq", *RECORD_KEY, "kafka_timestamp", "value",
-                    parsing.reading_struct(text).alias("r"))
-            .select("msg_seq", *RECORD_KEY, "kafka_timestamp",
-                    F.col("r.id").alias("id"), F.col("r.ts").alias("ts"),
-                    F.col("r.height").alias("height"), F.col("r.reason").alias("reason"),
-                    F.when(F.col("r.reason").isNotNull(), F.col("value")).alias("bad_value")))
+    keep = ["msg_seq", *RECORD_KEY, "kafka_timestamp", "value"]
+    parsed = parsing.with_reading(messages, parsing.utf8_text(F.col("value")), keep)
+    return parsed.select("msg_seq", *RECORD_KEY, "kafka_timestamp", "id", "ts", "height",
+                         "reason",
+                         F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
