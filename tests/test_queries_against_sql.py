@@ -16,6 +16,7 @@ CASES = [
     (gauge.sensor_ingest, gauge_sql.SENSOR_INGEST_SQL),
     (gauge.sensor_reject_summary, gauge_sql.SENSOR_REJECT_SUMMARY_SQL),
     (gauge.redelivery_counts, gauge_sql.REDELIVERY_COUNTS_SQL),
+    (gauge.sensor_quarantine, gauge_sql.SENSOR_QUARANTINE_SQL),
     (gauge.rising_alarm, gauge_sql.RISING_ALARM_SQL),
     (gauge.rising_alarm_punctuated, gauge_sql.RISING_ALARM_PUNCTUATED_SQL),
     (gauge.alarm_count_per_sensor_day, gauge_sql.ALARM_COUNT_PER_SENSOR_DAY_SQL),

@@ -54,3 +54,22 @@ def test_replay_source_reads_every_row_once(spark, small_dir):
     got = spark.read.parquet(os.path.join(out, "rows"))
     assert got.count() == read_table(spark, small_dir, "sensor_messages").count()
     assert got.select("msg_seq").distinct().count() == got.count()
+
+
+def test_running_streams_equal_batch(spark, odd_dir):
+    from duck import assert_matches_sql
+    from tidewater.plans import events_sql, text_sql
+    from tidewater.streaming.jobs import rolling_sum_stream, running_word_count_stream
+
+    assert_matches_sql(running_word_count_stream(spark, odd_dir, stops=(0.1, 0.55)), odd_dir,
+                       text_sql.RUNNING_WORD_COUNT_SQL)
+    assert_matches_sql(rolling_sum_stream(spark, odd_dir, stops=(0.2, 0.4, 0.9)), odd_dir,
+                       events_sql.ROLLING_SUM_SQL)
+
+
+def test_topic_ingest_stream_equals_batch(spark, small_dir):
+    from duck import assert_matches_sql
+    from tidewater.streaming.jobs import sensor_ingest_stream
+
+    assert_matches_sql(sensor_ingest_stream(spark, small_dir, stops=(0.25, 0.5)), small_dir,
+                       gauge_sql.SENSOR_INGEST_SQL)

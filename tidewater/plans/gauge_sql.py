@@ -62,6 +62,10 @@ SELECT seq, topic, kafka_partition, kafka_offset, id, ts, height,
        to_timestamp(ts) AS event_time
 FROM readings"""
 
+SENSOR_QUARANTINE_SQL = f"""WITH {TOPIC_READINGS_CTE}
+SELECT seq, topic, kafka_partition, kafka_offset, reason, value
+FROM topic_checked WHERE reason IS NOT NULL"""
+
 SENSOR_REJECT_SUMMARY_SQL = f"""WITH {TOPIC_READINGS_CTE}
 SELECT kafka_partition, reason, count(*) AS rejected
 FROM topic_checked WHERE reason IS NOT NULL

@@ -17,15 +17,20 @@ from pyspark.sql import types as T
 from tidewater.session import scratch_path
 from tidewater.sources import topic
 from tidewater.sources.tables import read_table, table_path
+from tidewater.operators.ordered import Running
+from tidewater.operators.words import tokens
 from tidewater.streaming.alarm_stream import AlarmStream
+from tidewater.streaming.ingest import TopicIngest
 from tidewater.streaming.replay import replay_stream
+from tidewater.streaming.running_state import RunningStream
 
 TOPIC_TABLE = "sensor_messages"
 
 
-def _cut_points(spark: SparkSession, base_dir: str, fractions) -> list[int]:
-    bounds = (read_table(spark, base_dir, TOPIC_TABLE)
-              .agg(F.min("msg_seq").alias("lo"), F.max("msg_seq").alias("hi")).first())
+def _cut_points(spark: SparkSession, base_dir: str, fractions, table: str = TOPIC_TABLE,
+                column: str = "msg_seq") -> list[int]:
+    bounds = (read_table(spark, base_dir, table)
+              .agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first())
     lo, hi = bounds["lo"], bounds["hi"]
     if lo is None:
         return []
@@ -209,3 +214,70 @@ def timer_processing_time(spark: SparkSession, base_dir: str,
                           delay_ms: int = 2000) -> DataFrame:
     """Per-gauge wall-clock timers set on arrival and deleted by a newer arrival."""
     return _run_keyed(spark, base_dir, _debounce_class(delay_ms)(), "processing-timers")
+
+
+# ---- stream forms of ingest and running state ---------------------------------
+
+def sensor_ingest_stream(spark: SparkSession, base_dir: str,
+                         stops=(0.3, 0.6)) -> DataFrame:
+    """Topic readings ingested as a stream stopped and restarted twice.
+
+    Equals the batch readings: each record once, at its first delivery.
+    """
+    root = scratch_path(spark, "topic-ingest")
+    job = TopicIngest(root)
+    path = table_path(base_dir, TOPIC_TABLE)
+    for stop in [*_cut_points(spark, base_dir, stops), None]:
+        job.run(replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop),
+                f"{root}/checkpoint")
+    return job.readings(spark)
+
+
+TEXT_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.IntegerType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
+
+def _run_running(spark, base_dir, table, schema, offset, job, stops):
+    path = table_path(base_dir, table)
+    for stop in [*_cut_points(spark, base_dir, stops, table, offset), None]:
+        job.run(replay_stream(spark, path, schema, offset, stop_at=stop),
+                f"{job.root}/checkpoint")
+    return job.results(spark)
+
+
+def running_word_count_stream(spark: SparkSession, base_dir: str,
+                              stops=(0.3, 0.6)) -> DataFrame:
+    """Running word count over text lines read as a stream, restarted twice.
+
+    Per-word counts are kept as state between batches; the result equals the
+    batch running word count.
+    """
+    job = RunningStream(
+        scratch_path(spark, "running-words"), keys=["word"], order=["line_id", "pos"],
+        measures=[Running("count_so_far", "count")],
+        prepare=lambda lines: tokens(lines, keep=["line_id"]).withColumn(
+            "pos", F.col("pos").cast("int")),
+        columns=["line_id", "pos", "word", "count_so_far"])
+    return _run_running(spark, base_dir, "text_lines", TEXT_SCHEMA, "line_id", job, stops)
+
+
+def rolling_sum_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6)) -> DataFrame:
+    """Rolling sum per key over keyed events read as a stream, restarted twice."""
+    job = RunningStream(
+        scratch_path(spark, "rolling-sum"), keys=["key"], order=["seq"],
+        measures=[Running("rolling_sum", "sum", "value")],
+        prepare=lambda ev: ev.select("seq", "key", "value"),
+        columns=["seq", "key", "value", "rolling_sum"])
+    return _run_running(spark, base_dir, "pair_events", EVENT_SCHEMA, "seq", job, stops)

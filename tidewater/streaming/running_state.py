@@ -1,0 +1,76 @@
+"""Running per-key state over a stream: rolling aggregates and running word counts.
+
+Each micro-batch runs the same range-split ordered scan as the batch form
+(:func:`tidewater.operators.ordered.keyed_running`), seeded with each key's
+state after the previous batch.  The batch's rows are written under its batch
+id, and the new state -- each key's measures after its last row -- is written
+as the next version.  A replayed batch starts from the same state and
+overwrites its own output, so results do not depend on how the stream is cut
+or restarted.  Rows must arrive in increasing order across batches.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidewater.operators.ordered import BUCKET, Running, keyed_running
+from tidewater.streaming import state_tables as st
+
+
+@dataclass
+class RunningStream:
+    """A stream step emitting running measures per key; see the module notes."""
+
+    root: str
+    keys: list[str]
+    order: list[str]
+    measures: list[Running]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    columns: list[str] = field(default_factory=list)
+
+    def _state_after(self, written: DataFrame) -> DataFrame:
+        """Each key's measures after its last row in ``written``."""
+        picked = []
+        for m in self.measures:
+            value = F.col(m.source) if m.kind == "prev" else F.col(m.name)
+            picked.append(value.alias(m.name))
+        last = F.max_by(F.struct(*picked), F.struct(*[F.col(o) for o in self.order]))
+        return (written.groupBy(*self.keys).agg(last.alias("_last"))
+                .select(*self.keys, *[F.col(f"_last.{m.name}").alias(m.name)
+                                      for m in self.measures]))
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = self.prepare(batch) if self.prepare else batch
+        prev = batch_id - 1
+        state = (spark.read.parquet(st.version_path(self.root, "state", prev))
+                 if prev >= 0 else None)
+        out = keyed_running(rows, self.keys, self.order, self.measures,
+                            initial=state).drop(BUCKET)
+        if self.columns:
+            out = out.select(*self.columns)
+        st.write_version(out, self.root, "rows", batch_id)
+        written = spark.read.parquet(st.version_path(self.root, "rows", batch_id))
+        new_state = self._state_after(written)
+        if state is not None:
+            same = reduce(lambda a, b: a & b,
+                          [state[k].eqNullSafe(new_state[k]) for k in self.keys])
+            new_state = new_state.unionByName(state.join(new_state, same, "left_anti"))
+        st.write_version(new_state, self.root, "state", batch_id)
+
+    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        """Consume everything available now, then stop."""
+        query = (stream.writeStream.foreachBatch(self.process_batch)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def results(self, spark: SparkSession) -> DataFrame:
+        path = f"{self.root}/rows"
+        return (spark.read.option("basePath", path).parquet(f"{path}/batch=*")
+                .drop("batch"))
