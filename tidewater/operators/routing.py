@@ -25,6 +25,30 @@ ROUTE_DEFAULT = ("c", "cc")
 MAIN_TEXT_PREFIX = "水位高度 = "
 
 
+def key_by(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """Bring rows with equal keys together (rows unchanged).
+
+    Grouped operators do this themselves; use it only before per-partition
+    user code that needs a whole key in one partition.
+    """
+    if partitions:
+        return df.repartition(partitions, *keys)
+    return df.repartition(*keys)
+
+
+def flat_map(df: DataFrame, array_col: Column, name: str = "value",
+             keep: Sequence[str] = (), position: str | None = None) -> DataFrame:
+    """One row per element of ``array_col`` (zero rows for an empty array)."""
+    if position:
+        return df.select(*keep, F.posexplode(array_col).alias(position, name))
+    return df.select(*keep, F.explode(array_col).alias(name))
+
+
+def typed_records(df: DataFrame, schema) -> DataFrame:
+    """Rename positional fields and cast them to a record schema."""
+    return df.toDF(*schema.fieldNames()).to(schema)
+
+
 def route_tags(key: Column) -> Column:
     """Route names from the key's second code point (case-sensitive, untrimmed).
 

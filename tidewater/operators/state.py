@@ -51,3 +51,8 @@ def rolling_reduce(events: DataFrame, key: str = "key", value: str = "value",
 def fold_key_text(key_col: str = "key", count_col: str = "fold_count"):
     """The folded key text itself, for when it is small enough to show."""
     return F.repeat(F.col(key_col), F.col(count_col).cast("int"))
+
+
+def group_sum(events: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
+    """One final 64-bit sum per key (partial sums before the shuffle)."""
+    return events.groupBy(key).agg(F.sum(F.col(value).cast("bigint")).alias("sum"))

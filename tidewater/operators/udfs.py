@@ -111,3 +111,57 @@ def reduce_groups(df: DataFrame, keys: list[str], order: str, value: str,
     key_fields = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     return (df.select(*keys, order, value).groupBy(*keys)
             .applyInPandas(fold, f"{key_fields}, result {out_type}"))
+
+
+def aggregate_groups(df: DataFrame, key: str, value: str, create: Callable[[], object],
+                     add: Callable[[object, object], object],
+                     merge: Callable[[object, object], object],
+                     result: Callable[[object], object], out_type: str) -> DataFrame:
+    """A user-written mergeable aggregate (create, add, merge, result) per key.
+
+    Each task folds its own rows into one accumulator per key (map-side, in
+    ``mapInPandas``), so only partial accumulators cross the shuffle; the
+    partials are then merged per key (``applyInPandas``).  A key holding much
+    of the input sends one partial per task, not all its rows.
+    Accumulators travel pickled.
+    """
+    import pickle
+
+    key_type = df.schema[key].dataType.simpleString()
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        accs: dict = {}
+        for pdf in batches:
+            for k, v in zip(pdf[key], pdf[value]):
+                k = None if pd.isna(k) else k
+                acc = accs[k] if k in accs else create()
+                accs[k] = add(acc, None if pd.isna(v) else v)
+        yield pd.DataFrame({key: list(accs.keys()),
+                            "acc": [pickle.dumps(a) for a in accs.values()]})
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = None
+        for blob in pdf["acc"]:
+            acc = pickle.loads(blob)
+            total = acc if total is None else merge(total, acc)
+        return pd.DataFrame({key: [pdf[key].iloc[0]], "result": [result(total)]})
+
+    staged = df.select(key, value).mapInPandas(partials, f"{key} {key_type}, acc binary")
+    return staged.groupBy(key).applyInPandas(finish, f"{key} {key_type}, result {out_type}")
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterator[tuple]],
+                  out_schema: str) -> DataFrame:
+    """A user function emitting any number of rows per input row (a table function).
+
+    ``fn`` takes a row as a dict and yields output tuples; it runs over Arrow
+    batches per task.
+    """
+    names = [f.strip().split(" ")[0] for f in out_schema.split(",")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = [t for rec in pdf.to_dict("records") for t in fn(rec)]
+            yield pd.DataFrame(out, columns=names)
+
+    return df.mapInPandas(run, out_schema)

@@ -103,3 +103,29 @@ def redeliveries(messages: DataFrame) -> DataFrame:
                  F.min("msg_seq").alias("first_seq"),
                  F.max("msg_seq").alias("last_seq"))
             .where(F.col("deliveries") > 1))
+
+
+def kafka_records(spark, bootstrap_servers: str, topic_name: str,
+                  starting_offsets: str = "latest", options: dict[str, str] | None = None,
+                  seq_header: str = "seq") -> DataFrame:
+    """Records of a Kafka topic as a stream shaped like ``MESSAGE_SCHEMA``.
+
+    Spark resumes from its own checkpoint rather than from consumer-group
+    offsets.  The consumption order ``msg_seq`` comes from a producer header
+    (``seq_header``), since partitions alone give no order across them.
+    Needs the Kafka connector on the classpath.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic_name)
+              .option("startingOffsets", starting_offsets)
+              .option("includeHeaders", "true"))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    raw = reader.load()
+    seq = F.filter("headers", lambda h: h["key"] == F.lit(seq_header))
+    return raw.select(
+        F.get(seq, 0)["value"].cast("string").cast("bigint").alias("msg_seq"),
+        F.col("topic"), F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_timestamp"),
+        F.col("value"))
