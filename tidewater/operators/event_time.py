@@ -14,7 +14,7 @@ watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import (BUCKET, OrderBuckets, ensure_buckets,
@@ -60,29 +60,24 @@ def with_periodic_watermark(readings: DataFrame, clock: str, period_ms: int = 20
     delay``; rows of the same period do not see each other.  Adds
     ``period_start`` (timestamp) and ``wm_ms``.
 
-    Periods grow with the time span, so the prefix maximum runs as an ordered
-    scan over period buckets rather than over a broadcast table of periods.
+    Rows are first reduced to one maximum per period (a partial aggregate),
+    the prefix maximum runs as an ordered scan over that per-period table, and
+    the result is joined back on the period; a period holding many rows is a
+    skewed join key that adaptive execution splits.
     """
     period_us = int(period_ms) * 1000
     staged = (readings
               .withColumn("_period", F.floor(F.unix_micros(F.col(clock)) / F.lit(period_us))
                           .cast("bigint"))
               .withColumn("_t_ms", event_ms(F.col(ts))))
-    staged = ensure_buckets(staged, "_period", buckets)
-    per_bucket = staged.groupBy(BUCKET).agg(F.max("_t_ms").alias("_bucket_max"))
-    prior = per_bucket.select(
-        BUCKET,
-        F.max("_bucket_max").over(
-            Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_prior_max"))
-    earlier_periods = (Window.partitionBy(BUCKET).orderBy("_period")
-                       .rangeBetween(Window.unboundedPreceding, -1))
-    return (staged.withColumn("_in_bucket", F.max("_t_ms").over(earlier_periods))
-            .join(F.broadcast(prior), BUCKET, "left")
-            .withColumn("wm_ms",
-                        F.greatest(F.coalesce(F.greatest("_in_bucket", "_prior_max"),
-                                              F.lit(0).cast("bigint")),
-                                   F.lit(0).cast("bigint")) - F.lit(int(delay_ms)))
+    per_period = staged.groupBy("_period").agg(F.max("_t_ms").alias("_period_max"))
+    per_period = ensure_buckets(per_period, "_period", buckets)
+    earlier = (shared_running_max(per_period, ["_period"], "_period_max", "_before")
+               .select("_period", "_before"))
+    zero = F.lit(0).cast("bigint")
+    return (staged.join(earlier, "_period", "inner")
+            .withColumn("wm_ms", F.greatest(F.coalesce(F.col("_before"), zero), zero)
+                        - F.lit(int(delay_ms)))
             .withColumn("period_start",
                         F.timestamp_micros(F.col("_period") * F.lit(period_us)))
-            .drop("_in_bucket", "_prior_max", "_t_ms", "_period"))
+            .drop("_before", "_t_ms", "_period"))
