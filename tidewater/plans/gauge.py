@@ -143,12 +143,11 @@ def window_sliding_event(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-gauge sessions with a 5 s gap, listing each session's seqs."""
     msgs = _messages(spark, base_dir)
-    # Event-time ranges drawn from every parsed delivery: a narrow scan that
-    # approximates the readings' distribution without deduplicating first.
-    times = (topic.parse_deliveries(msgs).where(F.col("reason").isNull())
-             .select(event_ms(F.col("ts")).alias("t_ms")))
+    readings = _staged_readings(msgs)
+    # Event-time ranges from one column of the staged readings (a cheap scan).
+    times = readings.select(event_ms(F.col("ts")).alias("t_ms"))
     buckets = OrderBuckets.from_data(times, "t_ms", default_bucket_count(msgs))
-    return windows.sessions(_staged_readings(msgs), gap_ms=5000, buckets=buckets)
+    return windows.sessions(readings, gap_ms=5000, buckets=buckets)
 
 
 def window_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
