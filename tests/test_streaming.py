@@ -73,3 +73,13 @@ def test_topic_ingest_stream_equals_batch(spark, small_dir):
 
     assert_matches_sql(sensor_ingest_stream(spark, small_dir, stops=(0.25, 0.5)), small_dir,
                        gauge_sql.SENSOR_INGEST_SQL)
+
+
+def test_lateness_stream_equals_batch(spark, odd_dir):
+    from duck import assert_matches_sql
+    from tidewater.streaming.jobs import allowed_lateness_stream, late_side_output_stream
+
+    assert_matches_sql(allowed_lateness_stream(spark, odd_dir, stops=(0.15, 0.5, 0.8)),
+                       odd_dir, gauge_sql.ALLOWED_LATENESS_SQL)
+    assert_matches_sql(late_side_output_stream(spark, odd_dir, stops=(0.4,)), odd_dir,
+                       gauge_sql.LATE_SIDE_OUTPUT_SQL)

@@ -21,6 +21,7 @@ from tidewater.operators.ordered import Running
 from tidewater.operators.words import tokens
 from tidewater.streaming.alarm_stream import AlarmStream
 from tidewater.streaming.ingest import TopicIngest
+from tidewater.streaming.lateness_stream import LatenessStream
 from tidewater.streaming.replay import replay_stream
 from tidewater.streaming.running_state import RunningStream
 
@@ -281,3 +282,32 @@ def rolling_sum_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6)) ->
         prepare=lambda ev: ev.select("seq", "key", "value"),
         columns=["seq", "key", "value", "rolling_sum"])
     return _run_running(spark, base_dir, "pair_events", EVENT_SCHEMA, "seq", job, stops)
+
+
+def _lateness_runs(spark: SparkSession, base_dir: str, stops) -> LatenessStream:
+    root = scratch_path(spark, "lateness")
+    job = LatenessStream(root)
+    path = table_path(base_dir, TOPIC_TABLE)
+    last = -1
+    for stop in [*_cut_points(spark, base_dir, stops), None]:
+        stream = replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop)
+        query = (stream.writeStream.foreachBatch(job.process_batch)
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        if query.lastProgress:
+            last = int(query.lastProgress["batchId"])
+    job.flush(spark, last)
+    return job
+
+
+def allowed_lateness_stream(spark: SparkSession, base_dir: str,
+                            stops=(0.3, 0.6)) -> DataFrame:
+    """Window firings under allowed lateness, computed as a stream restarted twice."""
+    return _lateness_runs(spark, base_dir, stops).firings(spark)
+
+
+def late_side_output_stream(spark: SparkSession, base_dir: str,
+                            stops=(0.3, 0.6)) -> DataFrame:
+    """The lateData side output of the lateness stream."""
+    return _lateness_runs(spark, base_dir, stops).late_data(spark)
