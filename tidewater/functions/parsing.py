@@ -81,7 +81,7 @@ def with_reading(df, text: Column, keep: list[str]):
     """Parse ``text`` into id, ts, height and reason columns, next to ``keep``.
 
     The work is staged over several projections -- decode, split, pick fields,
-    convert, judge -- so each row is split and each number matched once; the
+    convert, check -- so each row is split and each number matched once; the
     optimizer keeps a stage separate when its result is used more than once.
     """
     staged = (df.select(*keep, text.alias("_text"))
@@ -100,9 +100,9 @@ def with_reading(df, text: Column, keep: list[str]):
               .when(F.col("_n") < 3, F.lit("too_few_fields"))
               .when(F.col("_ts").isNull(), F.lit("bad_ts"))
               .when(F.col("_h").isNull(), F.lit("bad_height")))
-    judged = staged.select(*keep, "_f0", "_ts", "_h", reason.alias("reason"))
+    checked = staged.select(*keep, "_f0", "_ts", "_h", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return judged.select(*keep, F.when(ok, F.col("_f0")).alias("id"),
+    return checked.select(*keep, F.when(ok, F.col("_f0")).alias("id"),
                          F.when(ok, F.col("_ts")).alias("ts"),
                          F.when(ok, F.col("_h")).alias("height"), "reason")
 
