@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import event_time
@@ -79,28 +79,43 @@ def sessions(readings: DataFrame, gap_ms: int = 5000,
     """Per gauge sessions: each reading opens ``[t, t + gap)``; touching spans merge.
 
     A new session starts where ``ts`` exceeds the previous ``ts`` of the gauge
-    by more than the gap.  Two ordered scans over ranges of ``ts`` find each
-    reading's session start without putting a whole gauge in one task; the
-    final grouping is per session.
+    by more than the gap.  One ordered scan over ranges of event time marks
+    the starts (the previous reading is carried across ranges).  Within each
+    (range, gauge) slice, rows are grouped into partial sessions by a running
+    count of starts -- no further shuffle, the rows are already partitioned
+    by range.  A slice's leading partial that continues a session begun in an
+    earlier range takes that session's start from a per-(range, gauge) table
+    of last starts (at most one row per range and gauge), and the partial
+    sessions -- far fewer than rows -- merge per session.
     """
     r = readings.select("id", "seq", "ts", event_ms(F.col("ts")).alias("t_ms"))
     order = ["t_ms", "seq"]
     if buckets is not None:
         r = buckets.assign(r, "t_ms")
     with_prev = keyed_running(r, ["id"], order, [Running("prev_ms", "prev", "t_ms")])
-    starts = with_prev.withColumn(
-        "_start_ms",
-        F.when(F.col("prev_ms").isNull()
-               | (F.col("t_ms") - F.col("prev_ms") > F.lit(int(gap_ms))), F.col("t_ms")))
-    # The second scan reads its input in two branches; write the first scan's
-    # result once instead of running it twice.
-    starts = stage(starts.drop("prev_ms"), "session-starts")
-    opened = keyed_running(starts, ["id"], order,
-                           [Running("session_start_ms", "max", "_start_ms")])
-    return (opened.groupBy("id", "session_start_ms")
-            .agg(F.max("t_ms").alias("_last_ms"),
-                 F.count(F.lit(1)).alias("reading_count"),
-                 F.sort_array(F.collect_list("seq")).alias("seqs"))
+    is_start = (F.col("prev_ms").isNull()
+                | (F.col("t_ms") - F.col("prev_ms") > F.lit(int(gap_ms))))
+    in_slice = (Window.partitionBy(BUCKET, "id").orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = (with_prev.withColumn("_start_ms", F.when(is_start, F.col("t_ms")))
+              .withColumn("_piece", F.count("_start_ms").over(in_slice)))
+    pieces = (marked.groupBy(BUCKET, "id", "_piece")
+              .agg(F.min("_start_ms").alias("_start_ms"),
+                   F.max("t_ms").alias("_last_ms"),
+                   F.count(F.lit(1)).alias("reading_count"),
+                   F.collect_list("seq").alias("seqs")))
+    pieces = stage(pieces, "session-pieces")
+    by_gauge = Window.partitionBy("id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    open_before = (pieces.groupBy(BUCKET, "id").agg(F.max("_start_ms").alias("_slice_last"))
+                   .select(BUCKET, "id", F.max("_slice_last").over(by_gauge).alias("_carried")))
+    continued = (pieces.where(F.col("_piece") == 0)
+                 .join(open_before, [BUCKET, "id"], "inner")
+                 .withColumn("_start_ms", F.col("_carried")).drop("_carried"))
+    whole = pieces.where(F.col("_piece") > 0).unionByName(continued)
+    return (whole.groupBy("id", F.col("_start_ms").alias("session_start_ms"))
+            .agg(F.max("_last_ms").alias("_last_ms"),
+                 F.sum("reading_count").alias("reading_count"),
+                 F.sort_array(F.flatten(F.collect_list("seqs"))).alias("seqs"))
             .select("id", "session_start_ms",
                     (F.col("_last_ms") + F.lit(int(gap_ms))).alias("session_end_ms"),
                     "reading_count", "seqs"))
