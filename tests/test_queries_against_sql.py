@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from duck import assert_matches_sql
-from tidewater.plans import (events, events_sql, files, gauge, gauge_sql, outputs, text,
-                             text_sql)
+from tidewater.plans import (events, events_sql, files, gauge, gauge_sql, monitoring,
+                             monitoring_sql, outputs, text, text_sql)
 
 CASES = [
     (gauge.sensor_ingest, gauge_sql.SENSOR_INGEST_SQL),
@@ -40,7 +40,11 @@ CASES = [
     (outputs.sink_kafka, gauge_sql.SINK_KAFKA_SQL),
     (outputs.sink_redis_hash, gauge_sql.SINK_REDIS_HASH_SQL),
     (outputs.sink_jdbc, gauge_sql.SINK_JDBC_SQL),
+    (outputs.sink_search_index, gauge_sql.SINK_SEARCH_INDEX_SQL),
     (outputs.sink_labelled, gauge_sql.SINK_LABELLED_SQL),
+    (monitoring.gauge_gaps, monitoring_sql.GAUGE_GAPS_SQL),
+    (monitoring.delivery_delay_summary, monitoring_sql.DELIVERY_DELAY_SUMMARY_SQL),
+    (monitoring.gauge_daily_levels, monitoring_sql.GAUGE_DAILY_LEVELS_SQL),
     (events.rolling_sum, events_sql.ROLLING_SUM_SQL),
     (events.rolling_max, events_sql.ROLLING_MAX_SQL),
     (events.rolling_min, events_sql.ROLLING_MIN_SQL),

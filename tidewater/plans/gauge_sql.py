@@ -249,6 +249,13 @@ SINK_LABELLED_SQL = _sink_line(
 
 SINK_JDBC_SQL = _sink_line("seq, id, ts, height")
 
+SINK_SEARCH_INDEX_SQL = _sink_line(
+    "'ws' AS index_name, 'readingData' AS doc_type, "
+    "topic || '-' || CAST(kafka_partition AS VARCHAR) || '-' || CAST(kafka_offset AS VARCHAR)"
+    " AS doc_id, "
+    "CAST(json_object('data', 'WaterSensor(' || id || ',' || CAST(ts AS VARCHAR) || ','"
+    " || CAST(height AS VARCHAR) || ')') AS VARCHAR) AS source")
+
 SINK_REDIS_HASH_SQL = f"""WITH {TOPIC_READINGS_CTE}
 SELECT 'sensor' AS hash_name, id AS field,
        arg_max(id || ',' || CAST(ts AS VARCHAR) || ',' || CAST(height AS VARCHAR), seq) AS value
