@@ -83,3 +83,12 @@ def test_lateness_stream_equals_batch(spark, odd_dir):
                        odd_dir, gauge_sql.ALLOWED_LATENESS_SQL)
     assert_matches_sql(late_side_output_stream(spark, odd_dir, stops=(0.4,)), odd_dir,
                        gauge_sql.LATE_SIDE_OUTPUT_SQL)
+
+
+def test_engine_state_word_count_equals_batch(spark, odd_dir):
+    from duck import assert_matches_sql
+    from tidewater.plans import text_sql
+    from tidewater.streaming.jobs import word_count_stream
+
+    assert_matches_sql(word_count_stream(spark, odd_dir, stops=(0.2, 0.7)), odd_dir,
+                       text_sql.WORD_COUNT_SQL)

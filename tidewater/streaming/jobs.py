@@ -311,3 +311,29 @@ def late_side_output_stream(spark: SparkSession, base_dir: str,
                             stops=(0.3, 0.6)) -> DataFrame:
     """The lateData side output of the lateness stream."""
     return _lateness_runs(spark, base_dir, stops).late_data(spark)
+
+
+def word_count_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6)) -> DataFrame:
+    """Word counts kept by Spark's own streaming aggregation, restarted twice.
+
+    ``groupBy(word).count()`` in update mode keeps per-word counts in the
+    state store; each batch's changed counts are written under its batch id,
+    and a word's count is its latest update.  Equals the batch word count.
+    """
+    root = scratch_path(spark, "word-count-stream")
+    updates = f"{root}/updates"
+
+    def write_updates(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+
+    path = table_path(base_dir, "text_lines")
+    for stop in [*_cut_points(spark, base_dir, stops, "text_lines", "line_id"), None]:
+        lines = replay_stream(spark, path, TEXT_SCHEMA, "line_id", stop_at=stop)
+        counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        query = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
+                 .option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    latest = (spark.read.option("basePath", updates).parquet(f"{updates}/batch=*")
+              .groupBy("word").agg(F.max_by("count", "batch").alias("count")))
+    return latest
