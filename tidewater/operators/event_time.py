@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import (BUCKET, OrderBuckets, ensure_buckets,
+from tidewater.operators.ordered import (OrderBuckets, ensure_buckets,
                                          shared_running_max)
 
 MAX_BEFORE = "max_before_ms"
