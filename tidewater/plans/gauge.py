@@ -27,7 +27,7 @@ TOPIC_TABLE = "sensor_messages"
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, base_dir, TOPIC_TABLE))
+    return spread_small_scan(read_table(spark, base_dir, TOPIC_TABLE), "msg_seq")
 
 
 def _seq_buckets(messages: DataFrame) -> OrderBuckets:

@@ -18,7 +18,7 @@ DELAY_OVER = "1h_or_more"
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = spread_small_scan(read_table(spark, base_dir, "sensor_messages"))
+    msgs = spread_small_scan(read_table(spark, base_dir, "sensor_messages"), "msg_seq")
     return topic.readings(msgs)
 
 

@@ -18,7 +18,7 @@ DEFAULT_LABEL = "sensor>>>"
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic.readings(spread_small_scan(read_table(spark, base_dir, "sensor_messages")))
+    return topic.readings(spread_small_scan(read_table(spark, base_dir, "sensor_messages"), "msg_seq"))
 
 
 def _csv():
