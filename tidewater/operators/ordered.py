@@ -35,6 +35,9 @@ MAX_BUCKETS = 1 << 16
 
 BUCKET = "_bucket"
 
+# Floor on the quantile sketches' relative error (sketch size grows as its inverse).
+MIN_RELATIVE_ERROR = 1e-4
+
 
 @dataclass(frozen=True)
 class OrderBuckets:
@@ -56,13 +59,17 @@ class OrderBuckets:
         """Draw split points from approximate quantiles of ``column``.
 
         Reads one column in a single aggregation pass; only the split points
-        (fewer than ``MAX_BUCKETS``) come back to the driver.
+        (fewer than ``MAX_BUCKETS``) come back to the driver.  The relative
+        error is at least ``MIN_RELATIVE_ERROR`` so the per-task sketches stay
+        small however many ranges are asked for; a split point off by a few
+        ranges only unbalances them slightly.
         """
         buckets = max(1, min(int(buckets), MAX_BUCKETS))
         if buckets == 1:
             return cls.single()
         probs = [i / buckets for i in range(1, buckets)]
-        err = relative_error if relative_error is not None else 1.0 / (4 * buckets)
+        err = relative_error if relative_error is not None else max(
+            1.0 / (4 * buckets), MIN_RELATIVE_ERROR)
         values = (df.select(F.col(column).cast("double").alias("_q"))
                   .stat.approxQuantile("_q", probs, err))
         splits = sorted({v for v in values if v is not None and not math.isnan(v)})
