@@ -32,11 +32,13 @@ def _field(parts: Column, index: int) -> Column:
 
 
 def parsed_ts(parts: Column) -> Column:
+    """Second field as epoch seconds, or null when it is not a plain integer fitting bigint."""
     raw = _field(parts, 1)
     return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
 
 
 def parsed_height(parts: Column) -> Column:
+    """Third field as a height in cm, or null when it is not a plain integer fitting int."""
     raw = _field(parts, 2)
     return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("int"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 def jvm_space_split(line: Column) -> Column:
+    """Tokens of a line split on single spaces, trailing empty tokens dropped."""
     trimmed = F.rtrim(line)
     return (F.when((line != F.lit("")) & (trimmed == F.lit("")),
                    F.array().cast("array<string>"))

@@ -41,6 +41,7 @@ def with_max_before(readings: DataFrame, buckets: OrderBuckets | None = None,
 
 
 def wm_before(max_before: Column, delay_ms: int) -> Column:
+    """Watermark in force before a row: the highest earlier event time minus the delay."""
     return max_before - F.lit(int(delay_ms))
 
 

@@ -98,6 +98,7 @@ def default_bucket_count(df: DataFrame) -> int:
 
 def ensure_buckets(df: DataFrame, order_col: str, buckets: OrderBuckets | None,
                    out: str = BUCKET) -> DataFrame:
+    """Add the range bucket of ``order_col`` unless present (split points from the data when not given)."""
     if out in df.columns:
         return df
     if buckets is None:

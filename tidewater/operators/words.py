@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import jvm_space_split
-from tidewater.operators.ordered import BUCKET, OrderBuckets, Running, keyed_running
+from tidewater.operators.ordered import OrderBuckets, Running, keyed_running
 
 
 def tokens(lines: DataFrame, line: str = "line", keep=()) -> DataFrame:
@@ -40,7 +40,3 @@ def word_count_per_window(lines: DataFrame, time_col: str = "arrived_at",
     t = tokens(lines, line, keep=[time_col])
     return (t.groupBy(F.window(time_col, duration).start.alias("window_start"), "word")
             .agg(F.count(F.lit(1)).alias("count")))
-
-
-def with_bucket_dropped(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET) if BUCKET in df.columns else df

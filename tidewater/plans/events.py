@@ -39,10 +39,12 @@ def rolling_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rolling_max(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event with its key's largest value so far (null until the key has a value)."""
     return _rolling(spark, base_dir, "max").select("seq", "key", "rolling_max")
 
 
 def rolling_min(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event with its key's smallest value so far (null until the key has a value)."""
     return _rolling(spark, base_dir, "min").select("seq", "key", "rolling_min")
 
 
@@ -55,6 +57,7 @@ def rolling_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event with its route names from the second character of its key."""
     ev = _events(spark, base_dir).select("seq", "key", "value")
     return routing.split_tags(ev)
 
@@ -66,6 +69,7 @@ def select_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events whose value is even; null values are dropped."""
     return routing.filter_even(_events(spark, base_dir).select("seq", "key", "value"))
 
 

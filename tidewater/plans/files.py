@@ -21,6 +21,7 @@ def sensor_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_file_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log lines that do not parse (headers, comments, empty and broken lines) with their reason."""
     return landing.quarantine(read_table(spark, base_dir, LINES_TABLE))
 
 
@@ -37,8 +38,10 @@ def sql_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The gauge id of each log-file reading, projected through a table expression."""
     return tables.table_select(_readings(spark, base_dir), "id")
 
 
 def table_pick_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The event time (epoch seconds) of each log-file reading, picked by name."""
     return tables.pick_fields(_readings(spark, base_dir), "ts")

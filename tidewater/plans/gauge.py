@@ -52,10 +52,12 @@ def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected topic records per partition and first failing reason, to monitor producers."""
     return topic.reject_summary(_messages(spark, base_dir))
 
 
 def redelivery_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic records delivered more than once, with how often and where, to audit delivery."""
     return topic.redeliveries(_messages(spark, base_dir))
 
 
@@ -79,6 +81,7 @@ def rising_alarm_punctuated(spark: SparkSession, base_dir: str,
 
 
 def alarm_count_per_sensor_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rising-level alarms per gauge and UTC day of the deadline, for a dashboard."""
     return alarms.alarms_per_day(rising_alarm(spark, base_dir))
 
 
@@ -100,18 +103,22 @@ def late_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
+    """5 s windows per gauge counting only on-time readings (3 s delay, no lateness)."""
     return lateness.window_counts_without_late(_classified(spark, base_dir))
 
 
 def allowed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every firing of 5 s windows per gauge with 3 s delay and 2 s allowed lateness."""
     return lateness.window_firings(_classified(spark, base_dir))
 
 
 def late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings too late even for allowed lateness: the lateData side output."""
     return lateness.side_output(_classified(spark, base_dir))
 
 
 def late_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On-time, late and dropped readings per gauge and UTC day, to watch delivery delays."""
     return lateness.daily_summary(_classified(spark, base_dir))
 
 
@@ -131,11 +138,13 @@ def watermark_periodic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def window_tumbling_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading count and height sum per gauge and 5 s event-time window, over complete input."""
     r = topic.readings(_messages(spark, base_dir))
     return windows.tumbling_event(r, size_ms=5000)
 
 
 def window_sliding_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading count and height sum per gauge in 3 s event-time windows advancing every 2 s."""
     r = topic.readings(_messages(spark, base_dir))
     return windows.sliding_event(r, size_ms=3000, slide_ms=2000)
 

@@ -49,6 +49,7 @@ def gauge_gaps(spark: SparkSession, base_dir: str, min_gap_ms: int = 60_000) ->
 
 
 def delay_class(delay_us) -> F.Column:
+    """Name of the delay class holding ``delay_us`` (microseconds)."""
     expr = None
     for name, bound in DELAY_CLASSES:
         expr = (F.when(delay_us < F.lit(bound), F.lit(name)) if expr is None

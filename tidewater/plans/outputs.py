@@ -68,22 +68,27 @@ def labelled_lines(readings: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame
 
 
 def sink_kafka(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading as a keyless ``id,ts,height`` message for the output topic."""
     return topic_messages(_readings(spark, base_dir))
 
 
 def sink_redis_hash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each gauge's latest reading as a field of hash ``sensor``."""
     return latest_hash_entries(_readings(spark, base_dir))
 
 
 def sink_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading as a search document with a deterministic id."""
     return index_documents(_readings(spark, base_dir))
 
 
 def sink_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading as a relational table row keyed by seq."""
     return table_rows(_readings(spark, base_dir))
 
 
 def sink_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each reading as a labelled text line."""
     return labelled_lines(_readings(spark, base_dir))
 
 

@@ -38,6 +38,7 @@ def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts per one-minute window of arrival time."""
     return words.word_count_per_window(_lines(spark, base_dir), "arrived_at", "1 minute")
 
 

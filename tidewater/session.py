@@ -53,6 +53,7 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

@@ -43,11 +43,13 @@ def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str,
 # ---- per-partition clients ---------------------------------------------------
 
 class HashClient(Protocol):
+    """What a key-value client needs: set fields of a hash, and close."""
     def hset(self, name: str, mapping: dict[str, str]) -> object: ...
     def close(self) -> None: ...
 
 
 class IndexClient(Protocol):
+    """What a search client needs: index a batch of (id, source) documents, and close."""
     def bulk_index(self, index: str, doc_type: str, docs: list[tuple[str, str]]) -> None: ...
     def close(self) -> None: ...
 
@@ -86,6 +88,7 @@ def write_hash(entries: DataFrame, client_factory: Callable[[], HashClient],
 
 
 def redis_client_factory(host: str = "localhost", port: int = 6379) -> Callable[[], HashClient]:
+    """A factory opening one Redis client per task (the client library is imported lazily)."""
     def make():
         import redis
 
@@ -172,6 +175,7 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 # ---- user-written sink ---------------------------------------------------------------
 
 class RowSink(Protocol):
+    """A user sink: open per task and epoch, process each row, close (with the error, if any)."""
     def open(self, partition_id: int, epoch_id: int) -> bool: ...
     def process(self, row) -> None: ...
     def close(self, error: Exception | None) -> None: ...

@@ -37,6 +37,7 @@ def distinct_parsed(lines: DataFrame) -> DataFrame:
 
 
 def readings_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Valid parsed lines as readings with their event time."""
     return (parsed.where(F.col("reason").isNull())
             .select(*LINE_KEY, "id", "ts", "height",
                     parsing.event_time(F.col("ts")).alias("event_time")))

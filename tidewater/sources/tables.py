@@ -15,6 +15,7 @@ from tidewater.session import apply_runtime_conf
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of the Parquet table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

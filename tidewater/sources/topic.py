@@ -82,6 +82,7 @@ def quarantine_from_records(records: DataFrame) -> DataFrame:
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
+    """Topic records that do not parse, at their first delivery."""
     return quarantine_from_records(first_deliveries(messages))
 
 
