@@ -61,10 +61,11 @@ def read_landing_text(spark: SparkSession, folder: str, glob: str = "*") -> Data
     (``wholetext``) and split there; files are one hour of one site, so each
     stays small however many files there are.
     """
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-             .text(folder)
-             .select(F.col("value"), F.input_file_name().alias("path")))
-    return lines_of_files(files)
+    files = (spark.read.format("text").option("wholetext", "true")
+             .option("pathGlobFilter", glob).load(folder)
+             .select("value", F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_modification_time").alias("modified_at")))
+    return lines_of_files(files, modified_at=F.col("modified_at"))
 
 
 def lines_of_files(files: DataFrame, modified_at=None) -> DataFrame:
