@@ -161,3 +161,48 @@ def test_sql_over_a_stream_appends(spark, small_dir):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.read.parquet(os.path.join(out, "rows")).count() > 0
+
+
+def test_fan_out_feeds_two_outputs_from_one_stream_batch(spark, small_dir):
+    from tidewater.sinks.fanout import fan_out
+    from tidewater.sources import topic
+    from tidewater.sources.tables import table_path
+    from tidewater.streaming.replay import replay_stream
+
+    out = tempfile.mkdtemp(prefix="fan-out-")
+    stream = replay_stream(spark, table_path(small_dir, "sensor_messages"),
+                           topic.MESSAGE_SCHEMA, "msg_seq")
+    routed = routing.threshold_router(
+        topic.parse_deliveries(stream).where("reason is null").select("msg_seq", "height"))
+
+    def write_both(batch, batch_id):
+        fan_out(batch, {
+            "main": lambda b: routing.channel(b, "main").select("msg_seq", "main_text")
+            .write.mode("overwrite").parquet(os.path.join(out, "main", f"batch={batch_id}")),
+            "height": lambda b: routing.channel(b, "height").select("msg_seq", "side_height")
+            .write.mode("overwrite").parquet(os.path.join(out, "height", f"batch={batch_id}")),
+        })
+
+    q = (routed.writeStream.foreachBatch(write_both)
+         .option("checkpointLocation", os.path.join(out, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    main = spark.read.parquet(os.path.join(out, "main"))
+    side = spark.read.parquet(os.path.join(out, "height"))
+    total = topic.parse_deliveries(
+        spark.read.parquet(table_path(small_dir, "sensor_messages"))).where("reason is null")
+    assert main.count() + side.count() == total.count()
+    assert main.where("main_text is null").count() == 0
+    assert side.where("side_height <= 5").count() == 0
+
+
+def test_key_by_and_append_rows(spark):
+    ev = _pairs(spark, [("a", 1), ("b", 2), ("a", 3)])
+    keyed = routing.key_by(ev, "key", partitions=4)
+    assert keyed.rdd.getNumPartitions() == 4
+    per_part = keyed.rdd.glom().map(lambda rows: sorted({r.key for r in rows})).collect()
+    assert sorted(k for part in per_part for k in part) == ["a", "b"]
+    typed = tables.to_append_rows(ev.select("key", "value"),
+                                  T.StructType([T.StructField("key", T.StringType()),
+                                                T.StructField("value", T.LongType())]))
+    assert typed.schema["value"].dataType == T.LongType()
