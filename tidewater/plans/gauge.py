@@ -26,7 +26,8 @@ from tidewater.sources.tables import read_table, spread_small_scan
 TOPIC_TABLE = "sensor_messages"
 
 
-def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw topic records, spread over all cores when the scan gives few tasks."""
     return spread_small_scan(read_table(spark, base_dir, TOPIC_TABLE), "msg_seq")
 
 
@@ -43,22 +44,22 @@ def _staged_readings(msgs: DataFrame, *extra: str) -> DataFrame:
 
 def sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed readings of the gauge topic; see :func:`tidewater.sources.topic.readings`."""
-    return topic.readings(_messages(spark, base_dir)).select(*topic.READING_COLUMNS)
+    return topic.readings(messages(spark, base_dir)).select(*topic.READING_COLUMNS)
 
 
 def sensor_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records that do not parse, with raw value, position and reason."""
-    return topic.quarantine(_messages(spark, base_dir))
+    return topic.quarantine(messages(spark, base_dir))
 
 
 def sensor_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected topic records per partition and first failing reason, to monitor producers."""
-    return topic.reject_summary(_messages(spark, base_dir))
+    return topic.reject_summary(messages(spark, base_dir))
 
 
 def redelivery_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records delivered more than once, with how often and where, to audit delivery."""
-    return topic.redeliveries(_messages(spark, base_dir))
+    return topic.redeliveries(messages(spark, base_dir))
 
 
 def rising_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000) -> DataFrame:
@@ -67,7 +68,7 @@ def rising_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000) ->
     Ascending-timestamp watermark (highest event time so far minus 1 ms),
     shared by all gauges.
     """
-    msgs = _messages(spark, base_dir)
+    msgs = messages(spark, base_dir)
     return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=1,
                                 buckets=_seq_buckets(msgs))
 
@@ -75,7 +76,7 @@ def rising_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000) ->
 def rising_alarm_punctuated(spark: SparkSession, base_dir: str,
                             duration_ms: int = 5000) -> DataFrame:
     """The rising alarm with each reading announcing its own time as the watermark."""
-    msgs = _messages(spark, base_dir)
+    msgs = messages(spark, base_dir)
     return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=0,
                                 buckets=_seq_buckets(msgs))
 
@@ -87,44 +88,45 @@ def alarm_count_per_sensor_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def map_with_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading unchanged, plus the gauge's running height total."""
-    msgs = _messages(spark, base_dir)
+    msgs = messages(spark, base_dir)
     return state.running_total(_staged_readings(msgs), buckets=_seq_buckets(msgs))
 
 
-def _classified(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = _messages(spark, base_dir)
+def classified_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings classed on_time / late / dropped (5 s windows, 3 s delay, 2 s lateness)."""
+    msgs = messages(spark, base_dir)
     return lateness.classify(_staged_readings(msgs), buckets=_seq_buckets(msgs))
 
 
 def late_classify(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings marked on_time / late / dropped (5 s windows, 3 s delay, 2 s lateness)."""
-    return _classified(spark, base_dir).select(
+    return classified_readings(spark, base_dir).select(
         "seq", "id", "ts", "wm_before_ms", "window_start_ms", "late_class")
 
 
 def late_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s windows per gauge counting only on-time readings (3 s delay, no lateness)."""
-    return lateness.window_counts_without_late(_classified(spark, base_dir))
+    return lateness.window_counts_without_late(classified_readings(spark, base_dir))
 
 
 def allowed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every firing of 5 s windows per gauge with 3 s delay and 2 s allowed lateness."""
-    return lateness.window_firings(_classified(spark, base_dir))
+    return lateness.window_firings(classified_readings(spark, base_dir))
 
 
 def late_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings too late even for allowed lateness: the lateData side output."""
-    return lateness.side_output(_classified(spark, base_dir))
+    return lateness.side_output(classified_readings(spark, base_dir))
 
 
 def late_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """On-time, late and dropped readings per gauge and UTC day, to watch delivery delays."""
-    return lateness.daily_summary(_classified(spark, base_dir))
+    return lateness.daily_summary(classified_readings(spark, base_dir))
 
 
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s windows under an ascending watermark; late readings are lost."""
-    msgs = _messages(spark, base_dir)
+    msgs = messages(spark, base_dir)
     c = lateness.classify(_staged_readings(msgs), delay_ms=1, lateness_ms=0,
                           buckets=_seq_buckets(msgs))
     return windows.window_contents(c.where(F.col("late_class") == "on_time"))
@@ -132,26 +134,26 @@ def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watermark_periodic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading with the watermark of a 200 ms periodic rule on arrival time."""
-    r = _staged_readings(_messages(spark, base_dir), "kafka_timestamp")
+    r = _staged_readings(messages(spark, base_dir), "kafka_timestamp")
     return (with_periodic_watermark(r, clock="kafka_timestamp", period_ms=200, delay_ms=3000)
             .select("seq", "period_start", "wm_ms"))
 
 
 def window_tumbling_event(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading count and height sum per gauge and 5 s event-time window, over complete input."""
-    r = topic.readings(_messages(spark, base_dir))
+    r = topic.readings(messages(spark, base_dir))
     return windows.tumbling_event(r, size_ms=5000)
 
 
 def window_sliding_event(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reading count and height sum per gauge in 3 s event-time windows advancing every 2 s."""
-    r = topic.readings(_messages(spark, base_dir))
+    r = topic.readings(messages(spark, base_dir))
     return windows.sliding_event(r, size_ms=3000, slide_ms=2000)
 
 
 def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-gauge sessions with a 5 s gap, listing each session's seqs."""
-    msgs = _messages(spark, base_dir)
+    msgs = messages(spark, base_dir)
     readings = _staged_readings(msgs)
     # Event-time ranges from one column of the staged readings (a cheap scan).
     times = readings.select(event_ms(F.col("ts")).alias("t_ms"))
@@ -161,12 +163,12 @@ def window_session(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def window_reduce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly peak level per gauge."""
-    r = topic.readings(_messages(spark, base_dir))
+    r = topic.readings(messages(spark, base_dir))
     return windows.hourly_peak(r)
 
 
 def reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings rendered as ``WaterSensor(id,ts,height)`` text."""
-    r = topic.readings(_messages(spark, base_dir))
+    r = topic.readings(messages(spark, base_dir))
     return r.select("seq", parsing.water_sensor_text(F.col("id"), F.col("ts"),
                                                      F.col("height")).alias("text"))
