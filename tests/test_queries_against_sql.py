@@ -33,6 +33,7 @@ CASES = [
     (gauge.window_apply, gauge_sql.WINDOW_APPLY_SQL),
     (gauge.window_reduce, gauge_sql.WINDOW_REDUCE_SQL),
     (files.sensor_file_ingest, gauge_sql.SENSOR_FILE_INGEST_SQL),
+    (files.sensor_file_quarantine, gauge_sql.SENSOR_FILE_QUARANTINE_SQL),
     (files.threshold_router, gauge_sql.THRESHOLD_ROUTER_SQL),
     (files.sql_query, gauge_sql.SQL_QUERY_SQL),
     (files.table_select, gauge_sql.TABLE_SELECT_SQL),

@@ -269,6 +269,21 @@ SELECT path, line_no,
        CASE WHEN height > 5 THEN height END AS side_height
 FROM file_readings"""
 
+SENSOR_FILE_QUARANTINE_SQL = f"""WITH {FILE_READINGS_CTE},
+file_checked AS (
+  SELECT l.path, l.line_no, s.line,
+    CASE
+      WHEN len(f) < 3 THEN 'too_few_fields'
+      WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR try_cast(f[2] AS BIGINT) IS NULL
+        THEN 'bad_ts'
+      WHEN NOT regexp_full_match(f[3], '[+-]?[0-9]+') OR try_cast(f[3] AS INTEGER) IS NULL
+        THEN 'bad_height'
+    END AS reason
+  FROM file_fields l
+  JOIN (SELECT DISTINCT path, line_no, line FROM sensor_log_lines) s USING (path, line_no)
+)
+SELECT path, line_no, line, reason FROM file_checked WHERE reason IS NOT NULL"""
+
 SENSOR_FILE_INGEST_SQL = f"""WITH {FILE_READINGS_CTE}
 SELECT path, line_no, id, ts, height, to_timestamp(ts) AS event_time FROM file_readings"""
 
