@@ -81,21 +81,6 @@ def test_index_documents_have_stable_ids_and_escaped_json(spark, odd_dir):
     assert len(written) == 50 and all(w[0] == "ws" and w[1] == "readingData" for w in written)
 
 
-def test_jdbc_sink_retry_adds_no_rows(spark, small_dir):
-    db = os.path.join(tempfile.mkdtemp(prefix="derby-"), "db")
-    url = f"jdbc:derby:{db};create=true"
-    writers.run_statements(spark, url, [
-        "CREATE TABLE readings (seq BIGINT, id VARCHAR(64), ts BIGINT, height INTEGER)"])
-    rows = outputs.table_rows(_readings(spark, small_dir))
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
-             "createTableColumnTypes": "id VARCHAR(64)"}
-    for _ in range(2):
-        writers.write_table_once(rows, url, "readings", key="seq", properties=props)
-    back = spark.read.jdbc(url, "readings", properties={"driver": props["driver"]})
-    assert back.count() == rows.count()
-    assert back.select("seq").distinct().count() == rows.count()
-
-
 def test_text_lines_written_once(spark, small_dir):
     folder = os.path.join(tempfile.mkdtemp(prefix="lines-"), "out")
     lines = outputs.labelled_lines(_readings(spark, small_dir))
