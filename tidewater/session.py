@@ -61,13 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only when it is unset (local runs, tests) is a fresh local
-    folder made and registered.
+    storage.  Only a local session with the setting unset (local runs,
+    tests) gets a fresh local folder; elsewhere the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage; "
+                             "checkpoints and staged tables must survive lost executors")
         root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
