@@ -6,13 +6,14 @@ delivery can hand the same record over more than once, each time with a later
 
 Payloads are decoded and parsed on the map side, before the shuffle that
 removes repeated deliveries, so the shuffle moves a few parsed fields rather
-than raw payloads (which can carry kilobytes of extra fields).  The raw value
+than raw payloads (which can carry kilobytes of extra fields).  Repeated
+copies of a record are cut to one per task before that shuffle.  The raw value
 travels only for rejected records, which the quarantine keeps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,20 +48,18 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per record, parsed, taken from its smallest ``msg_seq``.
 
     Columns: seq, topic, kafka_partition, kafka_offset, kafka_timestamp, id, ts,
-    height, reason (null when valid), bad_value (raw payload of rejects),
-    deliveries, last_seq.  Unused columns are pruned by the optimizer.
-    """
-    d = parse_deliveries(messages)
-
-    def by_seq(c: str):
-        return F.min_by(c, "msg_seq").alias(c)
+    height, reason (null when valid), bad_value (raw payload of rejects).
 
-    return (d.groupBy(*RECORD_KEY)
-            .agg(F.min("msg_seq").alias("seq"),
-                 by_seq("kafka_timestamp"), by_seq("id"), by_seq("ts"), by_seq("height"),
-                 by_seq("reason"), by_seq("bad_value"),
-                 F.count(F.lit(1)).alias("deliveries"),
-                 F.max("msg_seq").alias("last_seq")))
+    A rank-one filter per record: Spark applies the limit per map task before
+    the shuffle (a partial group limit), so many copies of one record cost
+    one row per task, and the shuffle moves parsed fields only.
+    """
+    first = Window.partitionBy(*RECORD_KEY).orderBy("msg_seq")
+    return (parse_deliveries(messages)
+            .withColumn("_rank", F.row_number().over(first))
+            .where(F.col("_rank") == 1)
+            .select(F.col("msg_seq").alias("seq"), *RECORD_KEY, "kafka_timestamp", "id", "ts",
+                    "height", "reason", "bad_value"))
 
 
 def readings_from_records(records: DataFrame) -> DataFrame:
