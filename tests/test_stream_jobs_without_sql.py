@@ -49,3 +49,28 @@ def test_processing_timers_are_set_delay_after_arrival(spark, small_dir):
     assert registered.where("timer_ms <> processing_time_ms + 2000").count() == 0
     fired = out.where("kind = 'fired'")
     assert fired.where("processing_time_ms < timer_ms").count() == 0
+
+
+def test_live_processing_time_windows_count_every_feed_line(spark, small_dir):
+    import os
+    import tempfile
+
+    from tidewater.sources.tables import table_path
+    from tidewater.streaming.replay import replay_stream
+
+    lines = replay_stream(spark, table_path(small_dir, "text_lines"), jobs.TEXT_SCHEMA,
+                          "line_id")
+    counts = jobs.feed_window_counts_live(lines, "3 seconds")
+    out = tempfile.mkdtemp(prefix="live-windows-")
+
+    def keep(batch, batch_id):
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(keep)
+         .option("checkpointLocation", os.path.join(out, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "batch=*"))
+    feed = read_table(spark, small_dir, "text_lines").where(
+        F.col("source").startswith("feed://"))
+    assert got.agg(F.sum("line_count")).first()[0] == feed.count()

@@ -337,3 +337,21 @@ def word_count_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6)) -> D
     latest = (spark.read.option("basePath", updates).parquet(f"{updates}/batch=*")
               .groupBy("word").agg(F.max_by("count", "batch").alias("count")))
     return latest
+
+
+def feed_window_counts_live(lines: DataFrame, duration: str = "3 seconds",
+                            slide: str | None = None) -> DataFrame:
+    """Counts of repeated feed lines per processing-time window on a live stream.
+
+    Each line is stamped with the time its micro-batch runs
+    (``current_timestamp()``) and counted per whole line and window by the
+    engine's windowed aggregation; write it in update or complete mode.  For
+    recorded arrival times use the batch jobs over ``arrived_at`` instead.
+    """
+    stamped = (lines.where(F.col("source").startswith("feed://"))
+               .withColumn("arrival", F.current_timestamp()))
+    window = F.window("arrival", duration, slide) if slide else F.window("arrival", duration)
+    return (stamped.groupBy("line", window.alias("w"))
+            .agg(F.count(F.lit(1)).alias("line_count"))
+            .select("line", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "line_count"))
