@@ -59,7 +59,7 @@ file_readings AS (
 
 SENSOR_INGEST_SQL = f"""WITH {TOPIC_READINGS_CTE}
 SELECT seq, topic, kafka_partition, kafka_offset, id, ts, height,
-       to_timestamp(ts) AS event_time
+       make_timestamp(ts * 1000000) AS event_time
 FROM readings"""
 
 SENSOR_QUARANTINE_SQL = f"""WITH {TOPIC_READINGS_CTE}
@@ -285,7 +285,7 @@ file_checked AS (
 SELECT path, line_no, line, reason FROM file_checked WHERE reason IS NOT NULL"""
 
 SENSOR_FILE_INGEST_SQL = f"""WITH {FILE_READINGS_CTE}
-SELECT path, line_no, id, ts, height, to_timestamp(ts) AS event_time FROM file_readings"""
+SELECT path, line_no, id, ts, height, make_timestamp(ts * 1000000) AS event_time FROM file_readings"""
 
 SQL_QUERY_SQL = f"""WITH {FILE_READINGS_CTE}
 SELECT id, ts, height FROM file_readings"""

@@ -24,6 +24,6 @@ SELECT kafka_partition,
 FROM d GROUP BY 1, 2"""
 
 GAUGE_DAILY_LEVELS_SQL = f"""WITH {TOPIC_READINGS_CTE}
-SELECT id, CAST(to_timestamp(ts) AS DATE) AS day, min(height) AS min_height,
+SELECT id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day, min(height) AS min_height,
        max(height) AS max_height, CAST(sum(height) AS BIGINT) AS height_sum, count(*) AS readings
 FROM readings GROUP BY 1, 2"""
