@@ -41,3 +41,14 @@ def test_runs_write_their_outputs(spark, odd_dir):
     runs.run_word_count(spark, odd_dir, f"{out}/words")
     assert_matches_sql(spark.read.parquet(f"{out}/words/word_count"), odd_dir,
                        text_sql.WORD_COUNT_SQL)
+
+
+def test_word_count_of_text_files(spark):
+    folder = tempfile.mkdtemp(prefix="words-")
+    # Made-up text lines for the test, with doubled and trailing spaces and an empty line.
+    with open(os.path.join(folder, "notes.txt"), "w", encoding="utf-8") as f:
+        f.write("a  b  \nb\n\nWord word\n")
+    out = tempfile.mkdtemp(prefix="word-runs-")
+    runs.run_word_count_files(spark, folder, out)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/word_count").collect())
+    assert got == [("", 2), ("Word", 1), ("a", 1), ("b", 2), ("word", 1)]

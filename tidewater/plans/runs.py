@@ -66,3 +66,12 @@ def run_rising_alarm(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 def run_word_count(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the word counts."""
     text.word_count(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/word_count")
+
+
+def run_word_count_files(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Count the words of plain text files (read line by line) and write the counts."""
+    from tidewater.operators.words import word_count
+    from tidewater.sources.text import read_lines
+
+    word_count(read_lines(spark, folder)).write.mode("overwrite").parquet(
+        f"{out_dir}/word_count")
