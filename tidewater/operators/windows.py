@@ -104,7 +104,7 @@ def sessions(readings: DataFrame, gap_ms: int = 5000,
                    F.max("t_ms").alias("_last_ms"),
                    F.count(F.lit(1)).alias("reading_count"),
                    F.collect_list("seq").alias("seqs")))
-    pieces = stage(pieces, "session-pieces")
+    pieces = stage(pieces)
     by_gauge = Window.partitionBy("id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     open_before = (pieces.groupBy(BUCKET, "id").agg(F.max("_start_ms").alias("_slice_last"))
                    .select(BUCKET, "id", F.max("_slice_last").over(by_gauge).alias("_carried")))

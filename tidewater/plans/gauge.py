@@ -39,7 +39,7 @@ def _seq_buckets(messages: DataFrame) -> OrderBuckets:
 
 def _staged_readings(msgs: DataFrame, *extra: str) -> DataFrame:
     """Readings written once to shared storage, for jobs that read them in several branches."""
-    return stage(topic.readings(msgs).select("seq", "id", "ts", "height", *extra), "readings")
+    return stage(topic.readings(msgs).select("seq", "id", "ts", "height", *extra))
 
 
 def sensor_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

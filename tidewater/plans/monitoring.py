@@ -42,7 +42,7 @@ def gaps(readings: DataFrame, min_gap_ms: int = 60_000,
 
 def gauge_gaps(spark: SparkSession, base_dir: str, min_gap_ms: int = 60_000) -> DataFrame:
     """Silences of more than a minute per gauge, to find dead or intermittent sensors."""
-    readings = stage(_readings(spark, base_dir).select("id", "seq", "ts"), "gap-readings")
+    readings = stage(_readings(spark, base_dir).select("id", "seq", "ts"))
     times = readings.select(event_ms(F.col("ts")).alias("t_ms"))
     buckets = OrderBuckets.from_data(times, "t_ms", default_bucket_count(readings))
     return gaps(readings, min_gap_ms, buckets)

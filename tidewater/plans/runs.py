@@ -24,7 +24,7 @@ from tidewater.sources.text import read_lines
 
 def run_sensor_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the readings table and the quarantine from one parse of the topic."""
-    records = stage(topic.first_deliveries(gauge.messages(spark, base_dir)), "ingest-records")
+    records = stage(topic.first_deliveries(gauge.messages(spark, base_dir)))
     topic.readings_from_records(records).select(*topic.READING_COLUMNS).write.mode(
         "overwrite").parquet(f"{out_dir}/readings")
     topic.quarantine_from_records(records).write.mode("overwrite").parquet(
@@ -33,8 +33,7 @@ def run_sensor_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
 
 def run_sensor_file_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write log-file readings and rejected lines from one parse of the lines."""
-    parsed = stage(landing.distinct_parsed(read_table(spark, base_dir, "sensor_log_lines")),
-                   "file-ingest-lines")
+    parsed = stage(landing.distinct_parsed(read_table(spark, base_dir, "sensor_log_lines")))
     landing.readings_from_parsed(parsed).select(*landing.READING_COLUMNS).write.mode(
         "overwrite").parquet(f"{out_dir}/readings")
     (parsed.where(F.col("reason").isNotNull()).select(*landing.LINE_KEY, "line", "reason")
@@ -51,7 +50,7 @@ def run_threshold_router(spark: SparkSession, base_dir: str, out_dir: str) -> No
 
 def run_allowed_lateness(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write window firings and the lateData side output from one classification."""
-    classified = stage(gauge.classified_readings(spark, base_dir), "classified")
+    classified = stage(gauge.classified_readings(spark, base_dir))
     lateness.window_firings(classified).write.mode("overwrite").parquet(f"{out_dir}/firings")
     lateness.side_output(classified).write.mode("overwrite").parquet(
         f"{out_dir}/{lateness.SIDE_OUTPUT}")
@@ -59,7 +58,7 @@ def run_allowed_lateness(spark: SparkSession, base_dir: str, out_dir: str) -> No
 
 def run_rising_alarm(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write the alarms and their daily counts per gauge."""
-    alarms = stage(gauge.rising_alarm(spark, base_dir), "alarms")
+    alarms = stage(gauge.rising_alarm(spark, base_dir))
     alarms.write.mode("overwrite").parquet(f"{out_dir}/alarms")
     alarms_per_day(alarms).write.mode("overwrite").parquet(f"{out_dir}/alarms_per_day")
 

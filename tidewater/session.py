@@ -7,10 +7,9 @@ All jobs compute in UTC; ANSI mode stays on, so untrusted text is parsed with
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,22 +57,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and staged tables.
+    """The shared folder for checkpoints and stream state.
 
-    Read from ``spark.checkpoint.dir``, which a cluster points at shared
-    storage.  Only a local session with the setting unset (local runs,
-    tests) gets a fresh local folder; elsewhere the setting is required.
+    This is the folder in ``spark.checkpoint.dir``; where that is unset, a
+    folder under ``/tmp`` of the session's default file system, which all
+    machines of a cluster share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on shared storage; "
-                             "checkpoints and staged tables must survive lost executors")
-        root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
+        fs = spark._jvm.org.apache.hadoop.fs
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        folder = fs.Path("/tmp/tidewater")
+        root = folder.getFileSystem(conf).makeQualified(folder).toString()
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -91,15 +89,13 @@ def local_path(path: str) -> str:
     return os.fspath(path)
 
 
-def stage(df, name: str):
-    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared checkpoint folder.
 
-    Used where a costly input feeds several branches of one plan (an ordered
-    scan reads its input for the rows, for per-range summaries and for
-    per-range maxima): the input is computed once, later steps read only the
-    columns they need, and the lineage is cut, so a lost executor costs a
-    re-read rather than a recomputation.
+    Used where a costly input feeds several branches of one plan.  It cuts the
+    lineage, so a lost executor costs a re-read rather than a recomputation.
+    Spark's cleaner deletes the files once nothing refers to the result
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
