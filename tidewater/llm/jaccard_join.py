@@ -33,9 +33,11 @@ SIMILARITY_PERCENT = 75
 #: Text bytes whose shingles one task counts together.
 BUCKET_BYTES = 8_000_000
 #: Shingles that a task packs at a time.
-PACK_SHINGLES = 2_000_000
+PACK_SHINGLES = 1_000_000
 #: Sets compared with one another in one step.
 BLOCK_SETS = 256
+#: Lists of rows up to this length are sent to all tasks; longer ones are joined by shuffle.
+BROADCAST_IDS = 200_000
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -235,6 +237,26 @@ def link_documents(docs: DataFrame) -> DataFrame:
         F.coalesce("linked_texts", F.lit(0)).alias("linked_texts"))
 
 
+def keep_one_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every group of near-identical documents, and all columns.
+
+    Of a group, the row with the smallest hash of ``doc_id`` and ``text`` stays.
+    """
+    row = F.xxhash64("doc_id", "text")
+    linked = stage(link_documents(docs.select(row.alias("doc_id"), "text")).select("doc_id", "component_id"))
+    repeated = linked.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("row_hash"))
+    dropped = linked.where("doc_id <> component_id").select(F.col("doc_id").alias("row_hash")).distinct()
+
+    def small(ids: DataFrame) -> DataFrame:
+        ids = stage(ids)
+        return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+    rest = docs.withColumn("row_hash", row).join(small(dropped), "row_hash", "left_anti")
+    repeated = small(repeated)
+    once = rest.join(repeated, "row_hash", "left_anti")
+    return once.union(rest.join(repeated, "row_hash", "left_semi").dropDuplicates(["row_hash"])).select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate components over the whole ``documents`` table."""
     return link_documents(read_table(spark, base_dir, "documents"))
