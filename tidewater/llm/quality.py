@@ -26,7 +26,9 @@ from tidewater.sources.tables import read_table
 LABELLED_DOCUMENTS = 10_000
 #: A toxic term is this many times likelier in toxic documents, and in this share of them
 #: (and this many), so that chance words of a few copied documents stay out.
-TERM_LIFT, TERM_SHARE, TERM_DOCUMENTS = 20, 0.08, 4
+TERM_LIFT, TERM_SHARE, TERM_DOCUMENTS = 20, 0.02, 4
+#: Summed log likelihood ratio of its terms from which a text is toxic.
+TOXIC_EVIDENCE = 4.2
 #: Terms used, at most.
 TERMS = 2_000
 #: Site tables up to this many rows are sent to all tasks; larger ones are joined by shuffle.
@@ -53,16 +55,16 @@ def terms(text: str) -> set[str]:
 
 @dataclass
 class Classifier:
-    """Fitted weights and toxic terms."""
+    """Fitted weights, and toxic terms with their log likelihood ratios."""
 
     weights: np.ndarray
-    toxic_terms: frozenset[str]
+    toxic_terms: dict[str, float]
 
-    def score(self, text: str | None) -> tuple[float, int]:
-        """Log odds that a text is good, and its number of toxic terms."""
+    def score(self, text: str | None) -> tuple[float, float]:
+        """Log odds that a text is good, and the evidence that it is toxic."""
         text = text or ""
         return (float(np.clip(np.dot(self.weights, features(text)), -12, 12)),
-                len(self.toxic_terms & terms(text)) if self.toxic_terms else 0)
+                sum(self.toxic_terms[t] for t in self.toxic_terms.keys() & terms(text)) if self.toxic_terms else 0.0)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
@@ -92,12 +94,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
     if 0 < good.sum() < len(good):
         weights = logistic(np.array([r.features for r in rows]), good)
     toxic, clean = known.agg(F.expr("count_if(toxic = 1)"), F.expr("count_if(toxic = 0)")).first()
-    lift = F.col("toxic_docs") / max(toxic, 1) / ((F.col("clean_docs") + 0.2) / max(clean, 1))
+    lift = F.col("toxic_docs") / max(toxic, 1) / ((F.col("clean_docs") + 1) / max(clean, 1))
     likely = (known.select("toxic", F.explode("terms").alias("term")).where("term <> ''").groupBy("term")
               .agg(F.expr("count_if(toxic = 1)").alias("toxic_docs"), F.expr("count_if(toxic = 0)").alias("clean_docs"))
               .where((F.col("toxic_docs") >= max(TERM_DOCUMENTS, TERM_SHARE * toxic)) & (lift >= TERM_LIFT))
               .orderBy(F.desc("toxic_docs"), "term").limit(TERMS))
-    return Classifier(weights, frozenset(r.term for r in likely.collect()))
+    return Classifier(weights, {r.term: r.ratio for r in likely.select("term", F.log(lift).alias("ratio")).collect()})
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -114,17 +116,17 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column) -> DataFrame:
-    """``docs`` with ``log_odds``, ``toxic_terms``, ``site_host`` and ``site_path`` added."""
+    """``docs`` with ``log_odds``, ``toxic_evidence``, ``site_host`` and ``site_path`` added."""
     place = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [classifier.score(t) for t in batch.column(place).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([s for s, _ in scores], pa.float64()), pa.array([t for _, t in scores], pa.int32())],
-                [*batch.schema.names, "log_odds", "toxic_terms"])
+                [*batch.columns, pa.array([s for s, _ in scores], pa.float64()), pa.array([t for _, t in scores], pa.float64())],
+                [*batch.schema.names, "log_odds", "toxic_evidence"])
 
-    schema = docs.withColumns({"log_odds": F.lit(0.0), "toxic_terms": F.lit(0)}).schema
+    schema = docs.withColumns({"log_odds": F.lit(0.0), "toxic_evidence": F.lit(0.0)}).schema
     for field in schema:
         field.nullable = True
     return docs.mapInArrow(run, schema).withColumns({
@@ -149,14 +151,15 @@ def site_rates(judged: DataFrame) -> tuple[DataFrame, float]:
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
-    """``docs`` with ``quality_score`` (0 to 1), ``toxic_terms``, ``site_rate`` and ``keep`` added.
+    """``docs`` with ``quality_score`` (0 to 1), ``toxic_evidence``, ``site_rate`` and ``keep`` added.
 
     ``host`` and ``path`` name the columns that tell where a document comes from.  A
-    document is kept if its score is at least a half and it has no toxic term.  Null
+    document is kept if its score is at least a half and it shows too little evidence of
+    being toxic.  Null
     sites form a site of their own; a null text counts as empty; repeated rows are
     judged each.
     """
-    added = ["quality_score", "toxic_terms", "site_rate", "keep"]
+    added = ["quality_score", "toxic_evidence", "site_rate", "keep"]
     docs = docs.drop("log_odds", "site_host", "site_path", *added)
     classifier = fit(docs, labels)
     slim = docs.select(F.col("text").cast("string").alias("text"), F.col(host).alias("host"), F.col(path).alias("path"))
@@ -167,11 +170,11 @@ def with_quality(docs: DataFrame, labels: DataFrame, host: str, path: str) -> Da
     prior = F.log(F.col("site_rate") / (1 - F.col("site_rate"))) - float(np.log(rate / (1 - rate)))
     score = 1 / (1 + F.exp(-(F.col("log_odds") + prior)))
     judged = judge(docs, classifier, F.col(host), F.col(path)).join(sites, ["site_host", "site_path"])
-    return judged.select(*docs.columns, score.alias("quality_score"), "toxic_terms", "site_rate",
-                         ((score >= 0.5) & (F.col("toxic_terms") == 0)).alias("keep"))
+    return judged.select(*docs.columns, score.alias("quality_score"), "toxic_evidence", "site_rate",
+                         ((score >= 0.5) & (F.col("toxic_evidence") < TOXIC_EVIDENCE)).alias("keep"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of the whole ``documents`` table: source as the host, language as the path."""
     judged = with_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"), "source", "lang")
-    return judged.select("doc_id", "source", "lang", "quality_score", "toxic_terms", "site_rate", "keep")
+    return judged.select("doc_id", "source", "lang", "quality_score", "toxic_evidence", "site_rate", "keep")
