@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows can hold long texts, so that fewer of them go to Python at a time.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,9 +48,9 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime settings jobs depend on, on an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   DEFAULT_CONF["spark.sql.streaming.stateStore.providerClass"])
+    for name in ("spark.sql.session.timeZone", "spark.sql.execution.arrow.maxRecordsPerBatch",
+                 "spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set(name, DEFAULT_CONF[name])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
