@@ -33,7 +33,7 @@ SIMILARITY_PERCENT = 75
 #: Text bytes whose shingles one task counts together.
 BUCKET_BYTES = 8_000_000
 #: Shingles that a task packs at a time.
-PACK_SHINGLES = 1_000_000
+PACK_SHINGLES = 500_000
 #: Sets compared with one another in one step.
 BLOCK_SETS = 256
 #: Lists of rows up to this length are sent to all tasks; longer ones are joined by shuffle.

@@ -29,7 +29,7 @@ from tidewater.sources.tables import read_table
 
 #: Text bytes whose tokens one task counts together, and tokens packed at a time.
 BUCKET_BYTES = 8_000_000
-PACK_TOKENS = 1_000_000
+PACK_TOKENS = 500_000
 #: Words whose counts go to all tasks, at most.  Other words share one estimate.
 FREQUENT_WORDS = 1 << 17
 #: Hash buckets of bigrams on which the mixture weights are learned.

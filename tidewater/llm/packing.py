@@ -34,7 +34,7 @@ ROUND_ITEMS = 30_000
 #: The id after each document's tokens.
 SEPARATOR = b"\0\0\0\0"
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 
 #: Marks after a word that never share a token with its letters.
 ENDINGS = ".,;:!?$%&*#)|"

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 #: Texts are hashed together up to this many bytes; a longer text is hashed alone.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = (1 << 20) - 1
 
 _RNG = np.random.Generator(np.random.PCG64(20260401))
 _BYTE_CODE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64)
