@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+from tidewater.operators import alarms
 from tidewater.plans import events, gauge, text
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
@@ -19,8 +20,9 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_alarm_plan_is_jvm_only_and_split_by_ranges(spark, small_dir):
-    plan = plan_text(gauge.rising_alarm(spark, small_dir))
+def test_alarm_windows_are_jvm_only_and_split_by_ranges(spark, small_dir):
+    plan = plan_text(alarms.anchors(gauge.sensor_ingest(spark, small_dir), delay_ms=1, duration_ms=5000))
+    assert "Window" in plan and "hashpartitioning(_bucket" in plan
     assert not any(n in plan for n in PYTHON_NODES)
 
 

@@ -46,6 +46,8 @@ CASES = [
     (monitoring.gauge_gaps, monitoring_sql.GAUGE_GAPS_SQL),
     (monitoring.delivery_delay_summary, monitoring_sql.DELIVERY_DELAY_SUMMARY_SQL),
     (monitoring.gauge_daily_levels, monitoring_sql.GAUGE_DAILY_LEVELS_SQL),
+    (monitoring.gauge_history, monitoring_sql.GAUGE_HISTORY_SQL),
+    (monitoring.watermark_delay_profile, monitoring_sql.WATERMARK_DELAY_PROFILE_SQL),
     (events.rolling_sum, events_sql.ROLLING_SUM_SQL),
     (events.rolling_max, events_sql.ROLLING_MAX_SQL),
     (events.rolling_min, events_sql.ROLLING_MIN_SQL),
@@ -61,6 +63,7 @@ CASES = [
     (text.word_count, text_sql.WORD_COUNT_SQL),
     (text.running_word_count, text_sql.RUNNING_WORD_COUNT_SQL),
     (text.word_count_per_minute, text_sql.WORD_COUNT_PER_MINUTE_SQL),
+    (text.trending_words, text_sql.TRENDING_WORDS_SQL),
     (text.window_tumbling_proctime, text_sql.WINDOW_TUMBLING_PROCTIME_SQL),
     (text.window_sliding_proctime, text_sql.WINDOW_SLIDING_PROCTIME_SQL),
     (text.window_process, text_sql.WINDOW_PROCESS_SQL),

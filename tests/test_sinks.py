@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 
 from tidewater.plans import outputs
 from tidewater.sinks import writers
+from tidewater.sinks.json_lines import JsonLinesClient, read_written
 from tidewater.sources import topic
 from tidewater.sources.tables import read_table
 
@@ -36,20 +37,6 @@ class FileHashClient:
         self.f.close()
 
 
-class FileIndexClient:
-    """Test double for a search index: each indexed document is one JSON line."""
-
-    def __init__(self, folder):
-        self.f = open(os.path.join(folder, f"docs-{os.getpid()}-{id(self)}.jsonl"), "a")
-
-    def bulk_index(self, index, doc_type, docs):
-        for doc_id, source in docs:
-            self.f.write(json.dumps([index, doc_type, doc_id, source]) + "\n")
-
-    def close(self):
-        self.f.close()
-
-
 def _readings(spark, base):
     return topic.readings(read_table(spark, base, "sensor_messages"))
 
@@ -72,13 +59,14 @@ def test_index_documents_have_stable_ids_and_escaped_json(spark, odd_dir):
     docs = outputs.index_documents(_readings(spark, odd_dir))
     rows = docs.collect()
     assert len({r.doc_id for r in rows}) == len(rows)
-    for r in rows[:500]:
+    for r in rows:
         body = json.loads(r.source)
         assert list(body) == ["data"] and body["data"].startswith("WaterSensor(")
     folder = tempfile.mkdtemp(prefix="index-")
-    writers.write_index(docs.limit(50), lambda: FileIndexClient(folder))
-    written = [json.loads(x) for p in glob.glob(os.path.join(folder, "*")) for x in open(p)]
-    assert len(written) == 50 and all(w[0] == "ws" and w[1] == "readingData" for w in written)
+    for _ in range(2):  # the second write stands for a retry
+        writers.write_index(docs, lambda: JsonLinesClient(folder))
+    written = read_written(spark, folder, docs.columns)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, rows))
 
 
 def test_text_lines_written_once(spark, small_dir):

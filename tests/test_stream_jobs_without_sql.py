@@ -43,12 +43,16 @@ def test_keyed_process_reports_every_reading(spark, small_dir):
 
 
 def test_processing_timers_are_set_delay_after_arrival(spark, small_dir):
-    out = jobs.timer_processing_time(spark, small_dir, delay_ms=2000)
+    out = jobs.timer_processing_time(spark, small_dir, delay_ms=45_000)
     registered = out.where("kind = 'registered'")
     assert registered.count() > 0
-    assert registered.where("timer_ms <> processing_time_ms + 2000").count() == 0
+    assert registered.where("timer_ms <> processing_time_ms + 45000").count() == 0
     fired = out.where("kind = 'fired'")
     assert fired.where("processing_time_ms < timer_ms").count() == 0
+    # Every timer ends once: a later arrival deletes it, or it fires.
+    deleted = out.where("kind = 'deleted'")
+    assert fired.count() > 0 and deleted.count() > 0
+    assert fired.count() + deleted.count() == registered.count()
 
 
 def test_live_processing_time_windows_count_every_feed_line(spark, small_dir):

@@ -116,6 +116,11 @@ def event_time(ts_seconds: Column) -> Column:
                   F.timestamp_seconds(ts_seconds))
 
 
+def event_day(ts_seconds: Column) -> Column:
+    """UTC day of epoch seconds; null outside the years 1 to 9999."""
+    return F.to_date(event_time(ts_seconds))
+
+
 def without_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return (Windows line end)."""
     return F.regexp_replace(line, "\r\\z", "")

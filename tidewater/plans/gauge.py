@@ -4,10 +4,8 @@ Each job takes a session and the folder holding the raw tables, reads
 ``sensor_messages``, and returns the job's result as a DataFrame.  The
 operators they compose live in :mod:`tidewater.operators`.
 
-Order-dependent jobs split the work by ranges of the consumption order.  The
-range split points come from the raw ``msg_seq`` column (one cheap column
-scan), not from the parsed readings, so the parse-and-deduplicate stage is not
-computed twice.
+Order-dependent jobs split the work by ranges of the consumption order, whose
+split points come from the staged readings.
 """
 
 from __future__ import annotations
@@ -21,20 +19,14 @@ from tidewater.operators.event_time import event_ms, with_periodic_watermark
 from tidewater.operators.ordered import OrderBuckets, default_bucket_count
 from tidewater.sources import topic
 from tidewater.session import stage
-from tidewater.sources.tables import read_table, spread_small_scan
+from tidewater.sources.tables import read_table
 
 TOPIC_TABLE = "sensor_messages"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw topic records, spread over all cores when the scan gives few tasks."""
-    return spread_small_scan(read_table(spark, base_dir, TOPIC_TABLE), "msg_seq")
-
-
-def _seq_buckets(messages: DataFrame) -> OrderBuckets:
-    """Split points of ``msg_seq`` read from the raw table's one column (no spread, no parse)."""
-    raw = messages.sparkSession.read.parquet(*messages.inputFiles()).select("msg_seq")
-    return OrderBuckets.from_data(raw, "msg_seq", default_bucket_count(messages))
+    """The raw topic records, partitioned by record key."""
+    return topic.by_record(read_table(spark, base_dir, TOPIC_TABLE))
 
 
 def _staged_readings(msgs: DataFrame, *extra: str) -> DataFrame:
@@ -69,16 +61,14 @@ def rising_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000) ->
     shared by all gauges.
     """
     msgs = messages(spark, base_dir)
-    return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=1,
-                                buckets=_seq_buckets(msgs))
+    return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=1)
 
 
 def rising_alarm_punctuated(spark: SparkSession, base_dir: str,
                             duration_ms: int = 5000) -> DataFrame:
     """The rising alarm with each reading announcing its own time as the watermark."""
     msgs = messages(spark, base_dir)
-    return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=0,
-                                buckets=_seq_buckets(msgs))
+    return alarms.rising_alarms(_staged_readings(msgs), duration_ms=duration_ms, delay_ms=0)
 
 
 def alarm_count_per_sensor_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,13 +79,13 @@ def alarm_count_per_sensor_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def map_with_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading unchanged, plus the gauge's running height total."""
     msgs = messages(spark, base_dir)
-    return state.running_total(_staged_readings(msgs), buckets=_seq_buckets(msgs))
+    return state.running_total(_staged_readings(msgs))
 
 
 def classified_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings classed on_time / late / dropped (5 s windows, 3 s delay, 2 s lateness)."""
     msgs = messages(spark, base_dir)
-    return lateness.classify(_staged_readings(msgs), buckets=_seq_buckets(msgs))
+    return lateness.classify(_staged_readings(msgs))
 
 
 def late_classify(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,8 +117,7 @@ def late_data_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def window_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """5 s windows under an ascending watermark; late readings are lost."""
     msgs = messages(spark, base_dir)
-    c = lateness.classify(_staged_readings(msgs), delay_ms=1, lateness_ms=0,
-                          buckets=_seq_buckets(msgs))
+    c = lateness.classify(_staged_readings(msgs), delay_ms=1, lateness_ms=0)
     return windows.window_contents(c.where(F.col("late_class") == "on_time"))
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions import parsing
 from tidewater.operators.event_time import event_ms
 from tidewater.operators.ordered import OrderBuckets, Running, default_bucket_count, keyed_running
+from tidewater.plans import files
 from tidewater.session import stage
 from tidewater.sources import topic
-from tidewater.sources.tables import read_table, spread_small_scan
+from tidewater.sources.tables import read_table
 
 # Arrival-delay classes (arrival time minus event time), by upper bound in microseconds.
 DELAY_CLASSES = [("negative", 0), ("under_1s", 1_000_000), ("1s_to_10s", 10_000_000),
@@ -18,7 +20,7 @@ DELAY_OVER = "1h_or_more"
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = spread_small_scan(read_table(spark, base_dir, "sensor_messages"), "msg_seq")
+    msgs = topic.by_record(read_table(spark, base_dir, "sensor_messages"))
     return topic.readings(msgs)
 
 
@@ -64,8 +66,8 @@ def delivery_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     counts are partial aggregates before the shuffle.
     """
     r = _readings(spark, base_dir)
-    delay = F.unix_micros("kafka_timestamp") - F.try_multiply(F.col("ts"),
-                                                              F.lit(1_000_000).cast("bigint"))
+    # Exact for event times far outside the calendar, too.
+    delay = F.unix_micros("kafka_timestamp") - F.col("ts").cast("decimal(20,0)") * 1_000_000
     return (r.groupBy("kafka_partition", delay_class(delay).alias("delay_class"))
             .agg(F.count(F.lit(1)).alias("records")))
 
@@ -73,8 +75,38 @@ def delivery_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def gauge_daily_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per gauge and UTC day of event time: lowest, highest and summed height, and readings."""
     r = _readings(spark, base_dir)
-    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
-    return (r.groupBy("id", day.alias("day"))
+    return (r.groupBy("id", parsing.event_day(F.col("ts")).alias("day"))
             .agg(F.min("height").alias("min_height"), F.max("height").alias("max_height"),
                  F.sum(F.col("height").cast("bigint")).alias("height_sum"),
                  F.count(F.lit(1)).alias("readings")))
+
+
+def gauge_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One history of live and log-file readings, with how often each came which way.
+
+    Each side has its own conversion to id, ts and height plus its counts; a
+    partial aggregate sums them before the shuffle.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    live = _readings(spark, base_dir).select("id", "ts", "height", one.alias("topic"), none.alias("file"))
+    logged = files.sensor_file_ingest(spark, base_dir).select("id", "ts", "height", none.alias("topic"), one.alias("file"))
+    return live.union(logged).groupBy("id", "ts", "height").agg(
+        F.sum("topic").alias("topic_count"), F.sum("file").alias("file_count"))
+
+
+def watermark_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far readings trail the newest event time of their topic partition, in offset order.
+
+    Exact percentiles come from the counts of each delay in whole seconds.
+    """
+    part = ["topic", "kafka_partition"]
+    readings = stage(_readings(spark, base_dir).select(*part, "kafka_offset", "ts"))
+    newest = keyed_running(readings, part, ["kafka_offset"], [Running("newest", "max", "ts")])
+    delays = newest.groupBy(*part, (F.col("newest") - F.col("ts")).alias("behind_s")).agg(F.count("*").alias("n"))
+    whole = Window.partitionBy(*part)
+    upto = whole.orderBy("behind_s").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = delays.withColumns({"upto": F.sum("n").over(upto), "total": F.sum("n").over(whole)})
+    within = lambda share: F.min(F.when(F.col("upto") * 1000 >= F.col("total") * share, F.col("behind_s")))
+    return ranked.groupBy(*part).agg(
+        F.sum("n").alias("readings"), F.coalesce(F.sum(F.when(F.col("behind_s") > 0, F.col("n"))), F.lit(0)).alias("behind"),
+        within(900).alias("p90_s"), within(990).alias("p99_s"), within(999).alias("p999_s"), F.max("behind_s").alias("max_s"))

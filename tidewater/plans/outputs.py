@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import parsing
+from tidewater.session import scratch_path, stage
+from tidewater.sinks.json_lines import JsonLinesClient, read_written
+from tidewater.sinks.writers import write_hash, write_index, write_lines, write_with
 from tidewater.sources import topic
-from tidewater.sources.tables import read_table, spread_small_scan
+from tidewater.sources.tables import read_table
 
 DEFAULT_LABEL = "sensor>>>"
 
 
 def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topic.readings(spread_small_scan(read_table(spark, base_dir, "sensor_messages"), "msg_seq"))
+    return topic.readings(topic.by_record(read_table(spark, base_dir, "sensor_messages")))
 
 
 def _csv():
@@ -73,13 +76,17 @@ def sink_kafka(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_redis_hash(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each gauge's latest reading as a field of hash ``sensor``."""
-    return latest_hash_entries(_readings(spark, base_dir))
+    """Write each gauge's latest reading as a field of hash ``sensor``; return the hash's content."""
+    folder = scratch_path(spark, "hash")
+    write_hash(latest_hash_entries(_readings(spark, base_dir)), lambda: JsonLinesClient(folder))
+    return read_written(spark, folder, ["hash_name", "field", "value"])
 
 
 def sink_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each reading as a search document with a deterministic id."""
-    return index_documents(_readings(spark, base_dir))
+    """Write each reading as a search document with a deterministic id; return the index's content."""
+    folder = scratch_path(spark, "index")
+    write_index(index_documents(_readings(spark, base_dir)), lambda: JsonLinesClient(folder))
+    return read_written(spark, folder, ["index_name", "doc_type", "doc_id", "source"])
 
 
 def sink_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,8 +95,10 @@ def sink_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sink_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each reading as a labelled text line."""
-    return labelled_lines(_readings(spark, base_dir))
+    """Write each reading as a labelled text line; return the lines with their position."""
+    lines = stage(labelled_lines(_readings(spark, base_dir)))
+    write_lines(lines, scratch_path(spark, "labelled-lines"))
+    return lines
 
 
 class LineFileSink:
@@ -126,9 +135,6 @@ class LineFileSink:
 
 def sink_custom(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every labelled reading line through a user sink; read back what it wrote."""
-    from tidewater.session import scratch_path
-    from tidewater.sinks.writers import write_with
-
     folder = scratch_path(spark, "custom-sink")
     lines = labelled_lines(_readings(spark, base_dir))
     write_with(lines, lambda: LineFileSink(folder, "line"))

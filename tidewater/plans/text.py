@@ -7,7 +7,7 @@ arrival time stands for processing time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import windows, words
@@ -87,3 +87,16 @@ def window_count_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fire on every second feed line of a key over its last three lines."""
     feed = _feed(spark, base_dir).select("line", "line_id")
     return windows.count_sliding(feed, "line", "line_id", 3, 2, _feed_buckets(feed))
+
+
+def trending_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The words that gained most in each hour over the hour before."""
+    counts = words.word_count_per_window(_lines(spark, base_dir).select("line", "arrived_at"),
+                                         duration="1 hour").where("word <> ''")
+    hours = Window.partitionBy("word").orderBy("window_start")
+    before = F.when(F.lag("window_start").over(hours) == F.col("window_start") - F.expr("interval 1 hour"),
+                    F.lag("count").over(hours))
+    gained = counts.withColumn("increase", F.col("count") - F.coalesce(before, F.lit(0))).where("increase > 0")
+    best = Window.partitionBy("window_start").orderBy(F.desc("increase"), F.desc("count"), "word")
+    return (gained.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select(F.col("window_start").alias("hour_start"), "rank", "word", "count", "increase"))

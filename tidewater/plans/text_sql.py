@@ -75,3 +75,14 @@ FROM f GROUP BY line, (n - 1) // 3 HAVING count(*) = 3"""
 WINDOW_COUNT_SLIDING_SQL = f"""{_FEED_POSITIONS}
 SELECT line, n // 2 AS fire_no, line_id AS last_line_id, least(n, 3) AS line_count
 FROM f WHERE n % 2 = 0"""
+
+TRENDING_WORDS_SQL = f"""WITH {TOKENS_CTE},
+c AS (SELECT CAST(floor(epoch_us(arrived_at) / 3600000000) AS BIGINT) AS h, word, count(*) AS n
+      FROM tokens WHERE word <> '' GROUP BY 1, 2),
+g AS (SELECT a.h, a.word, a.n, a.n - coalesce(b.n, 0) AS increase
+      FROM c a LEFT JOIN c b ON b.word = a.word AND b.h = a.h - 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY increase DESC, n DESC, word) AS rank
+      FROM g WHERE increase > 0)
+SELECT make_timestamp(h * 3600000000) AS hour_start, CAST(rank AS INTEGER) AS rank, word,
+       n AS count, increase
+FROM r WHERE rank <= 10"""

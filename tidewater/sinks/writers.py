@@ -11,6 +11,7 @@ needs them.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Iterable, Protocol
 
 from pyspark.sql import DataFrame
@@ -123,13 +124,14 @@ def write_table_once(rows: DataFrame, url: str, table: str, key: str,
     """Insert rows over JDBC so that a retried write adds nothing.
 
     Rows go to a staging table in batches (``batchsize``); then one statement
-    on the database copies the staged rows whose ``key`` is not yet in the
-    target, and the staging table is dropped.  A task retry only rewrites the
-    staging table, and re-running the whole write inserts no key twice.
+    on the database copies one staged row per ``key`` that is not yet in the
+    target, and the staging table is dropped.  A retried task may stage its rows
+    again; they still reach the target once, as they do when the whole write is
+    run again.  Each run has a staging table of its own.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
-    staging = f"{table}_staging"
+    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
     rows.write.mode("overwrite").jdbc(url, staging, properties=props)
     # Spark quotes column names when it creates the staging table; quote them
     # the same way (per database dialect) when reading it back.
@@ -138,7 +140,7 @@ def write_table_once(rows: DataFrame, url: str, table: str, key: str,
     cols = ", ".join(rows.columns)
     picked = ", ".join(f"s.{staged[c]}" for c in rows.columns)
     statements = [
-        f"INSERT INTO {table} ({cols}) SELECT {picked} FROM {staging} s "
+        f"INSERT INTO {table} ({cols}) SELECT DISTINCT {picked} FROM {staging} s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{staged[key]})",
         f"DROP TABLE {staging}",
     ]

@@ -35,19 +35,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
         else:
             casts.append(F.col(field.name))
     return df.select(*casts)
-
-
-def spread_small_scan(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer tasks than cores.
-
-    A table stored as a few large row groups is read by a few tasks; when the
-    next step is CPU-heavy (parsing every payload), spreading the rows pays
-    for itself.  With a unique ``key`` the spread hashes it, which is
-    deterministic on retry without sorting the rows first.  Large inputs
-    already split into at least as many tasks as there are cores and are left
-    as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key else df.repartition(cores)
-    return df

@@ -44,15 +44,22 @@ def parse_deliveries(messages: DataFrame) -> DataFrame:
                          F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"))
 
 
+def by_record(messages: DataFrame) -> DataFrame:
+    """Raw records partitioned by record key, before their payloads are parsed.
+
+    Later steps that handle the deliveries of a record together reuse this
+    partitioning, and parsing is spread however few files hold the topic.
+    """
+    return messages.repartition(*RECORD_KEY)
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per record, parsed, taken from its smallest ``msg_seq``.
 
     Columns: seq, topic, kafka_partition, kafka_offset, kafka_timestamp, id, ts,
     height, reason (null when valid), bad_value (raw payload of rejects).
 
-    A rank-one filter per record: Spark applies the limit per map task before
-    the shuffle (a partial group limit), so many copies of one record cost
-    one row per task, and the shuffle moves parsed fields only.
+    A rank-one filter per record, which needs no shuffle after :func:`by_record`.
     """
     first = Window.partitionBy(*RECORD_KEY).orderBy("msg_seq")
     return (parse_deliveries(messages)

@@ -7,6 +7,7 @@ checkpoint folder, and returns what it wrote as a DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Iterator
 
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions import parsing
 from tidewater.session import scratch_path
 from tidewater.sources import topic
 from tidewater.sources.tables import read_table, table_path
@@ -63,7 +65,7 @@ def topic_reading_stream(spark: SparkSession, base_dir: str, stop_at: int | None
     stream = replay_stream(spark, table_path(base_dir, TOPIC_TABLE), topic.MESSAGE_SCHEMA,
                            "msg_seq", stop_at=stop_at)
     return (topic.parse_deliveries(stream).where(F.col("reason").isNull())
-            .withColumn("event_time", F.timestamp_seconds("ts")))
+            .withColumn("event_time", parsing.event_time(F.col("ts"))))
 
 
 def stream_window_builtin_watermark(spark: SparkSession, base_dir: str,
@@ -143,6 +145,13 @@ def _keyed_reporter_class():
     return KeyedReporter
 
 
+def _timer_row(gauge, kind: str, now: int, due: int) -> pd.DataFrame:
+    """One output row about a timer."""
+    none = pd.Series([None], dtype="Int64")
+    return pd.DataFrame({"id": [gauge], "kind": [kind], "seq": none, "record_time_ms": none,
+                         "watermark_ms": none, "processing_time_ms": [now], "timer_ms": [due]})
+
+
 def _debounce_class(delay_ms: int):
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
@@ -157,7 +166,9 @@ def _debounce_class(delay_ms: int):
             now = timerValues.getCurrentProcessingTimeInMs()
             n = sum(len(pdf) for pdf in rows)
             if self.pending.exists():
-                self.handle.deleteTimer(self.pending.get()[0])
+                old = self.pending.get()[0]
+                self.handle.deleteTimer(old)
+                yield _timer_row(key[0], "deleted", now, old)
             due = now + delay_ms
             self.handle.registerTimer(due)
             self.pending.update((due,))
@@ -168,12 +179,8 @@ def _debounce_class(delay_ms: int):
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
             self.pending.clear()
-            yield pd.DataFrame({"id": [key[0]], "kind": ["fired"],
-                                "seq": pd.Series([None], dtype="Int64"),
-                                "record_time_ms": pd.Series([None], dtype="Int64"),
-                                "watermark_ms": pd.Series([None], dtype="Int64"),
-                                "processing_time_ms": [timerValues.getCurrentProcessingTimeInMs()],
-                                "timer_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+            yield _timer_row(key[0], "fired", timerValues.getCurrentProcessingTimeInMs(),
+                             expiredTimerInfo.getExpiryTimeInMs())
 
         def close(self) -> None:
             pass
@@ -181,40 +188,72 @@ def _debounce_class(delay_ms: int):
     return QuietTimer
 
 
-def _run_keyed(spark: SparkSession, base_dir: str, processor, name: str,
-               max_wait_s: int = 120) -> DataFrame:
+def _run_keyed(spark: SparkSession, base_dir: str, processor, name: str, delay_ms: int,
+               stops) -> DataFrame:
+    """Run a keyed handler over the topic, restarted at ``stops``, until no timer is pending.
+
+    A run ends when no input is left; the last run also waits for a batch that
+    started after every timer was due.
+    """
     root = scratch_path(spark, name)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
-    readings = topic_reading_stream(spark, base_dir).select("id", "msg_seq", "ts")
-    reported = (readings.withColumnRenamed("msg_seq", "seq").groupBy("id")
-                .transformWithStateInPandas(statefulProcessor=processor,
-                                            outputStructType=PROCESS_SCHEMA,
-                                            outputMode="Append", timeMode="ProcessingTime"))
-    query = (reported.writeStream.format("parquet").outputMode("append")
-             .option("path", out).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    # Processing-time timers can keep a query scheduling empty batches after
-    # its input is drained, so the run is bounded and stopped explicitly.
+    for stop in [*_cut_points(spark, base_dir, stops), None]:
+        readings = topic_reading_stream(spark, base_dir, stop_at=stop).select("id", "msg_seq", "ts")
+        reported = (readings.withColumnRenamed("msg_seq", "seq").groupBy("id")
+                    .transformWithStateInPandas(statefulProcessor=processor(),
+                                                outputStructType=PROCESS_SCHEMA,
+                                                outputMode="Append", timeMode="ProcessingTime"))
+        query = (reported.writeStream.format("parquet").outputMode("append")
+                 .option("path", out).option("checkpointLocation", checkpoint).start())
+        _wait_until_quiet(query, delay_ms if stop is None else 0)
+    return spark.read.schema(PROCESS_SCHEMA).parquet(out)
+
+
+#: A restarted query may run a batch for its timers before it looks for input.
+FIRST_BATCHES = 3
+
+
+def _wait_until_quiet(query, delay_ms: int) -> None:
+    """Stop a query after a batch without input that began ``delay_ms`` after the last busy one.
+
+    A run's first batches count as busy, whether they had input or not.
+    """
+    busy, seen, batches = 0.0, -1, 0
     try:
-        query.awaitTermination(max_wait_s)
+        while query.isActive:
+            for p in query.recentProgress:
+                if p["batchId"] <= seen:
+                    continue
+                seen, batches = p["batchId"], batches + 1
+                began = datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")).timestamp() * 1000
+                if p["numInputRows"] or batches < FIRST_BATCHES:
+                    busy = began
+                elif began > busy + delay_ms:
+                    return
+            query.awaitTermination(0.1)
+        if query.exception():
+            raise query.exception()
     finally:
         query.stop()
-    return spark.read.schema(PROCESS_SCHEMA).parquet(out)
 
 
-def keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
+def keyed_process(spark: SparkSession, base_dir: str, stops=(0.5,)) -> DataFrame:
     """Per-reading handler reporting key, record time, watermark and processing time.
 
     Sets a processing-time timer for the current moment on every reading;
     fired timers add ``timer`` rows.  Output depends on wall-clock time.
     """
-    return _run_keyed(spark, base_dir, _keyed_reporter_class()(), "keyed-process")
+    return _run_keyed(spark, base_dir, _keyed_reporter_class(), "keyed-process", 0, stops)
 
 
 def timer_processing_time(spark: SparkSession, base_dir: str,
-                          delay_ms: int = 2000) -> DataFrame:
-    """Per-gauge wall-clock timers set on arrival and deleted by a newer arrival."""
-    return _run_keyed(spark, base_dir, _debounce_class(delay_ms)(), "processing-timers")
+                          delay_ms: int = 20_000, stops=(0.5,)) -> DataFrame:
+    """Per-gauge wall-clock timers set on arrival and deleted by a newer arrival.
+
+    Rows tell when a timer was ``registered``, ``deleted`` or ``fired``.
+    """
+    return _run_keyed(spark, base_dir, lambda: _debounce_class(delay_ms)(), "processing-timers",
+                      delay_ms, stops)
 
 
 # ---- stream forms of ingest and running state ---------------------------------
