@@ -56,7 +56,8 @@ def deal(docs: DataFrame, shards: int) -> DataFrame:
 
     usual = max(1, count // ranges)
     parts = ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * usual)).cast("int").alias("parts"))
-    ranged = ranged.join(parts, "range").withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int"))
+    # One row per range. Sent to all tasks, it leaves the rows to be dealt by range and part below.
+    ranged = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int"))
     # One row per range part: what comes before it in the whole order.
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("range", "part").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).select(
