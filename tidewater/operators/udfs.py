@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Keys for which one task holds accumulators before it passes them on.
+MAX_OPEN_KEYS = 100_000
+
 
 def scalar(fn: Callable[[pd.Series], pd.Series | pd.DataFrame],
            return_type: T.DataType | str) -> Callable[..., Column]:
@@ -91,63 +94,82 @@ def tag_with_task(events: DataFrame, value: str = "value", seq: str = "seq",
     return events.select(seq, value).mapInPandas(run, schema)
 
 
-def reduce_groups(df: DataFrame, keys: list[str], order: str, value: str,
-                  combine: Callable[[object, object], object], out_type: str) -> DataFrame:
+def reduce_groups(df: DataFrame, keys: list[str], order: str | list[str], value: str,
+                  combine: Callable[[object, object], object], out_type: str,
+                  create: Callable[[object], object] = lambda v: v) -> DataFrame:
     """Fold each group's values in order with a user binary combiner.
 
-    Runs per group in pandas (``applyInPandas``); use it for combiners that
-    no built-in aggregate expresses, on groups of bounded size (a window of
-    one key).
+    ``create`` turns the group's first value into the accumulator (by default the
+    value itself) and ``combine`` adds each later value to it.  Runs per group in
+    pandas (``applyInPandas``); use it for combiners that no built-in aggregate
+    expresses, on groups of bounded size (a window of one key).  Tuples become
+    structs when ``out_type`` is one.
     """
+    order = [order] if isinstance(order, str) else list(order)
+
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        acc = None
-        for v in pdf[value]:
-            acc = v if acc is None else combine(acc, v)
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row["result"] = [acc]
-        return pd.DataFrame(row)
+        values = iter(pdf.sort_values(order)[value].tolist())
+        acc = create(next(values))
+        for v in values:
+            acc = combine(acc, v)
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] for k in keys}, "result": [acc]})
+
+    return (df.select(*dict.fromkeys([*keys, *order, value])).groupBy(*keys)
+            .applyInPandas(fold, f"{_fields(df, keys)}, result {out_type}"))
 
-    key_fields = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-    return (df.select(*keys, order, value).groupBy(*keys)
-            .applyInPandas(fold, f"{key_fields}, result {out_type}"))
 
+def _fields(df: DataFrame, names: list[str]) -> str:
+    return ", ".join(f"{n} {df.schema[n].dataType.simpleString()}" for n in names)
 
-def aggregate_groups(df: DataFrame, key: str, value: str, create: Callable[[], object],
-                     add: Callable[[object, object], object],
+
+def aggregate_groups(df: DataFrame, key: str | list[str], value: str | list[str],
+                     create: Callable[[], object], add: Callable[[object, object], object],
                      merge: Callable[[object, object], object],
                      result: Callable[[object], object], out_type: str) -> DataFrame:
     """A user-written mergeable aggregate (create, add, merge, result) per key.
 
-    Each task folds its own rows into one accumulator per key (map-side, in
-    ``mapInPandas``), so only partial accumulators cross the shuffle; the
-    partials are then merged per key (``applyInPandas``).  A key holding much
-    of the input sends one partial per task, not all its rows.
-    Accumulators travel pickled.
+    Each task folds its own rows into accumulators (map-side, in ``mapInPandas``),
+    so only partial accumulators cross the shuffle; the partials are then merged
+    per key (``applyInPandas``).  A key holding much of the input sends few
+    partials per task, not all its rows.  A task passes its partials on whenever
+    it holds ``MAX_OPEN_KEYS`` keys, which bounds its memory.  With several value
+    columns, ``add`` gets a tuple.  Accumulators travel pickled.
     """
     import pickle
 
-    key_type = df.schema[key].dataType.simpleString()
+    keys = [key] if isinstance(key, str) else list(key)
+    single = isinstance(value, str)
+    values = [value] if single else list(value)
+
+    def plain(column: pd.Series) -> list:
+        return [None if pd.isna(v) else v for v in column.tolist()]
+
+    def packed(accs: dict) -> pd.DataFrame:
+        out = pd.DataFrame({k: [own[i] for own in accs] for i, k in enumerate(keys)})
+        out["acc"] = [pickle.dumps(a) for a in accs.values()]
+        return out
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
-            for k, v in zip(pdf[key], pdf[value]):
-                k = None if pd.isna(k) else k
-                acc = accs[k] if k in accs else create()
-                accs[k] = add(acc, None if pd.isna(v) else v)
-        yield pd.DataFrame({key: list(accs.keys()),
-                            "acc": [pickle.dumps(a) for a in accs.values()]})
+            rows = plain(pdf[values[0]]) if single else zip(*[plain(pdf[v]) for v in values])
+            for own, v in zip(zip(*[plain(pdf[k]) for k in keys]), rows):
+                accs[own] = add(accs[own] if own in accs else create(), v)
+            if len(accs) >= MAX_OPEN_KEYS:
+                yield packed(accs)
+                accs = {}
+        if accs:
+            yield packed(accs)
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         total = None
         for blob in pdf["acc"]:
             acc = pickle.loads(blob)
             total = acc if total is None else merge(total, acc)
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "result": [result(total)]})
+        return pd.DataFrame({**{k: [pdf[k].iloc[0]] for k in keys}, "result": [result(total)]})
 
-    staged = df.select(key, value).mapInPandas(partials, f"{key} {key_type}, acc binary")
-    return staged.groupBy(key).applyInPandas(finish, f"{key} {key_type}, result {out_type}")
+    staged = df.select(*keys, *values).mapInPandas(partials, f"{_fields(df, keys)}, acc binary")
+    return staged.groupBy(*keys).applyInPandas(finish, f"{_fields(df, keys)}, result {out_type}")
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterator[tuple]],
@@ -157,7 +179,7 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterator[tuple]],
     ``fn`` takes a row as a dict and yields output tuples; it runs over Arrow
     batches per task.
     """
-    names = [f.strip().split(" ")[0] for f in out_schema.split(",")]
+    names = T.StructType.fromDDL(out_schema).fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
