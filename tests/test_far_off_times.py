@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidewater.operators.alarms import alarms_per_day
-from tidewater.plans import monitoring
+from tidewater.plans import levels, monitoring
 from tidewater.session import local_path, stage
 from tidewater.streaming import jobs
 
@@ -24,10 +24,13 @@ def test_microsecond_event_time(spark):
     base = tempfile.mkdtemp(prefix="far-off-")
     spark.createDataFrame(rows, "msg_seq long, topic string, kafka_partition int, kafka_offset long, "
                                 "kafka_timestamp timestamp_ntz, value binary").write.parquet(f"{base}/sensor_messages.parquet")
-    levels = {r.day is None: r.readings for r in monitoring.gauge_daily_levels(spark, base).collect()}
-    assert levels == {False: 3, True: 1}
+    per_day = {r.day is None: r.readings for r in monitoring.gauge_daily_levels(spark, base).collect()}
+    assert per_day == {False: 3, True: 1}
     classes = {r.delay_class: r.records for r in monitoring.delivery_delay_summary(spark, base).collect()}
     assert classes["negative"] >= 1 and sum(classes.values()) == 4
+    assert sorted(r.reading_count for r in levels.hourly_max_rise(spark, base).collect()) == [1, 3]
+    assert sorted(r.covered_s for r in levels.daily_mean_level(spark, base).collect()) == [0, 30]
+    assert [tuple(r) for r in levels.gauge_time_grid(spark, base).collect()] == [("000001", 1775001600, 7.0)]
     alarms = spark.createDataFrame([("a", 1775001600000), ("a", 1775001601000000000)], "id string, deadline_ms long")
     assert sorted(r.alarms for r in alarms_per_day(alarms).collect()) == [1, 1]
     assert all(r.window_start.year == 2026 for r in jobs.stream_window_builtin_watermark(spark, base, stops=(0.5,)).collect())
