@@ -48,5 +48,19 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in out) > 0.85 * sum(r.base_score for r in out)
 
 
+def test_frequent_bigrams_do_not_change_scores(spark, monkeypatch):
+    # Invented texts; half of all tokens are the same two words.
+    rng = random.Random(4)
+    texts = [" ".join(["of the"] * rng.randint(0, 30) + [f"w{rng.randrange(40)}" for _ in range(rng.randint(0, 60))]) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 10_000)
+    found = []
+    for share in (0, 20, 1 << 17):  # no frequent bigram, a few, all
+        monkeypatch.setattr(language_model, "FREQUENT_BIGRAMS", share)
+        found.append({r.doc_id: r.score for r in language_model.score_documents(docs).collect()})
+    for other in found[1:]:
+        assert all(isclose(score, other[i], rel_tol=1e-9) for i, score in found[0].items())
+
+
 def test_empty_table(spark):
     assert language_model.score_documents(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -6,15 +6,16 @@ how frequent the preceding word is.  They are learned by expectation-maximisatio
 documents kept out of the counts.
 
 Word and bigram counts cover all training documents and are made where the scores are
-needed: every token goes, packed, to the bucket of its bigram (or of its preceding
-word, where that is rare), which counts the bigram and sums log probabilities per
-document.  Only the counts of the most frequent words go to all tasks.
+needed: a token goes, packed, to the bucket of its bigram (or of its preceding word,
+where that is rare), which counts the bigram and sums log probabilities per document.
+Only the counts of frequent words and of frequent bigrams go to all tasks.  Tokens that
+end a frequent bigram are scored where their text is read, so no bucket fills up with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from zlib import crc32
 
 import numpy as np
@@ -32,6 +33,8 @@ BUCKET_BYTES = 8_000_000
 PACK_TOKENS = 500_000
 #: Words whose counts go to all tasks, at most.  Other words share one estimate.
 FREQUENT_WORDS = 1 << 17
+#: A bigram is frequent if over one in so many tokens ends it, so there are at most so many.
+FREQUENT_BIGRAMS = 1 << 17
 #: Hash buckets of bigrams on which the mixture weights are learned.
 WEIGHT_BUCKETS = 4
 #: Of ten parts of the documents, part 0 is held out; part 1 also teaches the weights.
@@ -79,6 +82,9 @@ class Vocabulary:
     types: int
     words: np.ndarray  # sorted hashes of the frequent words
     counts: np.ndarray
+    bigrams: np.ndarray = field(default_factory=lambda: np.array([], _U))  # sorted keys of the frequent bigrams
+    bigram_counts: np.ndarray = field(default_factory=lambda: np.array([], np.int64))
+    bigram_weighing: np.ndarray = field(default_factory=lambda: np.array([], np.int64))  # of these, in the weighing part
 
     @property
     def base(self) -> float:
@@ -92,10 +98,29 @@ class Vocabulary:
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Place of each frequent word in the table, -1 for the others."""
-        if not len(self.words):
-            return np.full(len(words), -1)
-        place = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[place] == words, place, -1)
+        return find_sorted(self.words, words)
+
+    def find_bigrams(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Place of each frequent bigram, given the places of its words; -1 for the others."""
+        place = find_sorted(self.bigrams, bigram_keys(before, words))
+        return np.where((before >= 0) & (words >= 0), place, -1)
+
+
+def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of each value in a sorted table, -1 for those it lacks."""
+    if not len(table):
+        return np.full(len(values), -1)
+    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[place] == values, place, -1)
+
+
+def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of bigrams of two frequent words, given their places."""
+    return before.astype(_U) << _U(20) | words.astype(_U)
+
+
+def bucket_of(spread: np.ndarray, buckets: int) -> np.ndarray:
+    return (spread >> _U(8)) % _U(buckets)
 
 
 def count_words(docs: DataFrame, buckets: int) -> Vocabulary:
@@ -142,8 +167,56 @@ def count_words(docs: DataFrame, buckets: int) -> Vocabulary:
     return Vocabulary(int(rows.tokens.sum()), int(rows.types.sum()), words[kept], counts[kept])
 
 
+def count_bigrams(docs: DataFrame, shared, buckets: int) -> Vocabulary:
+    """Add the frequent bigrams of the training documents to the vocabulary."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, held, size = shared.value, [], 0
+        for batch in batches:
+            for doc_id, tokens in documents_tokens(batch):
+                if part_of(doc_id) != HELD_OUT:
+                    held.append((part_of(doc_id), tokens))
+                    size += len(tokens)
+                if size >= PACK_TOKENS:
+                    yield packed(vocabulary, held)
+                    held, size = [], 0
+        if held:
+            yield packed(vocabulary, held)
+
+    def packed(vocabulary: Vocabulary, held: list[tuple]) -> pa.RecordBatch:
+        weighing = np.repeat([part == WEIGHING for part, _ in held], [len(t) for _, t in held])
+        word = vocabulary.find(np.concatenate([t for _, t in held]))
+        before = np.r_[vocabulary.find(np.array([END])), word[:-1]]
+        # A bigram is no more frequent than either of its words.
+        often = np.r_[vocabulary.counts * share > vocabulary.tokens, False]
+        use = often[word] & often[before]
+        keys, place = np.unique(bigram_keys(before[use], word[use]), return_inverse=True)
+        counts = np.bincount(place, minlength=len(keys)).astype(np.uint32)
+        of_weighing = np.bincount(place, weighing[use], len(keys)).astype(np.uint32)
+        rows = [(b, keys[p].tobytes(), counts[p].tobytes(), of_weighing[p].tobytes())
+                for b, p in split_buckets(keys, bucket_of(mix(keys), buckets))]
+        types = (pa.int32(), *[pa.binary()] * 3)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)],
+                                          ["bucket", "keys", "counts", "weighing"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, place = np.unique(np.frombuffer(b"".join(rows["keys"]), _U), return_inverse=True)
+        counts, weighing = (np.bincount(place, np.frombuffer(b"".join(c), np.uint32)).astype(np.int64)
+                            for c in (rows.counts, rows.weighing))
+        kept = counts * share > shared.value.tokens
+        return pd.DataFrame({"key": keys[kept].view(np.int64), "n": counts[kept], "weighing": weighing[kept]})
+
+    share = FREQUENT_BIGRAMS
+    rows = docs.mapInArrow(pack, "bucket int, keys binary, counts binary, weighing binary").groupBy("bucket").applyInPandas(
+        add, "key long, n long, weighing long").toPandas().sort_values("key")
+    return replace(shared.value, bigrams=rows.key.to_numpy(np.int64).view(_U), bigram_counts=rows.n.to_numpy(np.int64),
+                   bigram_weighing=rows.weighing.to_numpy(np.int64))
+
+
 def pack_bigrams(docs: DataFrame, shared, buckets: int, used: int) -> DataFrame:
-    """Send every token to its bucket, with its document; only the first ``used`` buckets."""
+    """Send tokens to their buckets, with their documents; only the first ``used`` buckets.
+
+    Tokens that end a frequent bigram stay where they are.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, held, size = shared.value, [], 0
         for batch in batches:
@@ -162,16 +235,17 @@ def pack_bigrams(docs: DataFrame, shared, buckets: int, used: int) -> DataFrame:
         before = np.r_[END, words[:-1]]  # a document's first word follows an end
         word, context = vocabulary.find(words), vocabulary.find(before)
         # With a frequent context: its place and the word.  Else: the context's hash and some of the word's.
-        keys = np.where(context >= 0, np.where(word >= 0, context.astype(_U) << _U(20) | word.astype(_U),
+        keys = np.where(context >= 0, np.where(word >= 0, bigram_keys(context, word),
                                                _RARE_WORD | context.astype(_U) << _U(42) | (words >> _U(22))),
                         _RARE_CONTEXT | (before >> _U(26)) << _U(24) | np.where(word >= 0, word.astype(_U), _U(1 << 23) | (words >> _U(41))))
         spread = np.where(context >= 0, mix(keys), mix(before))
         owner = np.repeat(np.arange(len(held)), sizes)
+        sent = np.flatnonzero(vocabulary.find_bigrams(context, word) < 0)
         single = np.flatnonzero(word < 0)  # rare words are also counted by themselves
-        keys = np.r_[keys, _SINGLE | (words[single] >> _U(2))]
-        spread = np.r_[spread, mix(words[single] + _U(1))]
-        owner = np.r_[owner, owner[single]]
-        bucket = (spread >> _U(8)) % _U(buckets)
+        keys = np.r_[keys[sent], _SINGLE | (words[single] >> _U(2))]
+        spread = np.r_[spread[sent], mix(words[single] + _U(1))]
+        owner = np.r_[owner[sent], owner[single]]
+        bucket = bucket_of(spread, buckets)
         order = np.argsort(owner, kind="stable")
         order = order[bucket[order] < used]
         keys, owner, bucket = keys[order], owner[order], bucket[order]
@@ -221,8 +295,23 @@ def context_group(context: np.ndarray) -> np.ndarray:
     return np.ceil(np.log2(context + 1)).astype(np.int64)
 
 
+def rounded_estimates(context: np.ndarray, bigram: np.ndarray, word: np.ndarray) -> pd.DataFrame:
+    """Group of the context, and both estimates to a quarter of a power of two."""
+    return pd.DataFrame({"group": context_group(context),
+                         "bigram": np.where(bigram > 0, np.round(4 * np.log2(np.maximum(bigram, 1e-12))), -999).astype(np.int64),
+                         "word": np.round(4 * np.log2(word)).astype(np.int64)})
+
+
+def frequent_bigram_estimates(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Count of the preceding word, and the last word's estimate, of every frequent bigram."""
+    context = vocabulary.counts[vocabulary.bigrams >> _U(20)]
+    return context, vocabulary.counts[vocabulary.bigrams & _U((1 << 20) - 1)] / max(vocabulary.tokens, 1)
+
+
 def learn_weights(docs: DataFrame, shared, buckets: int) -> np.ndarray:
     """Mixture weights per group of contexts: bigram, word, uniform."""
+    used = min(buckets, WEIGHT_BUCKETS)
+
     def tally(rows: pd.DataFrame) -> pd.DataFrame:
         # Documents of the weighing part are left out of the bigram counts.
         vocabulary = shared.value
@@ -230,14 +319,17 @@ def learn_weights(docs: DataFrame, shared, buckets: int) -> np.ndarray:
         share = np.where(kind == 1, 1.0, 8 / 9)
         use = (part == WEIGHING) & (kind < 3)
         bigram = np.minimum(1, count / np.maximum(context * share, 1))[use]
-        out = pd.DataFrame({"group": context_group(context[use]),
-                            "bigram": np.where(bigram > 0, np.round(4 * np.log2(np.maximum(bigram, 1e-12))), -999).astype(np.int64),
-                            "word": np.round(4 * np.log2(word[use])).astype(np.int64)})
-        return out.value_counts().rename("n").reset_index()
+        return rounded_estimates(context[use], bigram, word[use]).value_counts().rename("n").reset_index()
 
-    table = pack_bigrams(docs, shared, buckets, min(buckets, WEIGHT_BUCKETS)).groupBy("bucket").applyInPandas(
+    table = pack_bigrams(docs, shared, buckets, used).groupBy("bucket").applyInPandas(
         tally, "group long, bigram long, word long, n long").groupBy("group", "bigram", "word").agg(F.sum("n").alias("n")).toPandas()
-    uniform = 1 / (shared.value.types + 1)
+    # The frequent bigrams of the same buckets.
+    vocabulary = shared.value
+    context, word = frequent_bigram_estimates(vocabulary)
+    bigram = np.minimum(1, (vocabulary.bigram_counts - vocabulary.bigram_weighing) / np.maximum(context * 8 / 9, 1))
+    frequent = rounded_estimates(context, bigram, word).assign(n=vocabulary.bigram_weighing)
+    table = pd.concat([table, frequent[bucket_of(mix(vocabulary.bigrams), buckets) < used]])
+    uniform = 1 / (vocabulary.types + 1)
     weights = np.tile([0.3, 0.6, 0.1], (GROUPS, 1))
     for group, rows in table.groupby("group"):
         n = rows.n.to_numpy(float)
@@ -266,45 +358,54 @@ def score_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    vocabulary = count_words(docs, buckets)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    spark_context = docs.sparkSession.sparkContext
+    vocabulary = count_bigrams(docs, spark_context.broadcast(count_words(docs, buckets)), buckets)
+    shared = spark_context.broadcast(vocabulary)
     weights = learn_weights(docs, shared, buckets)
 
+    def log_mixed(vocabulary: Vocabulary, count: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        weight = weights[context_group(context)]
+        return np.log10(weight[:, 0] * count / np.maximum(context, 1) + weight[:, 1] * word + weight[:, 2] / (vocabulary.types + 1))
+
+    frequent = spark_context.broadcast(log_mixed(vocabulary, vocabulary.bigram_counts, *frequent_bigram_estimates(vocabulary)))
+
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
+        end = vocabulary.find(np.array([END]))
         for batch in batches:
             rows = []
             for doc_id, tokens in documents_tokens(batch):
                 place = vocabulary.find(tokens)
                 found = place[place >= 0]
                 base = np.log10((vocabulary.counts[found] + 0.1) / vocabulary.base).sum() if len(found) else 0.0
-                rows.append((doc_id, document_key(doc_id, tokens), part_of(doc_id) == HELD_OUT, len(tokens), len(found), float(base)))
-            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, types)],
-                                             ["doc_id", "key", "held_out", "n_tokens", "known", "base"])
+                bigrams = vocabulary.find_bigrams(np.r_[end, place[:-1]], place)
+                rows.append((doc_id, document_key(doc_id, tokens), part_of(doc_id) == HELD_OUT, len(tokens), len(found),
+                             float(base), float(frequent.value[bigrams[bigrams >= 0]].sum())))
+            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)],
+                                             ["doc_id", "key", "held_out", "n_tokens", "known", "base", "frequent"])
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         vocabulary = shared.value
         owner, _, kind, count, context, word = bucket_estimates(rows, vocabulary, lambda p: p != HELD_OUT)
         single = kind == 3
-        weight = weights[context_group(context)]
-        mixed = weight[:, 0] * count / np.maximum(context, 1) + weight[:, 1] * word + weight[:, 2] / (vocabulary.types + 1)
         ids, place = np.unique(owner, return_inverse=True)
         return pd.DataFrame({"key": ids,
-                             "score": np.bincount(place, np.where(single, 0, np.log10(mixed))),
+                             "score": np.bincount(place, np.where(single, 0, log_mixed(vocabulary, count, context, word))),
                              "more_base": np.bincount(place, np.where(single, np.log10((count + 0.1) / vocabulary.base), 0)),
                              "more_known": np.bincount(place, single & (count > 0)).astype(np.int64)})
 
-    first = stage(docs.mapInArrow(heads, "doc_id long, key long, held_out boolean, n_tokens long, known long, base double"))
+    first = stage(docs.mapInArrow(heads, "doc_id long, key long, held_out boolean, n_tokens long, known long, base double, frequent double"))
     copies = first.groupBy("key").agg(F.count("*").alias("copies"))
     sums = pack_bigrams(docs, shared, buckets, buckets).groupBy("bucket").applyInPandas(
         score, "key long, score double, more_base double, more_known long").groupBy("key").agg(
         *[F.sum(c).alias(c) for c in ("score", "more_base", "more_known")])
     each = copies.join(sums, "key").select("key", *[(F.col(c) / F.col("copies")).alias(c) for c in ("score", "more_base", "more_known")])
-    return first.join(each, "key").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.round("more_known").cast("long")).alias("n_known"),
+    score, more_base, more_known = (F.coalesce(c, F.lit(0.0)) for c in ("score", "more_base", "more_known"))
+    return first.join(each, "key", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.round(more_known).cast("long")).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("more_base")).alias("base_score"), "score")
+        (F.col("base") + more_base).alias("base_score"), (F.col("frequent") + score).alias("score"))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
