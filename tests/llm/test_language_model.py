@@ -8,6 +8,8 @@ from collections import Counter
 from math import isclose, log10
 from zlib import crc32
 
+import numpy as np
+
 from tidewater.llm import language_model
 
 SCHEMA = "doc_id long, text string, score string, key string"
@@ -20,7 +22,7 @@ def tokens(text):
 def test_scores(spark, monkeypatch):
     # Invented texts in which some words nearly always follow others.
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 50_000)
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 60)
+    monkeypatch.setattr(language_model, "PACK_TOKENS", 2_000)
     rng = random.Random(9)
     follow = {i: rng.sample(range(300), 3) for i in range(300)}
     docs = []
@@ -48,18 +50,26 @@ def test_scores(spark, monkeypatch):
     assert sum(r.score for r in out) > 0.85 * sum(r.base_score for r in out)
 
 
-def test_frequent_bigrams_do_not_change_scores(spark, monkeypatch):
+def test_interpolation_against_direct_count(spark, monkeypatch):
     # Invented texts; half of all tokens are the same two words.
     rng = random.Random(4)
     texts = [" ".join(["of the"] * rng.randint(0, 30) + [f"w{rng.randrange(40)}" for _ in range(rng.randint(0, 60))]) for _ in range(300)]
-    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    weights = np.tile([0.5, 0.3, 0.2], (language_model.GROUPS, 1))
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 10_000)
-    found = []
-    for share in (0, 20, 1 << 17):  # no frequent bigram, a few, all
-        monkeypatch.setattr(language_model, "FREQUENT_BIGRAMS", share)
-        found.append({r.doc_id: r.score for r in language_model.score_documents(docs).collect()})
-    for other in found[1:]:
-        assert all(isclose(score, other[i], rel_tol=1e-9) for i, score in found[0].items())
+    monkeypatch.setattr(language_model, "PACK_TOKENS", 1_000)
+    monkeypatch.setattr(language_model, "learn_weights", lambda *_: weights)
+    words, bigrams = Counter(), Counter()
+    for i, t in enumerate(texts):
+        if crc32(str(i).encode()) % 10:
+            words.update(tokens(t))
+            bigrams.update(zip([None, *tokens(t)], tokens(t)))
+    found = language_model.score_documents(spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = tokens(texts[r.doc_id])
+        expected = sum(log10(0.5 * bigrams[b, w] / max(words[b], 1) + 0.3 * words[w] / words.total() + 0.2 / (len(words) + 1))
+                       for b, w in zip([None, *own], own))
+        assert isclose(r.score, expected, rel_tol=1e-9)
 
 
 def test_empty_table(spark):

@@ -5,22 +5,22 @@ word's maximum-likelihood estimates and a uniform one.  The mixture weights depe
 how frequent the preceding word is.  They are learned by expectation-maximisation on
 documents kept out of the counts.
 
-Word and bigram counts cover all training documents and are made where the scores are
-needed: a token goes, packed, to the bucket of its bigram (or of its preceding word,
-where that is rare), which counts the bigram and sums log probabilities per document.
-Only the counts of frequent words and of frequent bigrams go to all tasks.  Tokens that
-end a frequent bigram are scored where their text is read, so no bucket fills up with them.
+Documents are tokenized once, into packs of many documents.  Each pack asks for the
+counts of its distinct words and bigrams, which are spread over buckets by hash.  A
+bucket adds up the packs' own counts and answers every pack.  So even the most common
+word or bigram reaches its bucket once per pack, however often it occurs, and a
+document is scored in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,321 +28,175 @@ from tidewater.llm.shingles import mix, text_words
 from tidewater.session import stage
 from tidewater.sources.tables import read_table
 
-#: Text bytes whose tokens one task counts together, and tokens packed at a time.
-BUCKET_BYTES = 8_000_000
+#: Text bytes whose words and bigrams one bucket counts, and tokens of a pack.
+BUCKET_BYTES = 16_000_000
 PACK_TOKENS = 500_000
-#: Words whose counts go to all tasks, at most.  Other words share one estimate.
-FREQUENT_WORDS = 1 << 17
-#: A bigram is frequent if over one in so many tokens ends it, so there are at most so many.
-FREQUENT_BIGRAMS = 1 << 17
-#: Hash buckets of bigrams on which the mixture weights are learned.
-WEIGHT_BUCKETS = 4
-#: Of ten parts of the documents, part 0 is held out; part 1 also teaches the weights.
-HELD_OUT, WEIGHING = 0, 1
+#: Of ten parts of the documents, part 0 is held out, part 1 teaches the weights.
+HELD_OUT, WEIGHING, OTHERS = 0, 1, 2
 #: Preceding words are grouped by the power of two of their count.
-GROUPS = 40
+GROUPS = 60
 END = np.uint64(0x5851F42D4C957F2D)
-_RARE_CONTEXT, _RARE_WORD, _SINGLE = (np.uint64(k) << np.uint64(62) for k in (1, 2, 3))
 _U = np.uint64
+_BIGRAM = _U(1)  # lowest bit of a bigram's key; a word's has none
+#: Bits of a key that tell the few million keys of one bucket apart.
+_KEY = _U((1 << 48) - 1)
 
 
-def part_of(doc_id: int | None) -> int:
-    """Which of ten parts a document belongs to."""
-    return crc32(b"" if doc_id is None else str(doc_id).encode()) % 10
+def role_of(doc_id: int | None) -> int:
+    """Whether a document is held out, teaches the weights, or is counted only."""
+    return min(crc32(b"" if doc_id is None else str(doc_id).encode()) % 10, OTHERS)
 
 
-def documents_tokens(batch: pa.RecordBatch) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Every document's word hashes, closed by the end token."""
-    for doc_id, words in zip(batch.column(0).to_pylist(), text_words(batch.column(1))):
-        yield doc_id, np.append(words, END)
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers in few bytes, if their high bytes are mostly alike."""
+    return compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def document_key(doc_id: int | None, tokens: np.ndarray) -> np.int64:
-    """A key that only equal documents share."""
-    place = mix(np.arange(1, len(tokens) + 1, dtype=_U))
-    text = (mix(tokens) * place).sum(dtype=_U) + _U(part_of(doc_id) + 1)
-    own = mix(np.array([0x1234567 if doc_id is None else doc_id & 0xFFFFFFFFFFFFFFFF], _U))
-    return mix(own ^ text).view(np.int64)[0]
+def restore(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
 
 
-def split_buckets(keys: np.ndarray, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Places of the keys of every bucket."""
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    for part in np.split(order, cuts):
-        if len(part):
-            yield int(bucket[part[0]]), part
+def squeeze_sorted(hashes: np.ndarray) -> bytes:
+    """Ascending hashes as the steps between them, which are smaller."""
+    return squeeze(np.diff(hashes, prepend=_U(0)))
 
 
-@dataclass
-class Vocabulary:
-    """Counts of all training words together, and of each frequent word."""
+def restore_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(restore(data, _U), dtype=_U)
 
-    tokens: int
-    types: int
-    words: np.ndarray  # sorted hashes of the frequent words
-    counts: np.ndarray
-    bigrams: np.ndarray = field(default_factory=lambda: np.array([], _U))  # sorted keys of the frequent bigrams
-    bigram_counts: np.ndarray = field(default_factory=lambda: np.array([], np.int64))
-    bigram_weighing: np.ndarray = field(default_factory=lambda: np.array([], np.int64))  # of these, in the weighing part
 
-    @property
-    def base(self) -> float:
-        return self.tokens + 0.1 * (self.types + 1)
-
-    @property
-    def rare(self) -> float:
-        """Estimate that all other words, and unknown ones, share."""
-        left = self.tokens - int(self.counts.sum())
-        return max(left, 1) / max(self.tokens, 1) / (self.types - len(self.words) + 1)
-
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """Place of each frequent word in the table, -1 for the others."""
-        return find_sorted(self.words, words)
-
-    def find_bigrams(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Place of each frequent bigram, given the places of its words; -1 for the others."""
-        place = find_sorted(self.bigrams, bigram_keys(before, words))
-        return np.where((before >= 0) & (words >= 0), place, -1)
-
-
-def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Place of each value in a sorted table, -1 for those it lacks."""
-    if not len(table):
-        return np.full(len(values), -1)
-    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[place] == values, place, -1)
-
-
-def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of bigrams of two frequent words, given their places."""
-    return before.astype(_U) << _U(20) | words.astype(_U)
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Tokenize documents into packs of one role: their ids, lengths, words and places of words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        held, sizes = {r: [] for r in (HELD_OUT, WEIGHING, OTHERS)}, dict.fromkeys((HELD_OUT, WEIGHING, OTHERS), 0)
+        for batch in batches:
+            for doc_id, words in zip(batch.column(0).to_pylist(), text_words(batch.column(1))):
+                role = role_of(doc_id)
+                held[role].append((doc_id, np.append(words, END)))
+                sizes[role] += len(words) + 1
+                if sizes[role] >= PACK_TOKENS:
+                    yield packed(number, role, held[role])
+                    number, held[role], sizes[role] = number + 1, [], 0
+        for role in held:
+            if held[role]:
+                yield packed(number, role, held[role])
+                number += 1
+
+    def packed(number: int, role: int, held: list[tuple]) -> pa.RecordBatch:
+        words, places = np.unique(np.concatenate([t for _, t in held]), return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.array([role], pa.int32()), pa.array([[d for d, _ in held]], pa.list_(pa.int64())),
+             pa.array([np.array([len(t) for _, t in held], np.uint32).tobytes()]),
+             pa.array([squeeze_sorted(words)]), pa.array([squeeze(places.astype(np.uint32))])],
+            ["pack", "role", "ids", "sizes", "words", "places"])
+
+    return docs.mapInArrow(run, "pack long, role int, ids array<long>, sizes binary, words binary, places binary")
+
+
+class Pack:
+    """The tokens of a pack, and its distinct words and bigrams in the order of their buckets."""
+
+    def __init__(self, words: bytes, places: bytes, buckets: int) -> None:
+        hashes = restore_sorted(words)
+        word = restore(places, np.uint32).astype(np.int64)
+        end = np.searchsorted(hashes, END)
+        before = np.r_[end, word[:-1]]  # a document's first word follows an end
+        pairs, bigram, n = np.unique(before << 32 | word, return_inverse=True, return_counts=True)
+        pair_hashes = mix(mix(hashes[pairs >> 32]) + hashes[pairs & 0xFFFFFFFF])
+        keys = np.r_[hashes & ~_BIGRAM, pair_hashes | _BIGRAM]
+        bucket = (mix(keys) >> _U(8)) % _U(buckets)
+        keys &= _KEY
+        order = np.lexsort((keys, bucket))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.keys, self.bucket = keys[order], bucket[order].astype(np.int64)
+        self.counts = np.r_[np.bincount(word), n][order].astype(np.uint32)
+        #: For every token: places of the word before it, of itself, and of both together.
+        self.before, self.word, self.bigram = place[before], place[word], place[len(hashes) + bigram]
+
+
+def count_requests(packs: DataFrame, buckets: int) -> DataFrame:
+    """Every pack's words and bigrams with their counts in it, one row per bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                number, role, words, places = (c[row].as_py() for c in batch.columns)
+                pack = Pack(words, places, buckets)
+                first = np.flatnonzero(np.r_[True, np.diff(pack.bucket) > 0])
+                cuts = list(zip(first, np.r_[first[1:], len(pack.keys)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(pack.bucket[first]), pa.array([number] * len(cuts)), pa.array([role] * len(cuts), pa.int32()),
+                     pa.array([squeeze_sorted(pack.keys[a:b]) for a, b in cuts]), pa.array([squeeze(pack.counts[a:b]) for a, b in cuts])],
+                    ["bucket", "pack", "role", "keys", "counts"])
 
+    return packs.select("pack", "role", "words", "places").mapInArrow(
+        run, "bucket long, pack long, role int, keys binary, counts binary")
 
-def bucket_of(spread: np.ndarray, buckets: int) -> np.ndarray:
-    return (spread >> _U(8)) % _U(buckets)
 
+def add_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Answer the requests to one bucket with the counts over all training documents.
 
-def count_words(docs: DataFrame, buckets: int) -> Vocabulary:
-    """Count the words of all training documents."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for doc_id, tokens in documents_tokens(batch):
-                if part_of(doc_id) != HELD_OUT:
-                    held.append(tokens)
-                    size += len(tokens)
-                if size >= PACK_TOKENS:
-                    yield packed(held)
-                    held, size = [], 0
-        if held:
-            yield packed(held)
-
-    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        words, counts = np.unique(np.concatenate(held), return_counts=True)
-        rows = [(b, words[p].tobytes(), counts[p].astype(np.uint32).tobytes())
-                for b, p in split_buckets(words, (words >> _U(20)) % _U(buckets))]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                          ["bucket", "words", "counts"])
-
-    most = 1 + 2 * FREQUENT_WORDS // buckets
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        words, place = np.unique(np.frombuffer(b"".join(rows.words), _U), return_inverse=True)
-        counts = np.bincount(place, np.frombuffer(b"".join(rows.counts), np.uint32)).astype(np.int64)
-        top = np.argsort(-counts, kind="stable")[:most]
-        return pd.DataFrame({"tokens": [counts.sum()], "types": [len(words)], "words": [words[top].tobytes()],
-                             "counts": [counts[top].tobytes()], "least": [counts[top[-1]] if len(words) > most else 0]})
-
-    rows = docs.mapInArrow(pack, "bucket int, words binary, counts binary").groupBy("bucket").applyInPandas(
-        add, "tokens long, types long, words binary, counts binary, least long").toPandas()
-    words = np.frombuffer(b"".join(rows.words), _U)
-    counts = np.frombuffer(b"".join(rows.counts), np.int64)
-    # Above this count no bucket has left a word out.
-    least = rows.least.max() if len(rows) else 0
-    if len(counts) > FREQUENT_WORDS:
-        least = max(least, np.partition(counts, -FREQUENT_WORDS)[-FREQUENT_WORDS])
-    kept = np.flatnonzero((counts > least) | (words == END))
-    kept = kept[np.argsort(words[kept])]
-    return Vocabulary(int(rows.tokens.sum()), int(rows.types.sum()), words[kept], counts[kept])
-
-
-def count_bigrams(docs: DataFrame, shared, buckets: int) -> Vocabulary:
-    """Add the frequent bigrams of the training documents to the vocabulary."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, held, size = shared.value, [], 0
-        for batch in batches:
-            for doc_id, tokens in documents_tokens(batch):
-                if part_of(doc_id) != HELD_OUT:
-                    held.append((part_of(doc_id), tokens))
-                    size += len(tokens)
-                if size >= PACK_TOKENS:
-                    yield packed(vocabulary, held)
-                    held, size = [], 0
-        if held:
-            yield packed(vocabulary, held)
-
-    def packed(vocabulary: Vocabulary, held: list[tuple]) -> pa.RecordBatch:
-        weighing = np.repeat([part == WEIGHING for part, _ in held], [len(t) for _, t in held])
-        word = vocabulary.find(np.concatenate([t for _, t in held]))
-        before = np.r_[vocabulary.find(np.array([END])), word[:-1]]
-        # A bigram is no more frequent than either of its words.
-        often = np.r_[vocabulary.counts * share > vocabulary.tokens, False]
-        use = often[word] & often[before]
-        keys, place = np.unique(bigram_keys(before[use], word[use]), return_inverse=True)
-        counts = np.bincount(place, minlength=len(keys)).astype(np.uint32)
-        of_weighing = np.bincount(place, weighing[use], len(keys)).astype(np.uint32)
-        rows = [(b, keys[p].tobytes(), counts[p].tobytes(), of_weighing[p].tobytes())
-                for b, p in split_buckets(keys, bucket_of(mix(keys), buckets))]
-        types = (pa.int32(), *[pa.binary()] * 3)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)],
-                                          ["bucket", "keys", "counts", "weighing"])
-
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, place = np.unique(np.frombuffer(b"".join(rows["keys"]), _U), return_inverse=True)
-        counts, weighing = (np.bincount(place, np.frombuffer(b"".join(c), np.uint32)).astype(np.int64)
-                            for c in (rows.counts, rows.weighing))
-        kept = counts * share > shared.value.tokens
-        return pd.DataFrame({"key": keys[kept].view(np.int64), "n": counts[kept], "weighing": weighing[kept]})
-
-    share = FREQUENT_BIGRAMS
-    rows = docs.mapInArrow(pack, "bucket int, keys binary, counts binary, weighing binary").groupBy("bucket").applyInPandas(
-        add, "key long, n long, weighing long").toPandas().sort_values("key")
-    return replace(shared.value, bigrams=rows.key.to_numpy(np.int64).view(_U), bigram_counts=rows.n.to_numpy(np.int64),
-                   bigram_weighing=rows.weighing.to_numpy(np.int64))
-
-
-def pack_bigrams(docs: DataFrame, shared, buckets: int, used: int) -> DataFrame:
-    """Send tokens to their buckets, with their documents; only the first ``used`` buckets.
-
-    Tokens that end a frequent bigram stay where they are.
+    Packs that teach the weights also get the counts without their own part (``others``).
+    The first row also carries the bucket's tokens, distinct words, and tokens without that part.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, held, size = shared.value, [], 0
-        for batch in batches:
-            for doc_id, tokens in documents_tokens(batch):
-                held.append((document_key(doc_id, tokens), part_of(doc_id), tokens))
-                size += len(tokens)
-                if size >= PACK_TOKENS:
-                    yield packed(vocabulary, held)
-                    held, size = [], 0
-        if held:
-            yield packed(vocabulary, held)
-
-    def packed(vocabulary: Vocabulary, held: list[tuple]) -> pa.RecordBatch:
-        sizes = [len(t) for *_, t in held]
-        words = np.concatenate([t for *_, t in held])
-        before = np.r_[END, words[:-1]]  # a document's first word follows an end
-        word, context = vocabulary.find(words), vocabulary.find(before)
-        # With a frequent context: its place and the word.  Else: the context's hash and some of the word's.
-        keys = np.where(context >= 0, np.where(word >= 0, bigram_keys(context, word),
-                                               _RARE_WORD | context.astype(_U) << _U(42) | (words >> _U(22))),
-                        _RARE_CONTEXT | (before >> _U(26)) << _U(24) | np.where(word >= 0, word.astype(_U), _U(1 << 23) | (words >> _U(41))))
-        spread = np.where(context >= 0, mix(keys), mix(before))
-        owner = np.repeat(np.arange(len(held)), sizes)
-        sent = np.flatnonzero(vocabulary.find_bigrams(context, word) < 0)
-        single = np.flatnonzero(word < 0)  # rare words are also counted by themselves
-        keys = np.r_[keys[sent], _SINGLE | (words[single] >> _U(2))]
-        spread = np.r_[spread[sent], mix(words[single] + _U(1))]
-        owner = np.r_[owner[sent], owner[single]]
-        bucket = bucket_of(spread, buckets)
-        order = np.argsort(owner, kind="stable")
-        order = order[bucket[order] < used]
-        keys, owner, bucket = keys[order], owner[order], bucket[order]
-        ids = np.array([k for k, *_ in held], np.int64)
-        parts = np.array([p for _, p, _ in held], np.uint8)
-        rows = []
-        for b, place in split_buckets(keys, bucket):
-            own = owner[place]
-            first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-            rows.append((b, ids[own[first]].tobytes(), parts[own[first]].tobytes(),
-                         np.diff(np.r_[first, len(own)]).astype(np.uint32).tobytes(), keys[place].tobytes()))
-        types = (pa.int32(), *[pa.binary()] * 4)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)],
-                                          ["bucket", "owners", "parts", "sizes", "keys"])
-
-    return docs.mapInArrow(run, "bucket int, owners binary, parts binary, sizes binary, keys binary")
-
-
-def bucket_estimates(rows: pd.DataFrame, vocabulary: Vocabulary, counted) -> tuple:
-    """Of one bucket's tokens: document, part, key, and the estimates of those that are bigrams."""
-    sizes = np.frombuffer(b"".join(rows.sizes), np.uint32)
-    owner = np.repeat(np.frombuffer(b"".join(rows.owners), np.int64), sizes)
-    part = np.repeat(np.frombuffer(b"".join(rows.parts), np.uint8), sizes)
-    keys = np.frombuffer(b"".join(rows["keys"]), _U)
-    counts_in = counted(part)
-    _, place = np.unique(keys, return_inverse=True)
-    count = np.bincount(place, counts_in)[place]
-    kind = keys >> _U(62)
-    low = keys & _U((1 << 20) - 1)
-    # Counts of the preceding words: from the table, or summed here.
-    context = np.zeros(len(keys))
-    for k, shift in ((0, 20), (2, 42)):
-        of = kind == k
-        context[of] = vocabulary.counts[(keys[of] >> _U(shift)) & _U((1 << 20) - 1)] if of.any() else 0
-    rare = np.flatnonzero(kind == 1)
-    if len(rare):
-        _, place = np.unique(keys[rare] >> _U(24), return_inverse=True)
-        context[rare] = np.bincount(place, counts_in[rare])[place]
-    word = np.full(len(keys), vocabulary.rare)
-    known = (kind == 0) | (kind == 1) & (keys & _U(1 << 23) == 0)
-    if known.any():
-        word[known] = vocabulary.counts[low[known]] / vocabulary.tokens
-    return owner, part, kind, count, context, word
-
-
-def context_group(context: np.ndarray) -> np.ndarray:
-    return np.ceil(np.log2(context + 1)).astype(np.int64)
-
-
-def rounded_estimates(context: np.ndarray, bigram: np.ndarray, word: np.ndarray) -> pd.DataFrame:
-    """Group of the context, and both estimates to a quarter of a power of two."""
-    return pd.DataFrame({"group": context_group(context),
-                         "bigram": np.where(bigram > 0, np.round(4 * np.log2(np.maximum(bigram, 1e-12))), -999).astype(np.int64),
-                         "word": np.round(4 * np.log2(word)).astype(np.int64)})
-
-
-def frequent_bigram_estimates(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Count of the preceding word, and the last word's estimate, of every frequent bigram."""
-    context = vocabulary.counts[vocabulary.bigrams >> _U(20)]
-    return context, vocabulary.counts[vocabulary.bigrams & _U((1 << 20) - 1)] / max(vocabulary.tokens, 1)
-
-
-def learn_weights(docs: DataFrame, shared, buckets: int) -> np.ndarray:
-    """Mixture weights per group of contexts: bigram, word, uniform."""
-    used = min(buckets, WEIGHT_BUCKETS)
-
-    def tally(rows: pd.DataFrame) -> pd.DataFrame:
-        # Documents of the weighing part are left out of the bigram counts.
-        vocabulary = shared.value
-        _, part, kind, count, context, word = bucket_estimates(rows, vocabulary, lambda p: p > WEIGHING)
-        share = np.where(kind == 1, 1.0, 8 / 9)
-        use = (part == WEIGHING) & (kind < 3)
-        bigram = np.minimum(1, count / np.maximum(context * share, 1))[use]
-        return rounded_estimates(context[use], bigram, word[use]).value_counts().rename("n").reset_index()
-
-    table = pack_bigrams(docs, shared, buckets, used).groupBy("bucket").applyInPandas(
+    asked = [restore_sorted(k) for k in rows["keys"]]
+    sizes = [len(k) for k in asked]
+    role = np.repeat(rows.role.to_numpy(), sizes)
+    keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.concatenate([restore(c, np.uint32) for c in rows.counts])
+    training = np.bincount(place, counts * (role != HELD_OUT)).astype(np.int64)
+    others = np.bincount(place, counts * (role == OTHERS)).astype(np.int64)
+    parts = np.split(place, np.cumsum(sizes)[:-1])
+    word = keys & _BIGRAM == 0
+    none = [0] * (len(rows) - 1)
+    return pd.DataFrame({
+        "pack": rows.pack, "bucket": rows.bucket, "training": [squeeze(training[p]) for p in parts],
+        "others": [squeeze(others[p]) if r == WEIGHING else None for p, r in zip(parts, rows.role)],
+        "tokens": [training[word].sum(), *none], "types": [(training[word] > 0).sum(), *none],
+        "other_tokens": [others[word].sum(), *none]})
+
+
+def in_order(answers: pd.DataFrame, column: str) -> np.ndarray:
+    """The counts of a pack's words and bigrams, in its own order."""
+    return np.concatenate([restore(c, np.int64) for c in answers.sort_values("bucket")[column]])
+
+
+def estimates(pack: Pack, counts: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token: group of the word before it, its bigram's estimate and its own."""
+    before = counts[pack.before]
+    return (np.ceil(np.log2(before + 1)).astype(np.int64), counts[pack.bigram] / np.maximum(before, 1),
+            counts[pack.word] / max(tokens, 1))
+
+
+def learn_weights(packs: DataFrame, answers: DataFrame, buckets: int, tokens: int, types: int) -> np.ndarray:
+    """Mixture weights of bigram, word and uniform estimate per group of preceding words."""
+    def rounded(estimate: np.ndarray) -> np.ndarray:
+        return np.where(estimate > 0, np.round(4 * np.log2(np.maximum(estimate, 1e-30))), -999).astype(np.int64)
+
+    def tally(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        pack = Pack(packed.words[0], packed.places[0], buckets)
+        group, bigram, word = estimates(pack, in_order(answers, "others"), tokens)
+        return pd.DataFrame({"group": group, "bigram": rounded(bigram), "word": rounded(word)}).value_counts().rename("n").reset_index()
+
+    table = packs.where(F.col("role") == WEIGHING).groupBy("pack").cogroup(
+        answers.where(F.col("others").isNotNull()).groupBy("pack")).applyInPandas(
         tally, "group long, bigram long, word long, n long").groupBy("group", "bigram", "word").agg(F.sum("n").alias("n")).toPandas()
-    # The frequent bigrams of the same buckets.
-    vocabulary = shared.value
-    context, word = frequent_bigram_estimates(vocabulary)
-    bigram = np.minimum(1, (vocabulary.bigram_counts - vocabulary.bigram_weighing) / np.maximum(context * 8 / 9, 1))
-    frequent = rounded_estimates(context, bigram, word).assign(n=vocabulary.bigram_weighing)
-    table = pd.concat([table, frequent[bucket_of(mix(vocabulary.bigrams), buckets) < used]])
-    uniform = 1 / (vocabulary.types + 1)
     weights = np.tile([0.3, 0.6, 0.1], (GROUPS, 1))
     for group, rows in table.groupby("group"):
         n = rows.n.to_numpy(float)
-        estimates = np.stack([np.where(rows.bigram > -999, 2.0 ** (rows.bigram / 4), 0), 2.0 ** (rows.word / 4),
-                              np.full(len(rows), uniform)], axis=1)
+        likely = np.stack([*(np.where(rows[c] > -999, 2.0 ** (rows[c] / 4), 0) for c in ("bigram", "word")),
+                           np.full(len(rows), 1 / (types + 1))], axis=1)
         own = weights[group]
         for _ in range(50):
-            share = own * estimates
+            share = own * likely
             share /= share.sum(axis=1, keepdims=True)
             # One imagined token per estimate keeps every weight above zero.
             own = (n @ share + 1) / (n.sum() + 3)
         weights[group] = own
-    weights[0] = [0, 0.9, 0.1]  # after a word never seen in training
+    weights[0, 0] = 0  # no bigram begins with a word never seen in training
+    weights[0] /= weights[0].sum()
     return weights
 
 
@@ -356,56 +210,29 @@ def score_documents(docs: DataFrame) -> DataFrame:
     end alone.  Repeated rows count in training each time and score the same.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    spark_context = docs.sparkSession.sparkContext
-    vocabulary = count_bigrams(docs, spark_context.broadcast(count_words(docs, buckets)), buckets)
-    shared = spark_context.broadcast(vocabulary)
-    weights = learn_weights(docs, shared, buckets)
-
-    def log_mixed(vocabulary: Vocabulary, count: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        weight = weights[context_group(context)]
-        return np.log10(weight[:, 0] * count / np.maximum(context, 1) + weight[:, 1] * word + weight[:, 2] / (vocabulary.types + 1))
-
-    frequent = spark_context.broadcast(log_mixed(vocabulary, vocabulary.bigram_counts, *frequent_bigram_estimates(vocabulary)))
-
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        end = vocabulary.find(np.array([END]))
-        for batch in batches:
-            rows = []
-            for doc_id, tokens in documents_tokens(batch):
-                place = vocabulary.find(tokens)
-                found = place[place >= 0]
-                base = np.log10((vocabulary.counts[found] + 0.1) / vocabulary.base).sum() if len(found) else 0.0
-                bigrams = vocabulary.find_bigrams(np.r_[end, place[:-1]], place)
-                rows.append((doc_id, document_key(doc_id, tokens), part_of(doc_id) == HELD_OUT, len(tokens), len(found),
-                             float(base), float(frequent.value[bigrams[bigrams >= 0]].sum())))
-            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)],
-                                             ["doc_id", "key", "held_out", "n_tokens", "known", "base", "frequent"])
-
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        vocabulary = shared.value
-        owner, _, kind, count, context, word = bucket_estimates(rows, vocabulary, lambda p: p != HELD_OUT)
-        single = kind == 3
-        ids, place = np.unique(owner, return_inverse=True)
-        return pd.DataFrame({"key": ids,
-                             "score": np.bincount(place, np.where(single, 0, log_mixed(vocabulary, count, context, word))),
-                             "more_base": np.bincount(place, np.where(single, np.log10((count + 0.1) / vocabulary.base), 0)),
-                             "more_known": np.bincount(place, single & (count > 0)).astype(np.int64)})
-
-    first = stage(docs.mapInArrow(heads, "doc_id long, key long, held_out boolean, n_tokens long, known long, base double, frequent double"))
-    copies = first.groupBy("key").agg(F.count("*").alias("copies"))
-    sums = pack_bigrams(docs, shared, buckets, buckets).groupBy("bucket").applyInPandas(
-        score, "key long, score double, more_base double, more_known long").groupBy("key").agg(
-        *[F.sum(c).alias(c) for c in ("score", "more_base", "more_known")])
-    each = copies.join(sums, "key").select("key", *[(F.col(c) / F.col("copies")).alias(c) for c in ("score", "more_base", "more_known")])
-    score, more_base, more_known = (F.coalesce(c, F.lit(0.0)) for c in ("score", "more_base", "more_known"))
-    return first.join(each, "key", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.round(more_known).cast("long")).alias("n_known"),
-        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more_base).alias("base_score"), (F.col("frequent") + score).alias("score"))
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    packs = stage(pack_documents(docs))
+    answers = stage(count_requests(packs, buckets).groupBy("bucket").applyInPandas(
+        add_counts, "pack long, bucket long, training binary, others binary, tokens long, types long, other_tokens long"))
+    tokens, types, other_tokens = (n or 0 for n in answers.agg(*[F.sum(c) for c in ("tokens", "types", "other_tokens")]).first())
+    weights = learn_weights(packs, answers, buckets, other_tokens, types)
+
+    def score(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        pack, counts = Pack(packed.words[0], packed.places[0], buckets), in_order(answers, "training")
+        group, bigram, word = estimates(pack, counts, tokens)
+        mixed = weights[group, 0] * bigram + weights[group, 1] * word + weights[group, 2] / (types + 1)
+        count = counts[pack.word]
+        sizes = np.frombuffer(packed.sizes[0], np.uint32).astype(np.int64)
+        first = np.cumsum(sizes) - sizes
+        return pd.DataFrame({
+            "doc_id": pd.array([None if d is None or d != d else int(d) for d in packed.ids[0]], "Int64"),
+            "held_out": bool(packed.role[0] == HELD_OUT), "n_tokens": sizes,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), first), "train_tokens": tokens,
+            "base_score": np.add.reduceat(np.log10((count + 0.1) / (tokens + 0.1 * (types + 1))), first),
+            "score": np.add.reduceat(np.log10(mixed), first)})
+
+    return packs.groupBy("pack").cogroup(answers.select("pack", "bucket", "training").groupBy("pack")).applyInPandas(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
