@@ -45,8 +45,8 @@ def test_resumable_alarm_across_restarts(spark, small_dir):
 def test_replay_source_reads_every_row_once(spark, small_dir):
     path = table_path(small_dir, "sensor_messages")
     out = tempfile.mkdtemp(prefix="replay-")
-    for stop in (None,):
-        q = (replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop)
+    for stop in (200_000, None):
+        q = (replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop, rows_per_task=700)
              .writeStream.format("parquet").option("path", os.path.join(out, "rows"))
              .option("checkpointLocation", os.path.join(out, "ckpt"))
              .trigger(availableNow=True).start())
@@ -54,6 +54,9 @@ def test_replay_source_reads_every_row_once(spark, small_dir):
     got = spark.read.parquet(os.path.join(out, "rows"))
     assert got.count() == read_table(spark, small_dir, "sensor_messages").count()
     assert got.select("msg_seq").distinct().count() == got.count()
+    # Every task wrote its own file, so that more rows take more tasks.
+    per_task = got.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_task < 2 * 700
 
 
 def test_running_streams_equal_batch(spark, odd_dir):
