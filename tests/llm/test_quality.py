@@ -27,6 +27,20 @@ def test_held_out_labels(spark, data_dir):
     assert sum(not r.keep for r in toxic) >= 0.75 * len(toxic)
 
 
+def test_toxic_words_of_a_rare_language(spark, monkeypatch):
+    # Made-up texts: one in a hundred toxic ones is in the second language, with toxic words of its own.
+    monkeypatch.setattr(quality, "LABELLED_DOCUMENTS", 300)
+    rows = [(i, f"{'grimble snarf' if i % 3 == 0 else 'calm'} water {i}", "s", "en", None, None) for i in range(2400)]
+    rows += [(i, f"{'zorgo malvo' if i % 10 == 0 else 'agua'} clara {i}", "s", "es", None, None) for i in range(3000, 3080)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = docs.selectExpr("doc_id", "1 as quality", "int(text rlike 'snarf|malvo') as toxic")
+    more = spark.createDataFrame([(9000, "zorgo malvo", "s", "es", None, None), (9001, "agua", "s", "es", None, None),
+                                  (9002, "grimble snarf", "s", "sv", None, None), (9003, "grimble snarf", "s", None, None, None)], DOCS)
+    judged = quality.with_quality(docs.union(more), labels, "source", "lang").join(labels, "doc_id", "left")
+    for r in judged.collect():
+        assert r.keep == (r.toxic == 0 if r.toxic is not None else r.doc_id == 9001), r
+
+
 def test_sites_shrink_toward_their_host(spark):
     # Made-up evidence: a bad host, a path with one document, and a good host.
     rows = [("bad", "a", -3.0)] * 200 + [("bad", "b", 3.0)] + [("good", "a", 3.0)] * 400

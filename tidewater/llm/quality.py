@@ -1,7 +1,7 @@
 """Judge document quality from its text and from the site it comes from.
 
 A logistic classifier scores how a text is written: symbols, capitals, table bars,
-repetition.  Learned terms mark toxic texts.  Sites are judged by hierarchical
+repetition.  Terms learned for each language mark toxic texts.  Sites are judged by hierarchical
 empirical Bayes: a host's rate of good documents is shrunk toward the global rate,
 and a path's toward its host's, the more the fewer documents there are.  How strongly
 follows from how much hosts differ.  The path's rate then replaces the global one as
@@ -16,26 +16,28 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import stage
 from tidewater.sources.tables import read_table
 
-#: Labelled documents that the classifier is fitted on, at most.
+#: Labelled documents of each language that the classifier is fitted on, about, at most.
 LABELLED_DOCUMENTS = 10_000
-#: A toxic term is this many times likelier in toxic documents, and in this share of them
-#: (and this many), so that chance words of a few copied documents stay out.
+#: A toxic term is this many times likelier in a language's toxic documents, and in this share of
+#: them (and this many), so that chance words of a few copied documents stay out.
 TERM_LIFT, TERM_SHARE, TERM_DOCUMENTS = 20, 0.02, 4
 #: Summed log likelihood ratio of its terms from which a text is toxic.
 TOXIC_EVIDENCE = 4.2
-#: Terms used, at most.
+#: Terms used for each language, at most.
 TERMS = 2_000
 #: Site tables up to this many rows are sent to all tasks; larger ones are joined by shuffle.
 BROADCAST_SITES = 50_000
 MARKS = "!$%&*#@^~+=<>{}\\_"
 EDGES = MARKS + ".,;:?()[]|\"'-"
 FEATURES = 9
+#: Stands for all languages together.
+ALL = "*"
 
 
 def features(text: str) -> list[float]:
@@ -55,51 +57,81 @@ def terms(text: str) -> set[str]:
 
 @dataclass
 class Classifier:
-    """Fitted weights, and toxic terms with their log likelihood ratios."""
+    """Fitted weights, and toxic terms with their log likelihood ratios.
+
+    ``toxic_terms`` has the terms of each language, and under ``ALL`` those of all
+    documents together, which judge a language without terms of its own.
+    """
 
     weights: np.ndarray
-    toxic_terms: dict[str, float]
+    toxic_terms: dict[str, dict[str, float]]
 
-    def score(self, text: str | None) -> tuple[float, float]:
+    def score(self, text: str | None, language: str | None) -> tuple[float, float]:
         """Log odds that a text is good, and the evidence that it is toxic."""
         text = text or ""
+        known = self.toxic_terms.get(language or "") or self.toxic_terms.get(ALL)
         return (float(np.clip(np.dot(self.weights, features(text)), -12, 12)),
-                sum(self.toxic_terms[t] for t in self.toxic_terms.keys() & terms(text)) if self.toxic_terms else 0.0)
+                sum(known[t] for t in known.keys() & terms(text)) if known else 0.0)
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Fit on a bounded, hash-ordered sample of labelled documents.
+def fit(docs: DataFrame, labels: DataFrame, language: str) -> Classifier:
+    """Fit on a bounded, hash-ordered sample of each language's labelled documents.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic`` (0, 1 or null).  Without both
     good and bad documents every text counts as good.
     """
-    chosen = stage(labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-                   .agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
-                   .orderBy(F.xxhash64("doc_id")).limit(LABELLED_DOCUMENTS))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
+    order = F.xxhash64("doc_id")
+    labelled = stage(labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+                     .agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
+                     .join(texts.select("doc_id", "language").distinct(), "doc_id"))
+    # Of n documents in hash order, about the first LABELLED_DOCUMENTS have hashes below this share of the range.
+    share = order / 2.0 ** 64 + 0.5
+    chosen = stage(labelled.join(F.broadcast(labelled.groupBy("language").agg(F.count("*").alias("n"))), "language")
+                   .where(share * F.col("n") <= LABELLED_DOCUMENTS).drop("n"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(2).to_pylist()]
+            texts = [t or "" for t in batch.column(4).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([features(t) for t in texts], pa.list_(pa.float64())),
-                 pa.array([sorted(terms(t)) for t in texts], pa.list_(pa.string()))], ["quality", "toxic", "features", "terms"])
+                [*batch.columns[:4], pa.array([features(t) for t in texts], pa.list_(pa.float64())),
+                 pa.array([sorted(terms(t)) for t in texts], pa.list_(pa.string()))],
+                ["doc_id", "language", "quality", "toxic", "features", "terms"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = stage(texts.join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int"), F.col("toxic").cast("int"), "text")
-                  .mapInArrow(run, "quality int, toxic int, features array<double>, terms array<string>"))
-    rows = known.where("quality is not null").select("quality", "features").collect()
+    known = stage(texts.join(F.broadcast(chosen), ["doc_id", "language"]).select("doc_id", "language", "quality", "toxic", "text")
+                  .mapInArrow(run, "doc_id long, language string, quality int, toxic int, features array<double>, terms array<string>"))
+    rows = known.where("quality is not null").orderBy(order).limit(LABELLED_DOCUMENTS).select("quality", "features").collect()
     good = np.array([r.quality for r in rows], float)
     weights = np.zeros(FEATURES)
     weights[0] = 12.0
     if 0 < good.sum() < len(good):
         weights = logistic(np.array([r.features for r in rows]), good)
-    toxic, clean = known.agg(F.expr("count_if(toxic = 1)"), F.expr("count_if(toxic = 0)")).first()
-    lift = F.col("toxic_docs") / max(toxic, 1) / ((F.col("clean_docs") + 1) / max(clean, 1))
-    likely = (known.select("toxic", F.explode("terms").alias("term")).where("term <> ''").groupBy("term")
-              .agg(F.expr("count_if(toxic = 1)").alias("toxic_docs"), F.expr("count_if(toxic = 0)").alias("clean_docs"))
-              .where((F.col("toxic_docs") >= max(TERM_DOCUMENTS, TERM_SHARE * toxic)) & (lift >= TERM_LIFT))
-              .orderBy(F.desc("toxic_docs"), "term").limit(TERMS))
-    return Classifier(weights, {r.term: r.ratio for r in likely.select("term", F.log(lift).alias("ratio")).collect()})
+    return Classifier(weights, toxic_terms(known))
+
+
+def toxic_terms(known: DataFrame) -> dict[str, dict[str, float]]:
+    """Toxic terms of each language, and of all together, with their log likelihood ratios.
+
+    ``known`` has ``language``, ``toxic`` and ``terms`` of labelled documents.
+    """
+    counts = [F.expr("count_if(toxic = 1)").alias("toxic_docs"), F.expr("count_if(toxic = 0)").alias("clean_docs")]
+    sums = [F.sum(c).alias(c) for c in ("toxic_docs", "clean_docs")]
+    whole = F.lit(ALL).alias("language")
+    found = stage(known.select("language", "toxic", F.explode("terms").alias("term")).where("term <> ''")
+                  .groupBy("language", "term").agg(*counts).where("toxic_docs + clean_docs > 0"))
+    sizes = known.groupBy("language").agg(*counts)
+    sizes = sizes.union(sizes.groupBy(whole).agg(*sums)).toDF("language", "toxic", "clean")
+    found = found.union(found.groupBy(whole, "term").agg(*sums))
+    lift = F.col("toxic_docs") / F.greatest("toxic", F.lit(1)) / ((F.col("clean_docs") + 1) / F.greatest("clean", F.lit(1)))
+    first = Window.partitionBy("language").orderBy(F.desc("toxic_docs"), "term")
+    likely = (found.join(F.broadcast(sizes), "language")
+              .where((F.col("toxic_docs") >= F.greatest(F.lit(TERM_DOCUMENTS), TERM_SHARE * F.col("toxic"))) & (lift >= TERM_LIFT))
+              .select("language", "term", F.log(lift).alias("ratio"), F.row_number().over(first).alias("place")).where(F.col("place") <= TERMS))
+    ratios: dict[str, dict[str, float]] = {}
+    for r in likely.collect():
+        ratios.setdefault(r.language, {})[r.term] = r.ratio
+    return ratios
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -115,13 +147,13 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column) -> DataFrame:
+def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column, language: str) -> DataFrame:
     """``docs`` with ``log_odds``, ``toxic_evidence``, ``site_host`` and ``site_path`` added."""
-    place = docs.columns.index("text")
+    place, spoken = docs.columns.index("text"), docs.columns.index(language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [classifier.score(t) for t in batch.column(place).to_pylist()]
+            scores = [classifier.score(*row) for row in zip(batch.column(place).to_pylist(), batch.column(spoken).to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([s for s, _ in scores], pa.float64()), pa.array([t for _, t in scores], pa.float64())],
                 [*batch.schema.names, "log_odds", "toxic_evidence"])
@@ -150,26 +182,27 @@ def site_rates(judged: DataFrame) -> tuple[DataFrame, float]:
         "site_host", "site_path", ((F.col("good") + strength * host_rate) / (F.col("n") + strength)).alias("site_rate")), rate
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
+def with_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, language: str = "lang") -> DataFrame:
     """``docs`` with ``quality_score`` (0 to 1), ``toxic_evidence``, ``site_rate`` and ``keep`` added.
 
-    ``host`` and ``path`` name the columns that tell where a document comes from.  A
-    document is kept if its score is at least a half and it shows too little evidence of
-    being toxic.  Null
-    sites form a site of their own; a null text counts as empty; repeated rows are
-    judged each.
+    ``host`` and ``path`` name the columns that tell where a document comes from, and
+    ``language`` the one with its language.  A document is kept if its score is at least
+    a half and it shows too little evidence of being toxic.  Null sites form a site of
+    their own, and null languages a language; a null text counts as empty; repeated rows
+    are judged each.
     """
     added = ["quality_score", "toxic_evidence", "site_rate", "keep"]
     docs = docs.drop("log_odds", "site_host", "site_path", *added)
-    classifier = fit(docs, labels)
-    slim = docs.select(F.col("text").cast("string").alias("text"), F.col(host).alias("host"), F.col(path).alias("path"))
-    sites, rate = site_rates(judge(slim, classifier, F.col("host"), F.col("path")))
+    classifier = fit(docs, labels, language)
+    slim = docs.select(F.col("text").cast("string").alias("text"), F.col(host).alias("host"), F.col(path).alias("path"),
+                       F.col(language).alias("language"))
+    sites, rate = site_rates(judge(slim, classifier, F.col("host"), F.col("path"), "language"))
     sites = stage(sites)
     if sites.count() <= BROADCAST_SITES:
         sites = F.broadcast(sites)
     prior = F.log(F.col("site_rate") / (1 - F.col("site_rate"))) - float(np.log(rate / (1 - rate)))
     score = 1 / (1 + F.exp(-(F.col("log_odds") + prior)))
-    judged = judge(docs, classifier, F.col(host), F.col(path)).join(sites, ["site_host", "site_path"])
+    judged = judge(docs, classifier, F.col(host), F.col(path), language).join(sites, ["site_host", "site_path"])
     return judged.select(*docs.columns, score.alias("quality_score"), "toxic_evidence", "site_rate",
                          ((score >= 0.5) & (F.col("toxic_evidence") < TOXIC_EVIDENCE)).alias("keep"))
 
