@@ -29,6 +29,19 @@ def test_made_up_pages(spark):
         assert (r.text, r.n_chars) == (expected[r.page_id], len(expected[r.page_id])), r.page_id
 
 
+def test_short_text_around_elements_inside_an_article(spark):
+    # Made-up pages; most have adverts, scripts and styles only outside their article.
+    page = "<html><head><style>p{{}}</style><script>track()</script></head><body><div class='ad'>Buy boats now</div><article>{}</article><footer>F</footer>"
+    inside = ["<div class='ad'>Buy boats</div>", "<script>track()</script>", "<style>p{}</style>", "<div>Two metres.</div>"]
+    pages = [page.format(f"<h1>High water {i}</h1><p>{'The river rose. ' * 30}</p>") for i in range(200)]
+    long = "The river rose again and again. " * 20
+    odd = [page.format(f"<h1>High water</h1><p>A short lead.</p>{x}<p>{long}</p>{x}<p>A short end.</p>") for x in inside]
+    frame = spark.createDataFrame([(i, None, html, None, None) for i, html in enumerate(odd + pages)], SCHEMA)
+    texts = {r.page_id: r.text for r in html_text.extract_text(frame, html_text.tag_costs(frame)).collect()}
+    for i, kept in enumerate(["", "", "", "Two metres. "]):
+        assert texts[i] == f"High water A short lead. {kept}{long}{kept}A short end.", inside[i]
+
+
 def test_sample_pages(spark, small_dir):
     source = {r.page_id: r.html for r in read_table(spark, small_dir, "pages").collect()}
     rows = html_text.page_texts(spark, small_dir).collect()

@@ -46,7 +46,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 
 
 def parts(page: str) -> list[tuple[str, str]]:
-    """Texts and tags of a page in order, as (tag, text) with one of them empty, without boilerplate."""
+    """Texts and tags of a page in order, as (tag, text) with one of them empty, without boilerplate.
+
+    An element that is left out takes its tags along, so that it costs the text around it nothing.
+    """
     tags = [(m.start(), m.end(), m[1] == "/", (m[2] or "").lower(), m[3] or "") for m in TAG.finditer(page)]
     found, at, i, in_article = [], 0, 0, 0
     while i < len(tags):
@@ -56,17 +59,20 @@ def parts(page: str) -> list[tuple[str, str]]:
             continue
         if start > at:
             found.append(("", page[at:start]))
-        at = end
+        at = after = end
         if name in ("article", "main"):
             in_article = max(0, in_article + (-1 if closing else 1))
         if name and not closing and name not in VOID:
             if name in RAW:
                 stop = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, end)
-                at = stop.end() if stop else len(page)
+                after = stop.end() if stop else len(page)
             elif name in BOILERPLATE or name == "header" and not in_article or name not in WHOLE and any(
                     BOILERPLATE_NAME.search(n) for n in NAMES.findall(attributes)):
-                at = element_end(tags, i) or end
-        if name:
+                after = element_end(tags, i) or end
+        if after > end:
+            at = after
+            found.append(("", "" if name in INLINE else " "))
+        elif name:
             found.append(("/" + name if closing else name, ""))
         i += 1
     if at < len(page):
