@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -42,6 +43,9 @@ ENDINGS = ".,;:!?$%&*#)|"
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A space with other white space before or after it.
+SPACES = re.compile(r" (?:\s|(?<=\s ))")
+
 PIECE = np.dtype([("doc_id", "<i8"), ("known", "?"), ("piece", "<i4"), ("start", "<i8"),
                   ("length", "<i4"), ("ids_crc32", "<u4")])
 
@@ -87,9 +91,9 @@ class WordIds(dict):
         """Ids of a whole text.
 
         No token reaches across a single space from the left, so the ids of a
-        text are those of its words in turn; runs of spaces have tokens of their own.
+        text are those of its words in turn; runs of white space have tokens of their own.
         """
-        if "  " in text:
+        if SPACES.search(text):
             return self.encode(text)
         first, *words = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, words))
