@@ -22,7 +22,6 @@ def folder():
 
 def check(rows, docs, folder):
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     expected = []
     for doc_id, text, *_ in docs:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
@@ -52,7 +51,8 @@ def test_round_trip_over_several_rounds(spark, folder, monkeypatch):
              None, "x") for i in range(400)]
     docs += [(7, docs[7][1], None, None), (None, "no id", None, None), (500, None, None, None), (501, "", None, None),
              (502, "a  b   c \n d <|endoftext|> ", None, None), (503, "w" * 30000, None, None),
-             (504, "a" + " \u00a0" * 3 + " b", None, None), (505, "a\u00a0 \u00a0 b\u2003 c \n \n d\t e", None, None)]
+             (504, "a" + " \u00a0" * 3 + " b", None, None), (505, "a\u00a0 \u00a0 b\u2003 c \n \n d\t e", None, None),
+             (506, "<|endoftext|><|endoftext|> a <|endoftext|>b", None, None)]
     rows = packing.pack_documents(spark.createDataFrame(docs, SCHEMA), f"{folder}/byte_bpe_50k.tiktoken").collect()
     sequences, tokens = check(rows, docs, folder)
     assert sequences <= 1.02 * tokens / 2048 + 1

@@ -34,6 +34,8 @@ SPARE_TOKENS = 8
 ROUND_ITEMS = 30_000
 #: The id after each document's tokens.
 SEPARATOR = b"\0\0\0\0"
+#: A text's own end-of-text token, and its id, which follows those of the vocabulary file.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 #: Words whose ids a worker remembers.
 CACHED_WORDS = 250_000
 
@@ -93,6 +95,8 @@ class WordIds(dict):
         No token reaches across a single space from the left, so the ids of a
         text are those of its words in turn; runs of white space have tokens of their own.
         """
+        if END_OF_TEXT in text:
+            return END_OF_TEXT_ID.join(map(self.text, text.split(END_OF_TEXT)))
         if SPACES.search(text):
             return self.encode(text)
         first, *words = text.split(" ")
