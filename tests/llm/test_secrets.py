@@ -43,6 +43,19 @@ def test_tells_credentials_from_lookalikes(spark):
     assert all(r.n_chars == len(r.text) for r in clean.where("n_chars is not null and text is not null").collect())
 
 
+def test_short_and_broken_up_passwords(spark):
+    # Made-up passwords, each after a word that names it.
+    odd = {2000: ('set password = "Tr0ub4dor&3" now', 3, "Tr0ub4dor&3"), 2001: ("DB_PASSWORD=x7!Kq#92$mZ\nend", 0, "x7!Kq#92$mZ"),
+           2002: ("{'user': 'me',\n 'passwd': 'my 4 wet+Boots'}", 3, "my 4 wet+Boots"), 2003: ('password = "required"', None, None)}
+    rows, true = sample()
+    docs = spark.createDataFrame(rows + [(i, text, "src", len(text), None, None) for i, (text, *_) in odd.items()], SCHEMA)
+    found = {r.doc_id: (r.word, r.value) for r in secrets.find_secrets(docs, "source").collect()}
+    assert {i: v for i, (_, v) in found.items() if i < 2000} == true
+    assert {i: f for i, f in found.items() if i >= 2000} == {i: (w, v) for i, (_, w, v) in odd.items() if v}
+    clean = {r.doc_id: r.text for r in secrets.redact(docs, "source").where("doc_id >= 2000").collect()}
+    assert clean == {i: text.replace(v, secrets.REDACTED) if v else text for i, (text, _, v) in odd.items()}
+
+
 def test_nothing_to_find(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert secrets.find_secrets(docs, "source").count() == 0

@@ -1,6 +1,7 @@
 """Find credentials in texts and tell them from harmless strings with a random forest.
 
-Candidates are long runs of characters that keys and tokens consist of.  The forest
+Candidates are long runs of characters that keys and tokens consist of, and all values
+that are quoted or assigned after a word such as "password".  The forest
 sees a candidate's length, its character transitions, how much of it dictionary words
 cover, words in its document's path, and the words before it.  It learns from labelled
 findings.  Where there are none, clear cases label themselves: strings in the format
@@ -25,6 +26,13 @@ CANDIDATE = r"[A-Za-z0-9_+/.\-]{16,}={0,2}"
 PROVIDER = (r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|glpat-[\w-]{20,}|xox[abprs]-[\w-]{10,}|"
             r"sk_live_\w{16,}|rk_live_\w{16,}|AIza[\w-]{35}|npm_\w{36}|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)$")
 SECRET_WORDS = r"(token|secret|passw(or)?d|passwd|pwd|api_?-?key|apikey|access_?-?key|private_?-?key|credential|auth|bearer)"
+#: What stands between such a word and its value, up to the value's first character.
+ASSIGNMENT = rf"""(?i)({SECRET_WORDS}["'`\])]*+\s*+(?:(?::=|=>|=|:)\s*+|(?=["'`])))(?=\S)"""
+#: A value in quotes, and one without.
+QUOTED = r"""^("{3}|'{3}|["'`])(.*?)(?<!\\)\1"""
+BARE = r"""^["'`]?(\S*[^\s.,;:)\]}>"'`])"""
+#: Put before each such value to split a text there.
+MARK = "\0\1"
 HARMLESS_WORDS = r"(sha\d*|md5|commit|checksum|digest|hash|uuid|guid|etag|revision|version|example|dummy|sample|href|src|url|https?)"
 HARMLESS_PATHS = r"(test|example|sample|fixture|mock|spec|demo|docs?/)"
 #: A dictionary word occurs at least this often in all texts.
@@ -50,7 +58,26 @@ def candidates(docs: DataFrame, path: Column) -> DataFrame:
         F.lower(F.concat_ws(" ", F.get("words", at - 3), F.get("words", at - 2), F.get("words", at - 1))).alias("before"))
     found = found.withColumn("value", F.explode(F.regexp_extract_all("own", F.lit(CANDIDATE), F.lit(0))))
     inside = F.lower(F.expr("substring_index(own, value, 1)"))
-    return found.select("text_key", "doc_id", "word", "value", F.concat_ws(" ", "before", inside).alias("near"), "path")
+    return found.select("text_key", "doc_id", "word", "value", F.concat_ws(" ", "before", inside).alias("near"), "path") \
+        .union(assigned_values(docs, path))
+
+
+def assigned_values(docs: DataFrame, path: Column) -> DataFrame:
+    """Values after a word such as "password" that are no long run, with the columns of ``candidates``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    parts, rest = F.col("parts"), F.size("parts") - 1
+    # A value's place is the number of gaps between words before it.
+    places = F.aggregate(F.slice(parts, 1, rest), F.array(F.lit(0)).cast("array<int>"), lambda found, part: F.concat(
+        found, F.array(F.element_at(found, -1) + F.size(F.split(part, r"\s+")) - 1)))
+    found = docs.select(F.xxhash64(text).alias("text_key"), F.col("doc_id").cast("long"), path.cast("string").alias("path"),
+                        F.split(F.regexp_replace(text, ASSIGNMENT, "$1" + MARK), MARK).alias("parts")).where(rest > 0)
+    found = found.select("text_key", "doc_id", "path", F.explode(F.arrays_zip(
+        F.slice(places, 2, rest).alias("word"), F.slice(parts, 2, rest).alias("own"),
+        F.transform(F.slice(parts, 1, rest), lambda part: F.lower(F.right(part, F.lit(60)))).alias("near"))).alias("at"))
+    own = F.col("at.own")
+    value = F.when(own.rlike(QUOTED), F.regexp_extract(own, QUOTED, 2)).otherwise(F.regexp_extract(own, BARE, 1))
+    return found.select("text_key", "doc_id", "at.word", value.alias("value"), "at.near", "path") \
+        .where((F.trim("value") != "") & ~F.col("value").rlike(f"^{CANDIDATE}$"))
 
 
 def coverage(found: DataFrame, docs: DataFrame) -> DataFrame:
@@ -110,6 +137,14 @@ def find_secrets(docs: DataFrame, path: str, labelled: DataFrame | None = None)
     return scored.where("score >= 0.5").select("text_key", "doc_id", "word", "value", "score")
 
 
+def replaced(text: Column, value: Column) -> Column:
+    """``text`` without ``value``; a short one stays where it is a part of a longer word."""
+    literal = F.regexp_replace(value, r"\p{Punct}", r"\\$0")
+    alone = F.concat(F.lit("(?<![A-Za-z0-9])"), literal, F.lit("(?![A-Za-z0-9])"))
+    return F.when(F.length(value) >= 16, F.replace(text, value, F.lit(REDACTED))).otherwise(
+        F.regexp_replace(text, alone, F.lit(REDACTED)))
+
+
 def redact(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with every credential in ``text`` replaced; ``n_chars``, if there, counts the new text.
 
@@ -117,12 +152,13 @@ def redact(docs: DataFrame, path: str) -> DataFrame:
     """
     key = "redaction_text_key"
     values = stage(find_secrets(docs, path).groupBy(F.col("text_key").alias(key))
-                   .agg(F.sort_array(F.collect_set("value"), asc=False).alias("redaction_values")))
+                   .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), "value")), asc=False)
+                        .getField("value").alias("redaction_values")))
     if values.count() <= BROADCAST_ROWS:
         values = F.broadcast(values)
     keyed = docs.withColumn(key, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))).join(values, key, "left")
     clean = F.when(F.col("redaction_values").isNull(), F.col("text")).otherwise(
-        F.aggregate("redaction_values", F.col("text").cast("string"), lambda t, v: F.replace(t, v, F.lit(REDACTED))))
+        F.aggregate("redaction_values", F.col("text").cast("string"), replaced))
     out = keyed.withColumn("text", clean)
     if "n_chars" in docs.columns:
         changed = F.col("redaction_values").isNotNull()
