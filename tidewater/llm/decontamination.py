@@ -2,10 +2,10 @@
 
 An item is found in a document that holds at least 0.75 of the item's distinct
 five-word shingles (an item of fewer words counts as one shingle of its length).
-Items are partitioned by size.  Each size class keeps, per item, a MinHash sketch
-of its smallest shingle hashes, one more than the shingles that a match may lack,
-so a matching document always holds part of the sketch.  Documents look their
-shingles up in the sketches; the items met are then checked exactly.
+Each item has a MinHash sketch of its smallest shingle hashes, more than the shingles
+that a match may lack (as many as its size class allows), so a matching document
+always holds part of the sketch.  Documents look their shingles up in the sketches of
+all sizes at once; the items met are then checked exactly.
 """
 
 from __future__ import annotations
