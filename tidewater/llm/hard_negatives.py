@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tidewater.session import stage
 
 #: Sign bits per component of a vector: bases into which it is rotated.
-BASES = 4
+BASES = 16
 #: Bits of the anchor's rotated coordinates.
 LEVEL_BITS = 10
 BLOCK_VECTORS = 16_384
