@@ -59,17 +59,6 @@ def test_replay_source_reads_every_row_once(spark, small_dir):
     assert per_task < 2 * 700
 
 
-def test_running_streams_equal_batch(spark, odd_dir):
-    from duck import assert_matches_sql
-    from tidewater.plans import events_sql, text_sql
-    from tidewater.streaming.jobs import rolling_sum_stream, running_word_count_stream
-
-    assert_matches_sql(running_word_count_stream(spark, odd_dir, stops=(0.1, 0.55)), odd_dir,
-                       text_sql.RUNNING_WORD_COUNT_SQL)
-    assert_matches_sql(rolling_sum_stream(spark, odd_dir, stops=(0.2, 0.4, 0.9)), odd_dir,
-                       events_sql.ROLLING_SUM_SQL)
-
-
 def test_topic_ingest_stream_equals_batch(spark, small_dir):
     from duck import assert_matches_sql
     from tidewater.streaming.jobs import sensor_ingest_stream

@@ -58,7 +58,7 @@ def sliding_event(readings: DataFrame, size_ms: int = 3000, slide_ms: int = 2000
 
 def hourly_peak(readings: DataFrame) -> DataFrame:
     """Largest height and reading count per gauge and hour of event time."""
-    hour = event_time(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
+    hour = event_time(F.try_subtract("ts", F.pmod(F.col("ts"), F.lit(3600).cast("bigint"))))
     return (readings.groupBy("id", hour.alias("window_start"))
             .agg(F.max("height").alias("max_height"),
                  F.count(F.lit(1)).alias("reading_count")))

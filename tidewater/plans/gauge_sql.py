@@ -116,6 +116,17 @@ SELECT seq, id, ts, height,
          AS height_total
 FROM readings"""
 
+# The median of a reading and the gauge's two before it; the first two keep their height.
+DESPIKE_LEVELS_SQL = f"""WITH {TOPIC_READINGS_CTE},
+b AS (
+  SELECT *, lag(height) OVER w AS h1, lag(height, 2) OVER w AS h2
+  FROM readings WINDOW w AS (PARTITION BY id ORDER BY seq)
+)
+SELECT seq, id, ts, height,
+       CASE WHEN h2 IS NULL THEN height
+            ELSE greatest(least(height, h1), least(greatest(height, h1), h2)) END AS level
+FROM b"""
+
 # Size 5 s, delay 3 s, lateness 2 s.
 LATE_CLASSIFY_SQL = f"""WITH {TOPIC_READINGS_CTE},
 c AS (

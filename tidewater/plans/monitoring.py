@@ -102,7 +102,7 @@ def watermark_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     part = ["topic", "kafka_partition"]
     readings = stage(_readings(spark, base_dir).select(*part, "kafka_offset", "ts"))
     newest = keyed_running(readings, part, ["kafka_offset"], [Running("newest", "max", "ts")])
-    delays = newest.groupBy(*part, (F.col("newest") - F.col("ts")).alias("behind_s")).agg(F.count("*").alias("n"))
+    delays = newest.groupBy(*part, (F.col("newest").cast("decimal(20,0)") - F.col("ts")).alias("behind_s")).agg(F.count("*").alias("n"))
     whole = Window.partitionBy(*part)
     upto = whole.orderBy("behind_s").rowsBetween(Window.unboundedPreceding, 0)
     ranked = delays.withColumns({"upto": F.sum("n").over(upto), "total": F.sum("n").over(whole)})

@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import parsing
+from tidewater.plans import gauge
 from tidewater.session import scratch_path
 from tidewater.sources import topic
 from tidewater.sources.tables import read_table, table_path
-from tidewater.operators.ordered import Running
 from tidewater.operators.words import tokens
 from tidewater.streaming.alarm_stream import AlarmStream
 from tidewater.streaming.ingest import TopicIngest
 from tidewater.streaming.lateness_stream import LatenessStream
-from tidewater.streaming.replay import replay_stream
-from tidewater.streaming.running_state import RunningStream
+from tidewater.streaming.keyed_state import (fold_keys, last_rows, median_of_three, running_count,
+                                             running_sum)
+from tidewater.streaming.replay import replay_stream, run_to_end
 
 TOPIC_TABLE = "sensor_messages"
+#: Rows of one micro-batch, about.
+BATCH_ROWS = 2_000_000
 
 
 def _cut_points(spark: SparkSession, base_dir: str, fractions, table: str = TOPIC_TABLE,
@@ -54,16 +57,17 @@ def resumable_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000,
     path = table_path(base_dir, TOPIC_TABLE)
     checkpoint = f"{root}/checkpoint"
     for stop in [*_cut_points(spark, base_dir, stops), None]:
-        stream = replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop)
+        stream = replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop,
+                               rows_per_batch=BATCH_ROWS, checkpoint=checkpoint)
         job.run(stream, checkpoint)
     job.flush(spark)
     return job.results(spark)
 
 
-def topic_reading_stream(spark: SparkSession, base_dir: str, stop_at: int | None = None):
+def topic_reading_stream(spark: SparkSession, base_dir: str, checkpoint: str, stop_at: int | None = None):
     """Valid readings of the topic as a stream (each delivery parsed, not deduplicated)."""
     stream = replay_stream(spark, table_path(base_dir, TOPIC_TABLE), topic.MESSAGE_SCHEMA,
-                           "msg_seq", stop_at=stop_at)
+                           "msg_seq", stop_at=stop_at, rows_per_batch=BATCH_ROWS, checkpoint=checkpoint)
     return (topic.parse_deliveries(stream).where(F.col("reason").isNull())
             .withColumn("event_time", parsing.event_time(F.col("ts"))))
 
@@ -81,7 +85,7 @@ def stream_window_builtin_watermark(spark: SparkSession, base_dir: str,
     root = scratch_path(spark, "builtin-watermark")
     out, checkpoint = f"{root}/windows", f"{root}/checkpoint"
     for stop in [*_cut_points(spark, base_dir, stops), None]:
-        readings = (topic_reading_stream(spark, base_dir, stop)
+        readings = (topic_reading_stream(spark, base_dir, checkpoint, stop)
                     .withWatermark("event_time", "3 seconds")
                     .dropDuplicatesWithinWatermark(topic.RECORD_KEY))
         counts = (readings.groupBy("id", F.window("event_time", "5 seconds").alias("w"))
@@ -89,10 +93,7 @@ def stream_window_builtin_watermark(spark: SparkSession, base_dir: str,
                        F.sum(F.col("height").cast("bigint")).alias("height_sum"))
                   .select("id", F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "reading_count", "height_sum"))
-        query = (counts.writeStream.format("parquet").outputMode("append")
-                 .option("path", out).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        run_to_end(counts.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     schema = ("id string, window_start timestamp, window_end timestamp, "
               "reading_count bigint, height_sum bigint")
     return spark.read.schema(schema).parquet(out)
@@ -198,7 +199,7 @@ def _run_keyed(spark: SparkSession, base_dir: str, processor, name: str, delay_m
     root = scratch_path(spark, name)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
     for stop in [*_cut_points(spark, base_dir, stops), None]:
-        readings = topic_reading_stream(spark, base_dir, stop_at=stop).select("id", "msg_seq", "ts")
+        readings = topic_reading_stream(spark, base_dir, checkpoint, stop).select("id", "msg_seq", "ts")
         reported = (readings.withColumnRenamed("msg_seq", "seq").groupBy("id")
                     .transformWithStateInPandas(statefulProcessor=processor(),
                                                 outputStructType=PROCESS_SCHEMA,
@@ -268,7 +269,8 @@ def sensor_ingest_stream(spark: SparkSession, base_dir: str,
     job = TopicIngest(root)
     path = table_path(base_dir, TOPIC_TABLE)
     for stop in [*_cut_points(spark, base_dir, stops), None]:
-        job.run(replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop),
+        job.run(replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop,
+                              rows_per_batch=BATCH_ROWS, checkpoint=f"{root}/checkpoint"),
                 f"{root}/checkpoint")
     return job.readings(spark)
 
@@ -289,38 +291,84 @@ EVENT_SCHEMA = T.StructType([
 ])
 
 
-def _run_running(spark, base_dir, table, schema, offset, job, stops):
-    path = table_path(base_dir, table)
-    for stop in [*_cut_points(spark, base_dir, stops, table, offset), None]:
-        job.run(replay_stream(spark, path, schema, offset, stop_at=stop),
-                f"{job.root}/checkpoint")
-    return job.results(spark)
+def _run_keyed_fold(spark: SparkSession, path: str, schema, offset: str, stops: list[int], name: str,
+                    fold, columns: list[str], rows_per_batch: int) -> DataFrame:
+    """Write what ``fold`` makes of a replayed table, in runs that end at ``stops``, and read it back."""
+    root = scratch_path(spark, name)
+    out, checkpoint = f"{root}/rows", f"{root}/checkpoint"
+    for stop in [*stops, None]:
+        folded = fold(replay_stream(spark, path, schema, offset, stop_at=stop,
+                                    rows_per_batch=rows_per_batch, checkpoint=checkpoint)).select(*columns)
+        run_to_end(folded.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    return spark.read.schema(folded.schema).parquet(out)
 
 
-def running_word_count_stream(spark: SparkSession, base_dir: str,
-                              stops=(0.3, 0.6)) -> DataFrame:
+def running_word_count_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6),
+                              rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Running word count over text lines read as a stream, restarted twice.
 
-    Per-word counts are kept as state between batches; the result equals the
-    batch running word count.
+    Each word's count is kept in the state store; equals the batch running word count.
     """
-    job = RunningStream(
-        scratch_path(spark, "running-words"), keys=["word"], order=["line_id", "pos"],
-        measures=[Running("count_so_far", "count")],
-        prepare=lambda lines: tokens(lines, keep=["line_id"]).withColumn(
-            "pos", F.col("pos").cast("int")),
-        columns=["line_id", "pos", "word", "count_so_far"])
-    return _run_running(spark, base_dir, "text_lines", TEXT_SCHEMA, "line_id", job, stops)
+    def fold(lines: DataFrame) -> DataFrame:
+        found = tokens(lines, keep=["line_id"]).withColumn("pos", F.col("pos").cast("int"))
+        return fold_keys(found, "word", ["line_id", "pos"], "count long",
+                         "line_id long, pos int, word string, count_so_far long", running_count("count_so_far"))
+
+    return _run_keyed_fold(spark, table_path(base_dir, "text_lines"), TEXT_SCHEMA, "line_id",
+                           _cut_points(spark, base_dir, stops, "text_lines", "line_id"), "running-words",
+                           fold, ["line_id", "pos", "word", "count_so_far"], rows_per_batch)
 
 
-def rolling_sum_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6)) -> DataFrame:
+def rolling_sum_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6),
+                       rows_per_batch: int = BATCH_ROWS) -> DataFrame:
     """Rolling sum per key over keyed events read as a stream, restarted twice."""
-    job = RunningStream(
-        scratch_path(spark, "rolling-sum"), keys=["key"], order=["seq"],
-        measures=[Running("rolling_sum", "sum", "value")],
-        prepare=lambda ev: ev.select("seq", "key", "value"),
-        columns=["seq", "key", "value", "rolling_sum"])
-    return _run_running(spark, base_dir, "pair_events", EVENT_SCHEMA, "seq", job, stops)
+    def fold(events: DataFrame) -> DataFrame:
+        return fold_keys(events.select("seq", "key", "value"), "key", ["seq"], "total long",
+                         "seq long, key string, value int, rolling_sum long", running_sum("value", "rolling_sum"))
+
+    return _run_keyed_fold(spark, table_path(base_dir, "pair_events"), EVENT_SCHEMA, "seq",
+                           _cut_points(spark, base_dir, stops, "pair_events", "seq"), "rolling-sum",
+                           fold, ["seq", "key", "value", "rolling_sum"], rows_per_batch)
+
+
+def window_count_sliding_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6),
+                                rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Fire on every second feed line of a key over its last three lines, read as a stream.
+
+    The last lines of every key are kept in the state store; equals the batch count windows.
+    """
+    def fold(lines: DataFrame) -> DataFrame:
+        feed = lines.where(F.col("source").startswith("feed://")).select("line", "line_id")
+        fired = fold_keys(feed, "line", ["line_id"], "count long, held array<long>",
+                          "line string, line_id long, fire_no long, held array<long>", last_rows("line_id", 3, 2))
+        return fired.select("line", "fire_no", F.col("line_id").alias("last_line_id"),
+                            F.size("held").cast("long").alias("line_count"))
+
+    return _run_keyed_fold(spark, table_path(base_dir, "text_lines"), TEXT_SCHEMA, "line_id",
+                           _cut_points(spark, base_dir, stops, "text_lines", "line_id"), "count-windows",
+                           fold, ["line", "fire_no", "last_line_id", "line_count"], rows_per_batch)
+
+
+READING_SCHEMA = "seq long, id string, ts long, height int"
+
+
+def despike_levels(spark: SparkSession, base_dir: str, stops=(0.5,),
+                   rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Each gauge reading with a level free of single false peaks, for alarms and charts.
+
+    The level is the median of the reading and the gauge's two before it.  Ingested
+    readings are read as a stream, and each gauge's last two heights are kept as state.
+    """
+    readings = scratch_path(spark, "ingested-readings")
+    gauge.sensor_ingest(spark, base_dir).select("seq", "id", "ts", "height").write.parquet(readings)
+    low, high = spark.read.parquet(readings).agg(F.min("seq"), F.max("seq")).first()
+    cuts = [] if low is None else sorted({int(low + (high - low) * f) for f in stops})
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return fold_keys(rows, "id", ["seq"], "older int, newer int", f"{READING_SCHEMA}, level int", median_of_three)
+
+    return _run_keyed_fold(spark, readings, T.StructType.fromDDL(READING_SCHEMA), "seq", cuts, "despike",
+                           fold, ["seq", "id", "ts", "height", "level"], rows_per_batch)
 
 
 def _lateness_runs(spark: SparkSession, base_dir: str, stops) -> LatenessStream:
@@ -329,13 +377,9 @@ def _lateness_runs(spark: SparkSession, base_dir: str, stops) -> LatenessStream:
     path = table_path(base_dir, TOPIC_TABLE)
     last = -1
     for stop in [*_cut_points(spark, base_dir, stops), None]:
-        stream = replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop)
-        query = (stream.writeStream.foreachBatch(job.process_batch)
-                 .option("checkpointLocation", f"{root}/checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-        if query.lastProgress:
-            last = int(query.lastProgress["batchId"])
+        stream = replay_stream(spark, path, topic.MESSAGE_SCHEMA, "msg_seq", stop_at=stop,
+                               rows_per_batch=BATCH_ROWS, checkpoint=f"{root}/checkpoint")
+        last = max(last, job.run(stream, f"{root}/checkpoint"))
     job.flush(spark, last)
     return job
 
@@ -367,12 +411,10 @@ def word_count_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6)) -> D
 
     path = table_path(base_dir, "text_lines")
     for stop in [*_cut_points(spark, base_dir, stops, "text_lines", "line_id"), None]:
-        lines = replay_stream(spark, path, TEXT_SCHEMA, "line_id", stop_at=stop)
+        lines = replay_stream(spark, path, TEXT_SCHEMA, "line_id", stop_at=stop,
+                              rows_per_batch=BATCH_ROWS, checkpoint=f"{root}/checkpoint")
         counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        query = (counts.writeStream.outputMode("update").foreachBatch(write_updates)
-                 .option("checkpointLocation", f"{root}/checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_updates), f"{root}/checkpoint")
     latest = (spark.read.option("basePath", updates).parquet(f"{updates}/batch=*")
               .groupBy("word").agg(F.max_by("count", "batch").alias("count")))
     return latest
