@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from duck import assert_matches_sql
 from tidewater.operators import episodes
 from tidewater.operators.reaching import first_reaching
-from tidewater.plans import gauge, late_windows, warnings, warnings_sql
+from tidewater.plans import day_report, gauge, gauge_sql, late_windows, runs, warnings, warnings_sql
+from tidewater.sinks import releases
+from tidewater.streaming import jobs
 
 CASES = [
     (warnings.high_level_alarm, warnings_sql.HIGH_LEVEL_ALARM_SQL),
@@ -16,6 +21,7 @@ CASES = [
     (warnings.rising_alarm_stream_latency, warnings_sql.RISING_ALARM_STREAM_LATENCY_SQL),
     (late_windows.window_corrections, warnings_sql.WINDOW_CORRECTIONS_SQL),
     (late_windows.late_window_state_size, warnings_sql.LATE_WINDOW_STATE_SIZE_SQL),
+    (day_report.gauge_day_report, warnings_sql.GAUGE_DAY_REPORT_SQL),
 ]
 
 
@@ -52,3 +58,44 @@ def test_silences_begin_and_end(spark):
             (8, "c", 10), (9, "c", 20), (10, "a", 500), (11, "b", 430), (12, "b", 440)]
     found = episodes.silences(spark.createDataFrame(rows, "seq long, id string, ts long"))
     assert sorted(map(tuple, found.collect())) == [("b", 4, 0, 5), ("b", 6, 1, 7), ("b", 10, 100, 12), ("c", 8, 10, None)]
+
+
+def test_corrections_complete_the_published_windows(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "windows")
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if "part-" in f}
+    runs.run_published_windows(spark, odd_dir, path)
+    before = files()
+    assert runs.run_window_corrections(spark, odd_dir, path) > 0
+    complete = gauge_sql.WINDOW_TUMBLING_EVENT_SQL
+    published = lambda: spark.read.parquet(path).select(
+        "id", "window_start_ms", (F.col("window_start_ms") + 5000).alias("window_end_ms"), "reading_count", "height_sum")
+    assert_matches_sql(published(), odd_dir, complete)
+    after = files()
+    assert after != before
+    assert runs.run_window_corrections(spark, odd_dir, path) == 0 and files() == after
+
+
+def test_a_run_that_stops_halfway_leaves_the_last_outputs(spark, small_dir, tmp_path):
+    out = str(tmp_path / "report")
+    with pytest.raises(Exception):
+        releases.latest(spark, out, "alarms")
+    runs.run_gauge_day_report(spark, small_dir, out)
+    tables = day_report.outputs(spark, small_dir)
+    broken = {"alarms": tables["alarms"].limit(1), "day_report": tables["day_report"].select(F.raise_error(F.lit("made-up failure")))}
+    with pytest.raises(Exception, match="made-up failure"):
+        releases.publish(broken, out)
+    assert_matches_sql(releases.latest(spark, out, "alarms"), small_dir, gauge_sql.RISING_ALARM_SQL)
+    assert_matches_sql(releases.latest(spark, out, "quarantine"), small_dir, gauge_sql.SENSOR_QUARANTINE_SQL)
+    assert_matches_sql(releases.latest(spark, out, "lateData"), small_dir, gauge_sql.LATE_SIDE_OUTPUT_SQL)
+    assert_matches_sql(releases.latest(spark, out, "day_report"), small_dir, warnings_sql.GAUGE_DAY_REPORT_SQL)
+
+
+def test_event_time_timers_fire_unless_a_newer_reading_deletes_them(spark, small_dir):
+    found = jobs.silent_gauge_stream(spark, small_dir, rows_per_batch=1000).collect()
+    assert found and len({(r.id, r.last_ms) for r in found}) == len(found)
+    times = {}
+    for r in gauge.sensor_ingest(spark, small_dir).select("id", "ts").collect():
+        times.setdefault(r.id, set()).add(r.ts * 1000)
+    assert all(r.last_ms in times[r.id] and r.watermark_ms >= r.due_ms == r.last_ms + 60_000 for r in found)
+    # Most readings were followed by a newer one in time, which deleted their timers.
+    assert len(found) < sum(map(len, times.values())) / 2

@@ -30,6 +30,36 @@ def window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrections(classified_readings(spark, base_dir))
 
 
+def published_windows(classified: DataFrame) -> DataFrame:
+    """The windows as the stream publishes them, without dropped readings."""
+    return (classified.where(F.col("late_class") != DROPPED).groupBy("id", "window_start_ms")
+            .agg(F.count("*").alias("reading_count"), F.sum(F.col("height").cast("bigint")).alias("height_sum")))
+
+
+def with_day(windows: DataFrame) -> DataFrame:
+    """``windows`` with ``day``, the number of the UTC day, by which they are stored."""
+    return windows.withColumn("day", F.floor(F.col("window_start_ms") / 86_400_000).cast("bigint"))
+
+
+def write_corrections(fixes: DataFrame, path: str) -> int:
+    """Write complete values over the published windows at ``path``; returns how many changed.
+
+    Only days with a window that is missing there or has other values are written again,
+    with all other windows of those days as they were.  A second run finds nothing to do.
+    """
+    spark = fixes.sparkSession
+    key = ["day", "id", "window_start_ms"]
+    full = with_day(fixes.select("id", "window_start_ms", F.col("full_count").alias("reading_count"), F.col("full_sum").alias("height_sum")))
+    published = spark.read.parquet(path).withColumn("day", F.col("day").cast("bigint"))
+    changed = stage(full.join(published, full.columns, "left_anti"))
+    count = changed.count()
+    if count:
+        days = published.join(changed.select("day").distinct(), "day", "left_semi")
+        rows = stage(days.join(changed, key, "left_anti").unionByName(changed))
+        rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return count
+
+
 def held_windows(classified: DataFrame, size_ms: int = 5000, delay_ms: int = 3000, lateness_ms: int = 2000,
                  batch_seqs: int = BATCH_SEQS) -> DataFrame:
     """Windows that are held open after each batch of input, and the readings in them.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tidewater.operators import lateness, routing
 from tidewater.operators.alarms import alarms_per_day
 from tidewater.operators.words import word_count
-from tidewater.plans import gauge, text
+from tidewater.plans import day_report, gauge, late_windows, text, warnings
 from tidewater.session import stage
+from tidewater.sinks import releases
 from tidewater.sinks.fanout import write_channels
 from tidewater.sources import landing, topic
 from tidewater.sources.tables import read_table
@@ -57,10 +58,37 @@ def run_allowed_lateness(spark: SparkSession, base_dir: str, out_dir: str) -> No
 
 
 def run_rising_alarm(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write the alarms and their daily counts per gauge."""
+    """Write the alarms, their daily counts per gauge, and the alarms by announced time."""
     alarms = stage(gauge.rising_alarm(spark, base_dir))
     alarms.write.mode("overwrite").parquet(f"{out_dir}/alarms")
     alarms_per_day(alarms).write.mode("overwrite").parquet(f"{out_dir}/alarms_per_day")
+    gauge.rising_alarm_punctuated(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/alarms_punctuated")
+
+
+def run_warnings(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write an alarm for each gauge that stayed high, a warning for each silence and its all-clear."""
+    high = warnings.high_level_alarm(spark, base_dir)
+    high.where("outcome = 'fired'").write.mode("overwrite").parquet(f"{out_dir}/high_level_alarms")
+    silent = stage(warnings.silent_gauge_alarm(spark, base_dir))
+    silent.drop("back_seq").write.mode("overwrite").parquet(f"{out_dir}/silent_gauges")
+    silent.where("back_seq is not null").select("id", "silent_seq", "back_seq").write.mode(
+        "overwrite").parquet(f"{out_dir}/returned_gauges")
+
+
+def run_published_windows(spark: SparkSession, base_dir: str, path: str) -> None:
+    """Write the 5 s windows as the stream publishes them, one folder per day."""
+    windows = late_windows.with_day(late_windows.published_windows(gauge.classified_readings(spark, base_dir)))
+    windows.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def run_window_corrections(spark: SparkSession, base_dir: str, path: str) -> int:
+    """Write complete values over published windows that late data left incomplete."""
+    return late_windows.write_corrections(late_windows.window_corrections(spark, base_dir), path)
+
+
+def run_gauge_day_report(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Write all tables of the nightly run, which readers see together through ``releases.latest``."""
+    return releases.publish(day_report.outputs(spark, base_dir), out_dir)
 
 
 def run_word_count(spark: SparkSession, base_dir: str, out_dir: str) -> None:

@@ -52,6 +52,14 @@ WINDOW_CORRECTIONS_SQL = f"""SELECT id, window_start_ms,
   count(*) AS full_count, CAST(sum(height) AS BIGINT) AS full_sum
 FROM ({LATE_CLASSIFY_SQL}) GROUP BY 1, 2 HAVING bool_or(late_class = 'dropped')"""
 
+GAUGE_DAY_REPORT_SQL = f"""WITH c AS ({LATE_CLASSIFY_SQL}), a AS ({RISING_ALARM_SQL}),
+u AS (SELECT id, CAST(floor(ts / 86400) AS BIGINT) * 86400 AS day_start, 1 AS r, height,
+             CAST(height > 5 AS INT) AS h, CAST(late_class = 'dropped' AS INT) AS d, 0 AS a FROM c
+      UNION ALL SELECT id, CAST(floor(deadline_ms / 86400000) AS BIGINT) * 86400, 0, NULL, 0, 0, 1 FROM a)
+SELECT id, day_start, CAST(sum(r) AS BIGINT) AS readings, max(height) AS max_height, CAST(sum(h) AS BIGINT) AS high_readings,
+       CAST(sum(d) AS BIGINT) AS dropped, CAST(sum(a) AS BIGINT) AS alarms
+FROM u GROUP BY 1, 2"""
+
 
 def late_window_state_size_sql(batch_seqs: int) -> str:
     """Every window compared with every batch."""

@@ -64,10 +64,11 @@ def resumable_alarm(spark: SparkSession, base_dir: str, duration_ms: int = 5000,
     return job.results(spark)
 
 
-def topic_reading_stream(spark: SparkSession, base_dir: str, checkpoint: str, stop_at: int | None = None):
+def topic_reading_stream(spark: SparkSession, base_dir: str, checkpoint: str, stop_at: int | None = None,
+                         rows_per_batch: int = BATCH_ROWS):
     """Valid readings of the topic as a stream (each delivery parsed, not deduplicated)."""
     stream = replay_stream(spark, table_path(base_dir, TOPIC_TABLE), topic.MESSAGE_SCHEMA,
-                           "msg_seq", stop_at=stop_at, rows_per_batch=BATCH_ROWS, checkpoint=checkpoint)
+                           "msg_seq", stop_at=stop_at, rows_per_batch=rows_per_batch, checkpoint=checkpoint)
     return (topic.parse_deliveries(stream).where(F.col("reason").isNull())
             .withColumn("event_time", parsing.event_time(F.col("ts"))))
 
@@ -189,6 +190,66 @@ def _debounce_class(delay_ms: int):
     return QuietTimer
 
 
+SILENCE_SCHEMA = "id string, last_ms long, due_ms long, watermark_ms long"
+
+
+def _silence_class(limit_ms: int):
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    class SilenceTimer(StatefulProcessor):
+        """Per gauge: an event-time timer after its newest reading; a newer one deletes it."""
+
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.newest = handle.getValueState("newest", "last_ms long")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+            last = max(int(pdf["t_ms"].max()) for pdf in rows)
+            if self.newest.exists():
+                before = self.newest.get()[0]
+                if before >= last:
+                    return
+                self.handle.deleteTimer(before + limit_ms)
+            self.newest.update((last,))
+            if last + limit_ms > timerValues.getCurrentWatermarkInMs():
+                self.handle.registerTimer(last + limit_ms)
+            else:  # already due: the gauge is silent at once
+                yield self.warning(key, last, timerValues)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            yield self.warning(key, expiredTimerInfo.getExpiryTimeInMs() - limit_ms, timerValues)
+
+        def warning(self, key, last: int, timerValues) -> pd.DataFrame:
+            return pd.DataFrame({"id": [key[0]], "last_ms": [last], "due_ms": [last + limit_ms],
+                                 "watermark_ms": [timerValues.getCurrentWatermarkInMs()]})
+
+        def close(self) -> None:
+            pass
+
+    return SilenceTimer
+
+
+def silent_gauge_stream(spark: SparkSession, base_dir: str, limit_ms: int = 60_000, stops=(0.5,),
+                        rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+    """Gauges silent for a minute, by event-time timers of the engine.
+
+    A gauge's newer reading deletes its timer; the engine's watermark (3 s behind the newest
+    reading) fires the others, once per batch, and readings behind it are ignored.  Timers
+    that no watermark reaches stay pending.  :func:`tidewater.plans.warnings.silent_gauge_alarm`
+    gives the exact silences over complete input.
+    """
+    root = scratch_path(spark, "silence-timers")
+    out, checkpoint = f"{root}/warnings", f"{root}/checkpoint"
+    for stop in [*_cut_points(spark, base_dir, stops), None]:
+        readings = topic_reading_stream(spark, base_dir, checkpoint, stop, rows_per_batch)
+        warned = (readings.where("event_time is not null").withWatermark("event_time", "3 seconds")
+                  .select("id", "event_time", (F.col("ts") * 1000).alias("t_ms")).groupBy("id")
+                  .transformWithStateInPandas(statefulProcessor=_silence_class(limit_ms)(), outputStructType=SILENCE_SCHEMA,
+                                              outputMode="Append", timeMode="EventTime"))
+        run_to_end(warned.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    return spark.read.schema(SILENCE_SCHEMA).parquet(out)
+
+
 def _run_keyed(spark: SparkSession, base_dir: str, processor, name: str, delay_ms: int,
                stops) -> DataFrame:
     """Run a keyed handler over the topic, restarted at ``stops``, until no timer is pending.
