@@ -7,10 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from duck import assert_matches_sql
+from duck import assert_matches_sql, duck_result
 from tidewater.operators import episodes
 from tidewater.operators.reaching import first_reaching
-from tidewater.plans import day_report, gauge, gauge_sql, late_windows, runs, warnings, warnings_sql
+from tidewater.plans import day_report, gauge, gauge_reports, gauge_sql, late_windows, runs, text, text_sql, warnings, warnings_sql
 from tidewater.sinks import releases
 from tidewater.streaming import jobs
 
@@ -21,6 +21,9 @@ CASES = [
     (warnings.rising_alarm_stream_latency, warnings_sql.RISING_ALARM_STREAM_LATENCY_SQL),
     (late_windows.window_corrections, warnings_sql.WINDOW_CORRECTIONS_SQL),
     (late_windows.late_window_state_size, warnings_sql.LATE_WINDOW_STATE_SIZE_SQL),
+    (gauge_reports.high_water_events, warnings_sql.HIGH_WATER_EVENTS_SQL),
+    (gauge_reports.gauge_status_board, warnings_sql.GAUGE_STATUS_BOARD_SQL),
+    (gauge_reports.topic_loss_report, warnings_sql.TOPIC_LOSS_REPORT_SQL),
     (day_report.gauge_day_report, warnings_sql.GAUGE_DAY_REPORT_SQL),
 ]
 
@@ -99,3 +102,20 @@ def test_event_time_timers_fire_unless_a_newer_reading_deletes_them(spark, small
     assert all(r.last_ms in times[r.id] and r.watermark_ms >= r.due_ms == r.last_ms + 60_000 for r in found)
     # Most readings were followed by a newer one in time, which deleted their timers.
     assert len(found) < sum(map(len, times.values())) / 2
+
+
+def test_offsets_that_no_record_has(spark, tmp_path):
+    # Made-up deliveries: one record came twice, and offsets 3, 4 and 7 are missing.
+    rows = [("t", 0, o) for o in (1, 2, 2, 5, 6, 8)] + [("t", 1, -2 ** 63), ("t", 1, 2 ** 63 - 1), ("u", 0, 9)]
+    spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long").write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    found = gauge_reports.topic_loss_report(spark, str(tmp_path)).collect()
+    assert sorted(tuple(map(str, r)) for r in found) == sorted(tuple(map(str, r)) for r in [
+        ("t", 0, 1, 8, 5, 3, 2), ("t", 1, -2 ** 63, 2 ** 63 - 1, 2, 2 ** 64 - 2, 1), ("u", 0, 9, 9, 1, 0, 0)])
+
+
+def test_search_term_weights(spark, odd_dir):
+    _, expected = duck_result(odd_dir, text_sql.SEARCH_TERM_WEIGHTS_SQL)
+    found = {(r.source, r.word): (r.occurrences, r.weight) for r in text.search_term_weights(spark, odd_dir).collect()}
+    assert len(found) == len(expected)
+    for source, word, occurrences, weight in expected:
+        assert found[source, word] == (occurrences, pytest.approx(weight, abs=1e-9))

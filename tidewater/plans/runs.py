@@ -96,6 +96,12 @@ def run_word_count(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     text.word_count(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/word_count")
 
 
+def run_search_index(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the weighted word index, ordered by word within files so that a search reads few of them."""
+    index = text.search_term_weights(spark, base_dir)
+    index.repartitionByRange("word").sortWithinPartitions("word").write.mode("overwrite").parquet(f"{out_dir}/search_index")
+
+
 def run_word_count_files(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Count the words of plain text files (read line by line) and write the counts."""
     word_count(read_lines(spark, folder)).write.mode("overwrite").parquet(

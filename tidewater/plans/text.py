@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import windows, words
 from tidewater.operators.ordered import OrderBuckets, default_bucket_count
+from tidewater.session import stage
 from tidewater.sources.tables import read_table
 
 TEXT_TABLE = "text_lines"
@@ -100,3 +101,17 @@ def trending_words(spark: SparkSession, base_dir: str, top: int = 10) -> DataFra
     best = Window.partitionBy("window_start").orderBy(F.desc("increase"), F.desc("count"), "word")
     return (gained.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select(F.col("window_start").alias("hour_start"), "rank", "word", "count", "increase"))
+
+
+def search_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each word tells about each note or chat, so that a search can list the best source first.
+
+    A word weighs its occurrences in the source times the logarithm of how rare it is among
+    sources; one that every source has weighs nothing.
+    """
+    found = stage(words.tokens(_lines(spark, base_dir), keep=["source"]).where("word <> ''")
+                  .groupBy("source", "word").agg(F.count("*").alias("occurrences")))
+    sources = found.select("source").distinct().count()
+    holders = found.groupBy("word").agg(F.count("*").alias("holders"))
+    return found.join(holders, "word").select(
+        "source", "word", "occurrences", (F.col("occurrences") * F.log(F.lit(float(sources)) / F.col("holders"))).alias("weight"))

@@ -76,6 +76,12 @@ WINDOW_COUNT_SLIDING_SQL = f"""{_FEED_POSITIONS}
 SELECT line, n // 2 AS fire_no, line_id AS last_line_id, least(n, 3) AS line_count
 FROM f WHERE n % 2 = 0"""
 
+SEARCH_TERM_WEIGHTS_SQL = f"""WITH {TOKENS_CTE},
+w AS (SELECT l.source, t.word, count(*) AS occurrences FROM tokens t JOIN text_lines l USING (line_id) WHERE t.word <> '' GROUP BY 1, 2)
+SELECT source, word, occurrences,
+       occurrences * ln((SELECT count(DISTINCT source) FROM w) / count(*) OVER (PARTITION BY word)) AS weight
+FROM w"""
+
 TRENDING_WORDS_SQL = f"""WITH {TOKENS_CTE},
 c AS (SELECT CAST(floor(epoch_us(arrived_at) / 3600000000) AS BIGINT) AS h, word, count(*) AS n
       FROM tokens WHERE word <> '' GROUP BY 1, 2),

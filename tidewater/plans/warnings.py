@@ -63,19 +63,22 @@ def alarm_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviewed(alarms.rising_alarms(readings), readings)
 
 
-def rising_alarm_stream_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every rising-level alarm, the reading that fires it and the batch of input it comes out with.
+def alarm_firings(readings: DataFrame) -> DataFrame:
+    """Rising-level alarms with ``fired_seq``, the reading that fires each.
 
-    The firing reading brings the shared watermark to the deadline, and beyond where it
-    stood before the anchor.  Alarms that only the end of input fires have none.
+    That reading brings the shared watermark to the deadline, and beyond where it stood
+    before the anchor.  Alarms that only the end of input fires have none.
     """
-    readings = _staged(spark, base_dir)
     found = alarms.rising_alarms(readings, with_watermark=True)
     times = readings.select("seq", event_ms(F.col("ts")).alias("t_ms"))
     # The watermark after a reading is the newest time minus 1 ms.
     needed = found.withColumn("needed_ms", F.greatest(F.col("deadline_ms") + 1, F.col("wm_before") + 2))
-    fired = first_reaching(needed, "needed_ms", times, "t_ms", "seq", "reached_seq") \
-        .withColumn("fired_seq", F.when(F.col("reached_seq").isNotNull(), F.greatest("reached_seq", "anchor_seq")))
+    return first_reaching(needed, "needed_ms", times, "t_ms", "seq", "reached_seq").select(
+        "id", "anchor_seq", "deadline_ms", F.when(F.col("reached_seq").isNotNull(), F.greatest("reached_seq", "anchor_seq")).alias("fired_seq"))
+
+
+def rising_alarm_stream_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every rising-level alarm, the reading that fires it and the batch of input it comes out with."""
     batch = lambda c: F.floor(F.col(c) / BATCH_SEQS).cast("bigint")
-    return fired.select("id", "anchor_seq", "deadline_ms", batch("anchor_seq").alias("anchor_batch"), "fired_seq",
-                        batch("fired_seq").alias("emit_batch"))
+    return alarm_firings(_staged(spark, base_dir)).select(
+        "id", "anchor_seq", "deadline_ms", batch("anchor_seq").alias("anchor_batch"), "fired_seq", batch("fired_seq").alias("emit_batch"))

@@ -60,6 +60,30 @@ SELECT id, day_start, CAST(sum(r) AS BIGINT) AS readings, max(height) AS max_hei
        CAST(sum(d) AS BIGINT) AS dropped, CAST(sum(a) AS BIGINT) AS alarms
 FROM u GROUP BY 1, 2"""
 
+_HIGH_WATER_CTE = f"""{TOPIC_READINGS_CTE},
+p AS (SELECT *, coalesce(lag(height) OVER (PARTITION BY id ORDER BY ts, seq) > 5, false) AS was FROM readings),
+n AS (SELECT *, sum(CAST(height > 5 AND NOT was AS INT)) OVER (PARTITION BY id ORDER BY ts, seq) AS event FROM p),
+high_water AS (
+  SELECT id, arg_min(seq, (ts, seq)) AS start_seq, min(ts) AS start_ts, max(ts) AS end_ts, max(height) AS peak_height,
+         arg_min(ts, (-height, ts, seq)) AS peak_ts, count(*) AS reading_count
+  FROM n WHERE height > 5 GROUP BY id, event)"""
+
+HIGH_WATER_EVENTS_SQL = f"WITH {_HIGH_WATER_CTE} SELECT * FROM high_water"
+
+GAUGE_STATUS_BOARD_SQL = f"""WITH {_HIGH_WATER_CTE},
+latest AS (SELECT id, max(ts) AS last_ts, arg_max(height, (ts, seq)) AS height FROM readings GROUP BY id),
+h AS (SELECT id, arg_max(start_ts, (start_ts, start_seq)) AS high_since FROM high_water GROUP BY id),
+s AS (SELECT DISTINCT id FROM ({SILENT_GAUGE_ALARM_SQL}) WHERE back_seq IS NULL),
+a AS (SELECT id, max(deadline_ms) AS last_alarm_ms FROM ({RISING_ALARM_STREAM_LATENCY_SQL}) WHERE fired_seq IS NOT NULL GROUP BY id)
+SELECT l.id, last_ts, height, CASE WHEN height > 5 THEN high_since END AS high_since, s.id IS NOT NULL AS silent, last_alarm_ms
+FROM latest l LEFT JOIN h USING (id) LEFT JOIN s USING (id) LEFT JOIN a USING (id)"""
+
+TOPIC_LOSS_REPORT_SQL = """WITH o AS (SELECT DISTINCT topic, kafka_partition, kafka_offset AS o FROM sensor_messages),
+g AS (SELECT *, o - lag(o) OVER (PARTITION BY topic, kafka_partition ORDER BY o) - 1 AS gap FROM o)
+SELECT topic, kafka_partition, min(o) AS first_offset, max(o) AS last_offset, count(*) AS records,
+       CAST(coalesce(sum(gap), 0) AS DECIMAL(20, 0)) AS missing, count(*) FILTER (WHERE gap > 0) AS gaps
+FROM g GROUP BY 1, 2"""
+
 
 def late_window_state_size_sql(batch_seqs: int) -> str:
     """Every window compared with every batch."""
