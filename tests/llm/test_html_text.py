@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
 from tidewater.llm import html_text
@@ -42,6 +43,34 @@ def test_short_text_around_elements_inside_an_article(spark):
         assert texts[i] == f"High water A short lead. {kept}{long}{kept}A short end.", inside[i]
 
 
+def test_names_that_are_about_something_keep_their_text():
+    kept = ['<h2 id="related-work">', '<section id="search-for-a-cause">', '<table class="social-history">', "<p title=it's>", '<h2 id=search>', '<p data-id="ad">']
+    left_out = ['<div class="post ad-slot">', "<section id=comments-area>", '<ul class="related-posts">', "<div role='navigation'>", '<div class="side-bar left">', '<div id="ad_2">']
+    for tag in kept + left_out:
+        name = tag[1:].split()[0]
+        page = f"<article><p>One two three.</p>{tag}Four five.</{name}><p>Six seven.</p></article>"
+        assert html_text.main_text(page, {}) == "One two three. " + ("Four five. " if tag in kept else "") + "Six seven.", tag
+
+
+def test_the_scan_leaves_out_what_has_no_telling_name():
+    # Made-up page: link lists without names stand before and after the article.
+    links = "<ul>" + "<li><a href=/x>Go</a></li>" * 30 + "</ul>"
+    page = f"<body>{links}<article><h1>High water</h1><p>{'The river rose. ' * 20}</p></article>{links}</body>"
+    costs = {"li": 1.0, "/li": 1.0, "a": 0.5, "/a": 0.5}
+    assert html_text.main_text(page, costs) == "High water " + ("The river rose. " * 20).strip()
+    assert html_text.main_text(page, dict.fromkeys(costs, 0.0)).startswith("Go Go")
+
+
+def test_time_grows_in_proportion_to_broken_pages():
+    for broken in ("<div class='ad'>x", "<a b='", '<a href="x', "<p title=it's ", "<!-- ", "<script>", "<div><", "</p>"):
+        times = []
+        for n in (20_000, 80_000):
+            start = time.process_time()
+            html_text.main_text(broken * n, {})
+            times.append(time.process_time() - start)
+        assert times[1] < 10 * times[0] + 0.5, broken
+
+
 def test_sample_pages(spark, small_dir):
     source = {r.page_id: r.html for r in read_table(spark, small_dir, "pages").collect()}
     rows = html_text.page_texts(spark, small_dir).collect()
