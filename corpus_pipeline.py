@@ -12,19 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import decontamination, jaccard_join, packing, quality, secrets
+from tidewater.llm.columns import with_only
 from tidewater.session import scratch_path, stage
 from tidewater.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    judged = quality.with_quality(docs, read_table(spark, sf_dir, "labels"), "source", "lang")
-    return judged.where("keep").select(*docs.columns)
+    labels = read_table(spark, sf_dir, "labels")
+    return with_only(docs, ["doc_id", "text", "source", "lang"],
+                     lambda rows: quality.with_quality(rows, labels, "source", "lang").where("keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-identical ones."""
-    return jaccard_join.keep_one_each(docs)
+    return with_only(docs, ["doc_id", "text"], jaccard_join.keep_one_each)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
