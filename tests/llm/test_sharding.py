@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from zlib import crc32
 
+from pyspark.sql import functions as F
+
 from tidewater.llm import sharding
 
 SCHEMA = "doc_id long, text string, size string, key string, shard string"
@@ -37,3 +39,14 @@ def test_few_or_no_rows(spark):
     assert sharding.deal(spark.createDataFrame([], SCHEMA), 16).count() == 0
     row = sharding.deal(spark.createDataFrame([(1, "a", None, None, None)], SCHEMA), 16).collect()
     assert [(r.doc_id, r.slot) for r in row] == [(1, 0)]
+
+
+def test_pairs_next_to_a_hot_text_stay_together(spark):
+    # Made-up texts: one is a third of all rows, all others come twice.
+    rows = spark.range(45_000).selectExpr("id as doc_id", "if(id % 3 = 0, 'the same notice everywhere', concat('text ', id div 3)) as text")
+    placed = sharding.deal(rows, 16).join(rows, "doc_id")
+    assert placed.count() == 45_000
+    torn = placed.where("doc_id % 3 > 0").groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1")
+    assert torn.count() == 0
+    sizes = [r.bytes for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 16 and max(sizes) < 1.02 * min(sizes)

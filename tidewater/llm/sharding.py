@@ -3,7 +3,8 @@
 Rows are ordered by a hash of their text, so equal texts lie next to each other.
 A sample in which a row's chance grows with its size gives splitters at equal
 quantiles, and the splitters cut the rows into ranges.  A range with too many rows,
-such as one with a text that a third of all rows repeat, is subdivided.  Sizes are
+such as one with a text that a third of all rows repeat, is subdivided: by row for such
+a text, and by text for all others, so that small groups of equal texts stay whole.  Sizes are
 then summed exactly per range, and each row's place in the whole order gives its
 shard and its slot there.
 """
@@ -21,7 +22,7 @@ from tidewater.sources.tables import read_table
 RANGES = 1024
 RANGE_ROWS = 1_000_000
 SAMPLES_PER_RANGE = 20
-#: Equal texts stay in one shard while together they are at most this share of one.
+#: Equal texts stay in one shard while together they are at most this share of one, and no more rows than a usual range has.
 GROUP_SHARE = 0.005
 
 
@@ -56,8 +57,12 @@ def deal(docs: DataFrame, shards: int) -> DataFrame:
 
     usual = max(1, count // ranges)
     parts = ranged.groupBy("range").agg(F.ceil(F.count("*") / (2 * usual)).cast("int").alias("parts"))
+    # Texts with more rows than a usual range; there are fewer of them than ranges.
+    hot = ranged.join(F.broadcast(parts.where("parts > 1").select("range")), "range", "left_semi") \
+        .groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > usual).select("key", F.lit(True).alias("hot"))
     # One row per range. Sent to all tasks, it leaves the rows to be dealt by range and part below.
-    ranged = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int"))
+    ranged = ranged.join(F.broadcast(parts), "range").join(F.broadcast(hot), "key", "left").withColumn(
+        "part", F.pmod(F.xxhash64(F.when(F.col("hot"), F.col("row")).otherwise(F.col("key"))), "parts").cast("int"))
     # One row per range part: what comes before it in the whole order.
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("range", "part").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).select(
