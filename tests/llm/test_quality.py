@@ -49,6 +49,34 @@ def test_sites_shrink_toward_their_host(spark):
     assert rate["bad", "a"] < rate["bad", "b"] < overall < rate["good", "a"]
 
 
+def test_paths_count_where_hosts_are_alike(spark):
+    # Made-up evidence: every host has a good and a bad path.
+    rows = [(f"h{h}", path, odds) for h in range(20) for path, odds in (("good", 3.0), ("bad", -3.0)) for _ in range(500)]
+    rows += [("h0", "new", 0.0)]
+    rates, overall = quality.site_rates(spark.createDataFrame(rows, "site_host string, site_path string, log_odds double"))
+    found = {(r.site_host, r.site_path): r.site_rate for r in rates.collect()}
+    assert abs(overall - 0.5) < 0.01 and abs(found["h0", "new"] - 0.5) < 0.05
+    assert all(rate > 0.9 if path == "good" else rate < 0.1 for (_, path), rate in found.items() if path != "new")
+    # Alike paths stay near their host's rate, however few documents they have.
+    rows = [(f"h{h}", f"p{i % 50}", 3.0 if (i // 50 + i) % 10 else -3.0) for h in range(5) for i in range(500)]
+    rates, overall = quality.site_rates(spark.createDataFrame(rows, "site_host string, site_path string, log_odds double"))
+    assert all(abs(r.site_rate - overall) < 0.1 for r in rates.collect())
+
+
+def test_a_bad_path_changes_what_is_kept(spark):
+    # Made-up texts: labelled ones teach good and bad words, and mixed texts stand on a good and on a bad path.
+    good, bad = "the river rose slowly past the old bridge", "buy cheap pills now click here click here"
+    rows = [(i, f"{good if i % 2 else bad} {i}", "s", "good" if i % 2 else "bad", None, None) for i in range(2000)]
+    mixed = [" ".join(good.split()[:k] + bad.split()[k:]) for k in range(1, 8)]
+    rows += [(5000 + 2 * i + j, text, "s", path, None, None) for i, text in enumerate(mixed) for j, path in enumerate(("good", "bad"))]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = docs.where("doc_id < 2000").selectExpr("doc_id", "int(doc_id % 2) as quality", "0 as toxic")
+    judged = {r.doc_id: r for r in quality.with_quality(docs.withColumn("spoken", F.lit("en")), labels, "source", "lang", "spoken").where("doc_id >= 5000").collect()}
+    pairs = [(judged[i], judged[i + 1]) for i in range(5000, 5000 + 2 * len(mixed), 2)]
+    assert all(on_good.site_rate > 0.8 > 0.2 > on_bad.site_rate and on_good.quality_score >= on_bad.quality_score for on_good, on_bad in pairs)
+    assert any(on_good.keep and not on_bad.keep for on_good, on_bad in pairs)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, "x", "y"), (1, "", "s", None, None, None), (None, "fine words here", "s", "en", None, None),
                                   (3, "word " * 300_000, "s", "en", None, None)], DOCS)

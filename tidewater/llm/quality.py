@@ -165,21 +165,38 @@ def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column, l
         "site_host": F.coalesce(host.cast("string"), F.lit("")), "site_path": F.coalesce(path.cast("string"), F.lit(""))})
 
 
+def prior_weight(spread: float, noise: float, groups: int, documents: int) -> float:
+    """How many documents a prior weighs, given how far groups lie from it.
+
+    ``spread`` is the sum of squared differences, each divided by its group's documents;
+    chance alone gives ``noise`` per group.  The less groups differ beyond that, the more
+    the prior weighs.
+    """
+    excess = (spread - noise * groups) / max(documents, 1)
+    return min(max(noise / max(excess, 1e-9), 5.0), 1e5)
+
+
 def site_rates(judged: DataFrame) -> tuple[DataFrame, float]:
-    """The rate of good documents of every path (``site_rate``), and of all documents."""
+    """The rate of good documents of every path (``site_rate``), and of all documents.
+
+    A path's rate shrinks toward its host's, and a host's toward the rate of all.  How
+    strongly is estimated for each step by itself: hosts can be alike and their paths not.
+    """
     good = 1 / (1 + F.exp(-F.col("log_odds")))
     paths = stage(judged.groupBy("site_host", "site_path").agg(F.count("*").alias("n"), F.sum(good).alias("good")))
     hosts = paths.groupBy("site_host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     n, total, count = paths.agg(F.sum("n"), F.sum("good"), F.countDistinct("site_host")).first()
     rate = min(max((total or 0) / max(n or 0, 1), 1e-4), 1 - 1e-4)
-    # Hosts differ by more than chance by this variance; the prior weighs as many documents as explain it.
     spread = hosts.agg(F.sum(F.pow(F.col("host_good") - rate * F.col("host_n"), 2) / F.col("host_n"))).first()[0] or 0.0
-    noise = rate * (1 - rate)
-    excess = (spread - noise * max(count - 1, 1)) / max(n or 0, 1)
-    strength = min(max(noise / max(excess, 1e-9), 5.0), 1e5)
-    host_rate = (F.col("host_good") + strength * rate) / (F.col("host_n") + strength)
-    return paths.join(hosts, "site_host").select(
-        "site_host", "site_path", ((F.col("good") + strength * host_rate) / (F.col("n") + strength)).alias("site_rate")), rate
+    host_weight = prior_weight(spread, rate * (1 - rate), max(count - 1, 1), n or 0)
+    placed = paths.join(hosts, "site_host")
+    own_rate = F.col("host_good") / F.col("host_n")
+    spread, noise, path_count = placed.agg(
+        F.sum(F.pow(F.col("good") - own_rate * F.col("n"), 2) / F.col("n")), F.sum(own_rate * (1 - own_rate) * F.col("n")), F.count("*")).first()
+    path_weight = prior_weight(spread or 0.0, max((noise or 0.0) / max(n or 0, 1), 1e-4), max(path_count - count, 1), n or 0)
+    host_rate = (F.col("host_good") + host_weight * rate) / (F.col("host_n") + host_weight)
+    return placed.select(
+        "site_host", "site_path", ((F.col("good") + path_weight * host_rate) / (F.col("n") + path_weight)).alias("site_rate")), rate
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, language: str = "lang") -> DataFrame:
