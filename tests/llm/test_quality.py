@@ -41,6 +41,20 @@ def test_toxic_words_of_a_rare_language(spark, monkeypatch):
         assert r.keep == (r.toxic == 0 if r.toxic is not None else r.doc_id == 9001), r
 
 
+def test_words_of_a_copied_toxic_text_are_not_toxic(spark):
+    # Made-up texts: one toxic text has forty copies, and a few clean texts share a rare word with it.
+    mean = ["grimble", "snarf", "vroggy", "plonk"]
+    rows = [(i, f"calm water {i} {mean[i % 4]} {mean[i // 4 % 4]}" if i % 10 == 0 else f"calm water {i}") for i in range(3000)]
+    rows += [(4000 + i, f"harbour lantern sextant quay grimble vroggy copy{i}") for i in range(40)]
+    rows += [(5000 + i, f"the {word} at dusk {i}") for i, word in enumerate(["lantern", "sextant", "quay"])]
+    held_out = [(6000, "a harbour lantern and a sextant on the quay"), (6001, "you snarf")]
+    docs = spark.createDataFrame([(i, text, "s", "en", None, None) for i, text in rows + held_out], DOCS)
+    labels = docs.where("doc_id < 6000").selectExpr("doc_id", "1 as quality", "int(text rlike 'grimble|snarf|vroggy|plonk') as toxic")
+    judged = quality.with_quality(docs, labels, "source", "lang").join(labels, "doc_id", "left")
+    for r in judged.collect():
+        assert r.keep == (r.toxic == 0 if r.toxic is not None else r.doc_id == 6000), r
+
+
 def test_sites_shrink_toward_their_host(spark):
     # Made-up evidence: a bad host, a path with one document, and a good host.
     rows = [("bad", "a", -3.0)] * 200 + [("bad", "b", 3.0)] + [("good", "a", 3.0)] * 400

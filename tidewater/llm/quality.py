@@ -1,7 +1,8 @@
 """Judge document quality from its text and from the site it comes from.
 
 A logistic classifier scores how a text is written: symbols, capitals, table bars,
-repetition.  Terms learned for each language mark toxic texts.  Sites are judged by hierarchical
+repetition.  Terms learned for each language mark toxic texts; they are weighed together, so
+that words of a toxic text with many copies do not pass for toxic ones.  Sites are judged by hierarchical
 empirical Bayes: a host's rate of good documents is shrunk toward the global rate,
 and a path's toward its host's, the more the fewer documents there are.  How strongly
 follows from how much hosts differ.  The path's rate then replaces the global one as
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ LABELLED_DOCUMENTS = 10_000
 #: A toxic term is this many times likelier in a language's toxic documents, and in this share of
 #: them (and this many), so that chance words of a few copied documents stay out.
 TERM_LIFT, TERM_SHARE, TERM_DOCUMENTS = 20, 0.02, 4
+#: A term counts only if it has this weight beside the other terms, because words that merely stand
+#: in many copies of a toxic text tell nothing that its toxic terms do not.
+TERM_WEIGHT = 0.5
 #: Summed log likelihood ratio of its terms from which a text is toxic.
 TOXIC_EVIDENCE = 4.2
 #: Terms used for each language, at most.
@@ -128,19 +133,45 @@ def toxic_terms(known: DataFrame) -> dict[str, dict[str, float]]:
     likely = (found.join(F.broadcast(sizes), "language")
               .where((F.col("toxic_docs") >= F.greatest(F.lit(TERM_DOCUMENTS), TERM_SHARE * F.col("toxic"))) & (lift >= TERM_LIFT))
               .select("language", "term", F.log(lift).alias("ratio"), F.row_number().over(first).alias("place")).where(F.col("place") <= TERMS))
+    likely = stage(likely)
     ratios: dict[str, dict[str, float]] = {}
-    for r in likely.collect():
+    for r in likely.join(term_weights(known, likely), ["language", "term"]).where(F.col("weight") >= TERM_WEIGHT).collect():
         ratios.setdefault(r.language, {})[r.term] = r.ratio
     return ratios
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton steps with a small ridge."""
+def term_weights(known: DataFrame, likely: DataFrame) -> DataFrame:
+    """Weight of every term of ``likely`` when all terms of its language are fitted together.
+
+    Documents that hold the same terms count as one row with their number.  The terms of
+    all languages together are fitted on ``LABELLED_DOCUMENTS`` documents, about, at most.
+    """
+    labelled = known.where("toxic is not null")
+    some = (F.xxhash64("doc_id") / 2.0 ** 64 + 0.5) * known.count() <= LABELLED_DOCUMENTS
+    labelled = labelled.select("language", "toxic", "terms").union(labelled.where(some).select(F.lit(ALL), "toxic", "terms"))
+    held = F.sort_array(F.array_intersect("terms", "candidates")).alias("held")
+    patterns = (labelled.join(likely.groupBy("language").agg(F.collect_list("term").alias("candidates")), "language")
+                .groupBy("language", "toxic", held).count())
+
+    def fit_together(rows: pd.DataFrame) -> pd.DataFrame:
+        place = {term: i for i, term in enumerate(sorted(set().union(*rows["held"])), 1)}
+        x = np.zeros((len(rows), len(place) + 1))
+        x[:, 0] = 1
+        for row, found in zip(x, rows["held"]):
+            row[[place[term] for term in found]] = 1
+        weights = logistic(x, rows["toxic"].to_numpy(float), rows["count"].to_numpy(float))
+        return pd.DataFrame({"language": rows["language"].iloc[0], "term": list(place), "weight": weights[1:]})
+
+    return patterns.groupBy("language").applyInPandas(fit_together, "language string, term string, weight double")
+
+
+def logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray | float = 1.0) -> np.ndarray:
+    """Logistic regression by Newton steps with a small ridge; row i stands for ``counts[i]`` equal ones."""
     w = np.zeros(x.shape[1])
     ridge = np.full(x.shape[1], 0.05)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge + 1e-9), x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + np.diag(ridge + 1e-9), x.T @ (counts * (y - p)) - ridge * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
