@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from tests.llm.test_jaccard_join import shingles
 from tidewater.llm import decontamination
+from tidewater.llm.shingles import text_words
 
 DOCS = "doc_id long, text string, item_id string"
 ITEMS = "item_id long, text string, doc_id string"
@@ -23,6 +26,7 @@ def held(item, text):
 def test_matches_all_pairs(spark, monkeypatch):
     # Invented items and documents; some documents quote an item whole, in part or edited.
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 7)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 600)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(300)]
     items = [(i, " ".join(rng.choices(words, k=rng.choice([1, 3, 5, 8, 20, 60]))), "x") for i in range(24)]
@@ -51,3 +55,12 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "a b c d e f", None)], DOCS)
     assert decontamination.find_items(docs, items).count() == 0
     assert decontamination.drop_contaminated(one, items).count() == 1
+
+
+def test_a_size_class_has_an_index_of_its_own():
+    # Invented items of 4, 12, 13 and 200 shingles, and a very long text that quotes two of them.
+    texts = [" ".join(f"{name}{i}" for i in range(n + 4)) for name, n in (("a", 4), ("b", 12), ("c", 13), ("d", 200))]
+    index = decontamination.ItemIndex([0, 1, 2, 3], pa.array(texts))
+    assert [sorted(set(owners)) for _, owners in index.classes[5]] == [[0], [1, 2], [3]]
+    quoting = " ".join(["filler"] * 300_000 + texts[2].split()[:14] + ["filler"] + texts[3].split())
+    assert index.find(next(text_words(pa.array([quoting])))) == [(2, 13, 10), (3, 200, 200)]

@@ -2,10 +2,10 @@
 
 An item is found in a document that holds at least 0.75 of the item's distinct
 five-word shingles (an item of fewer words counts as one shingle of its length).
-Each item has a MinHash sketch of its smallest shingle hashes, more than the shingles
-that a match may lack (as many as its size class allows), so a matching document
-always holds part of the sketch.  Documents look their shingles up in the sketches of
-all sizes at once; the items met are then checked exactly.
+Items are partitioned by size: a class holds those whose number of shingles has the same
+bit length.  Each item has a MinHash sketch of its smallest shingle hashes, one more than
+a match in its class may lack, so a matching document always holds part of the sketch.
+Documents search each class by itself; the items met are then checked exactly.
 """
 
 from __future__ import annotations
@@ -21,62 +21,70 @@ from tidewater.llm.shingles import SHINGLE_WORDS, gram_hashes, text_words
 from tidewater.sources.tables import read_table
 
 CONTAINMENT_PERCENT = 75
-#: Items whose sketches and shingles go to the tasks together; more items take more passes.
-BLOCK_ITEMS = 50_000
+#: Items, and characters of their texts, whose sketches and shingles go to the tasks together; more
+#: take more passes over the documents.  A single longer item has a block of its own.
+BLOCK_ITEMS, BLOCK_CHARS = 50_000, 50_000_000
 
 
 class ItemIndex:
-    """Sketches and shingles of one block of items, by shingle length."""
+    """Shingles of one block of items, and their sketches by shingle length and size class."""
 
     def __init__(self, ids: list[int | None], texts: pa.Array) -> None:
         self.ids = ids
         self.shingles: list[np.ndarray] = []
-        sketches: dict[int, list[tuple[np.ndarray, int]]] = {}
+        sketches: dict[tuple[int, int], list[tuple[np.ndarray, int]]] = {}
         for i, words in enumerate(text_words(texts)):
             length = min(SHINGLE_WORDS, len(words))
             own = np.unique(gram_hashes(words, length)) if length else words
             self.shingles.append(own)
             if length:
-                size_class = 1 << len(own).bit_length()
-                missing = size_class * (100 - CONTAINMENT_PERCENT) // 100
-                sketches.setdefault(length, []).append((own[:missing + 1], i))
-        self.sketches = {}
-        for length, parts in sketches.items():
+                size_class = len(own).bit_length()
+                missing = (1 << size_class) * (100 - CONTAINMENT_PERCENT) // 100
+                sketches.setdefault((length, size_class), []).append((own[:missing + 1], i))
+        self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for (length, _), parts in sorted(sketches.items(), key=lambda entry: entry[0]):
             hashes = np.concatenate([s for s, _ in parts])
             owners = np.repeat([i for _, i in parts], [len(s) for s, _ in parts])
             order = np.argsort(hashes, kind="stable")
-            self.sketches[length] = hashes[order], owners[order]
+            self.classes.setdefault(length, []).append((hashes[order], owners[order]))
 
     def find(self, words: np.ndarray) -> list[tuple[int, int, int]]:
         """Items found in a text: place in the block, shingles, and how many the text holds."""
         found = []
-        for length, (hashes, owners) in self.sketches.items():
-            grams = gram_hashes(words, length)
-            low = np.searchsorted(hashes, grams)
-            hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == grams)
-            if not len(hit):
+        for length, classes in self.classes.items():
+            held = np.unique(gram_hashes(words, length))
+            if not len(held):
                 continue
-            held = np.unique(grams)
-            met = np.unique(grams[hit])
-            spans = zip(np.searchsorted(hashes, met), np.searchsorted(hashes, met, "right"))
-            for item in np.unique(np.concatenate([owners[a:b] for a, b in spans])):
-                own = self.shingles[item]
-                place = np.minimum(np.searchsorted(held, own), len(held) - 1)
-                shared = int((held[place] == own).sum())
-                if 100 * shared >= CONTAINMENT_PERCENT * len(own):
-                    found.append((int(item), len(own), shared))
+            for hashes, owners in classes:
+                for item in self.met(held, hashes, owners):
+                    own = self.shingles[item]
+                    place = np.minimum(np.searchsorted(held, own), len(held) - 1)
+                    shared = int((held[place] == own).sum())
+                    if 100 * shared >= CONTAINMENT_PERCENT * len(own):
+                        found.append((int(item), len(own), shared))
         return found
 
+    @staticmethod
+    def met(held: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Items of one size class with a sketch hash among the sorted shingles of a text."""
+        if len(hashes) < len(held):
+            place = np.minimum(np.searchsorted(held, hashes), len(held) - 1)
+            return np.unique(owners[held[place] == hashes])
+        low, high = np.searchsorted(hashes, held), np.searchsorted(hashes, held, "right")
+        hit = np.flatnonzero(high > low)
+        return np.unique(np.concatenate([owners[low[i]:high[i]] for i in hit])) if len(hit) else owners[:0]
+
 
 def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over all of ``items`` (``item_id``, ``text``), a bounded block at a time."""
-    ids, texts = [], []
+    ids, texts, chars = [], [], 0
     for row in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
+        if ids and (len(ids) == BLOCK_ITEMS or chars + len(row[1] or "") > BLOCK_CHARS):
+            yield ItemIndex(ids, pa.array(texts, pa.string()))
+            ids, texts, chars = [], [], 0
         ids.append(row[0])
         texts.append(row[1])
-        if len(ids) == BLOCK_ITEMS:
-            yield ItemIndex(ids, pa.array(texts, pa.string()))
-            ids, texts = [], []
+        chars += len(row[1] or "")
     if ids:
         yield ItemIndex(ids, pa.array(texts, pa.string()))
 
