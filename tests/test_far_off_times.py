@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.operators.alarms import alarms_per_day
-from tidewater.plans import day_report, gauge, gauge_reports, late_windows, levels, monitoring, warnings
+from tidewater.plans import day_report, forecast, gauge, gauge_reports, late_windows, levels, monitoring, warnings
 from tidewater.session import local_path, stage
 from tidewater.streaming import jobs
 
@@ -45,7 +45,7 @@ JOBS = [gauge.sensor_ingest, gauge.rising_alarm, gauge.rising_alarm_punctuated,
         levels.hourly_max_rise, levels.daily_mean_level, levels.gauge_time_grid, warnings.high_level_alarm,
         warnings.silent_gauge_alarm, warnings.alarm_review, warnings.rising_alarm_stream_latency,
         late_windows.window_corrections, late_windows.late_window_state_size, day_report.gauge_day_report,
-        gauge_reports.high_water_events, gauge_reports.gauge_status_board]
+        gauge_reports.high_water_events, gauge_reports.gauge_status_board, forecast.level_forecast]
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from duck import assert_matches_sql
-from tidewater.plans import (events, events_sql, files, gauge, gauge_sql, levels, levels_sql, monitoring,
+from tidewater.plans import (events, events_sql, files, forecast, gauge, gauge_sql, levels, levels_sql, monitoring,
                              monitoring_sql, outputs, text, text_sql)
 
 CASES = [
@@ -51,6 +51,7 @@ CASES = [
     (levels.hourly_max_rise, levels_sql.HOURLY_MAX_RISE_SQL),
     (levels.daily_mean_level, levels_sql.DAILY_MEAN_LEVEL_SQL),
     (levels.gauge_time_grid, levels_sql.GAUGE_TIME_GRID_SQL),
+    (forecast.level_forecast, levels_sql.LEVEL_FORECAST_SQL),
     (events.rolling_sum, events_sql.ROLLING_SUM_SQL),
     (events.rolling_max, events_sql.ROLLING_MAX_SQL),
     (events.rolling_min, events_sql.ROLLING_MIN_SQL),

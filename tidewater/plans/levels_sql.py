@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the level reports, used by the tests."""
+"""Reference SQL (DuckDB dialect) for the level reports and the forecast, used by the tests."""
 
 from tidewater.plans.gauge_sql import SENSOR_INGEST_SQL
 
@@ -27,3 +27,20 @@ g AS (SELECT *, unnest(range(ts - ((ts % 600) + 600) % 600 + 600, ts2, 600)) AS
       FROM s WHERE ts2 - ts <= 3600)
 SELECT id, grid_ts, height + CAST((height2 - height) * (grid_ts - ts) AS DOUBLE) / (ts2 - ts) AS level FROM g
 UNION ALL SELECT id, ts, CAST(height AS DOUBLE) FROM r WHERE ts % 600 = 0"""
+
+LEVEL_FORECAST_SQL = f"""WITH readings AS ({SENSOR_INGEST_SQL}),
+r AS (SELECT id, ts, seq, height, ts + (600 - ((ts % 600) + 600) % 600) % 600 AS slot FROM readings),
+s AS (SELECT id, ts, seq, height, unnest(range(slot, slot + 3600, 600)) AS made_at FROM r),
+h AS (SELECT id, made_at, arg_max(height, (ts, seq)) AS last_height FROM s GROUP BY id, made_at),
+c AS (SELECT a.id, a.made_at, a.last_height, a.last_height - b.last_height AS change, b.last_height - c.last_height AS before
+      FROM h a LEFT JOIN h b ON a.id = b.id AND b.made_at = a.made_at - 3600
+      LEFT JOIN h c ON a.id = c.id AND c.made_at = a.made_at - 7200),
+w AS (SELECT *, sum(before * change) FILTER (abs(before) <= 100 AND abs(change) <= 100) OVER so_far AS repeated,
+        sum(before * before) FILTER (abs(before) <= 100 AND abs(change) <= 100) OVER so_far AS squares,
+        count(*) FILTER (abs(before) <= 100 AND abs(change) <= 100) OVER so_far AS hours
+      FROM c WINDOW so_far AS (PARTITION BY id ORDER BY made_at)),
+f AS (SELECT *, CASE WHEN squares > 0 THEN (repeated + 0.5 * (20.0::DOUBLE * squares / hours)) / (squares + 20.0::DOUBLE * squares / hours)
+                ELSE 0.5 END AS share FROM w)
+SELECT id, made_at, last_height,
+       last_height + CASE WHEN abs(change) <= 100 THEN greatest(-1.0::DOUBLE, least(1.5::DOUBLE, share)) * change ELSE 0 END AS forecast
+FROM f"""
