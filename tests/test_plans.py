@@ -51,6 +51,12 @@ def test_audit_reads_no_payloads(spark, small_dir):
                         for s in scan)
 
 
+def test_payloads_are_parsed_before_the_shuffle(spark, small_dir):
+    plan = plan_text(gauge.sensor_ingest(spark, small_dir))
+    above, below = plan.split("Exchange hashpartitioning(topic", 1)
+    assert "split(" in below and "split(" not in above and "value#" not in above
+
+
 def test_feed_filter_reaches_the_scan(spark, small_dir):
     plan = plan_text(text.window_tumbling_proctime(spark, small_dir))
     assert "StringStartsWith(source,feed://)" in plan

@@ -25,8 +25,8 @@ TOPIC_TABLE = "sensor_messages"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw topic records, partitioned by record key."""
-    return topic.by_record(read_table(spark, base_dir, TOPIC_TABLE))
+    """The raw topic records."""
+    return read_table(spark, base_dir, TOPIC_TABLE)
 
 
 def _staged_readings(msgs: DataFrame, *extra: str) -> DataFrame:

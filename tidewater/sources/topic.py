@@ -6,8 +6,7 @@ delivery can hand the same record over more than once, each time with a later
 
 Payloads are decoded and parsed on the map side, before the shuffle that
 removes repeated deliveries, so the shuffle moves a few parsed fields rather
-than raw payloads (which can carry kilobytes of extra fields).  Repeated
-copies of a record are cut to one per task before that shuffle.  The raw value
+than raw payloads (which can carry kilobytes of extra fields).  The raw value
 travels only for rejected records, which the quarantine keeps.
 """
 
@@ -44,27 +43,20 @@ def parse_deliveries(messages: DataFrame) -> DataFrame:
                          F.when(F.col("reason").isNotNull(), F.col("value")).alias("bad_value"))
 
 
-def by_record(messages: DataFrame) -> DataFrame:
-    """Raw records partitioned by record key, before their payloads are parsed.
-
-    Later steps that handle the deliveries of a record together reuse this
-    partitioning, and parsing is spread however few files hold the topic.
-    """
-    return messages.repartition(*RECORD_KEY)
-
-
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """One row per record, parsed, taken from its smallest ``msg_seq``.
 
     Columns: seq, topic, kafka_partition, kafka_offset, kafka_timestamp, id, ts,
     height, reason (null when valid), bad_value (raw payload of rejects).
 
-    A rank-one filter per record, which needs no shuffle after :func:`by_record`.
+    Parsed fields are shuffled by record.  A first delivery is one without another
+    before it; unlike a rank, that needs no sort ahead of the shuffle, which would
+    remove few rows as long as repeated deliveries are rare.
     """
-    first = Window.partitionBy(*RECORD_KEY).orderBy("msg_seq")
+    in_order = Window.partitionBy(*RECORD_KEY).orderBy("msg_seq")
     return (parse_deliveries(messages)
-            .withColumn("_rank", F.row_number().over(first))
-            .where(F.col("_rank") == 1)
+            .withColumn("_earlier", F.lag(F.lit(True)).over(in_order))
+            .where(F.col("_earlier").isNull())
             .select(F.col("msg_seq").alias("seq"), *RECORD_KEY, "kafka_timestamp", "id", "ts",
                     "height", "reason", "bad_value"))
 
