@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from tidewater.operators import alarms
+from tidewater.operators import alarms, udfs
 from tidewater.plans import events, gauge, text
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
@@ -65,3 +65,12 @@ def test_feed_filter_reaches_the_scan(spark, small_dir):
 def test_word_count_aggregates_before_the_shuffle(spark, small_dir):
     plan = plan_text(text.word_count(spark, small_dir))
     assert "partial_count" in plan
+
+
+def test_a_task_folds_many_groups_in_one_pass(spark):
+    readings = spark.range(30_000).select((F.col("id") % 10_000).alias("gauge"), "id", (F.col("id") * 2).alias("level"))
+    folded = udfs.reduce_groups(readings, ["gauge"], "id", "level", lambda last, level: level - last, "bigint")
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+    assert folded.count() == 10_000
+    assert folded.where("gauge = 7").first()["result"] == 2 * 20_007 - (2 * 10_007 - 2 * 7)

@@ -11,9 +11,11 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Keys for which one task holds accumulators before it passes them on.
 MAX_OPEN_KEYS = 100_000
@@ -100,22 +102,44 @@ def reduce_groups(df: DataFrame, keys: list[str], order: str | list[str], value:
     """Fold each group's values in order with a user binary combiner.
 
     ``create`` turns the group's first value into the accumulator (by default the
-    value itself) and ``combine`` adds each later value to it.  Runs per group in
-    pandas (``applyInPandas``); use it for combiners that no built-in aggregate
-    expresses, on groups of bounded size (a window of one key).  Tuples become
-    structs when ``out_type`` is one.
+    value itself) and ``combine`` adds each later value to it.  Use it for combiners
+    that no built-in aggregate expresses.  Spark brings the rows of a group together,
+    in order, and a task folds one group after the other as the rows pass by: it holds
+    one accumulator, however many groups there are and however long they are.  Tuples
+    become structs when ``out_type`` is one.
     """
     order = [order] if isinstance(order, str) else list(order)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        values = iter(pdf.sort_values(order)[value].tolist())
-        acc = create(next(values))
-        for v in values:
-            acc = combine(acc, v)
-        return pd.DataFrame({**{k: [pdf[k].iloc[0]] for k in keys}, "result": [acc]})
-
-    return (df.select(*dict.fromkeys([*keys, *order, value])).groupBy(*keys)
-            .applyInPandas(fold, f"{_fields(df, keys)}, result {out_type}"))
+    schema = T.StructType.fromDDL(f"{_fields(df, keys)}, result {out_type}")
+    result = schema["result"].dataType
+    names = result.fieldNames() if isinstance(result, T.StructType) else None
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = to_arrow_schema(schema)
+
+        def packed(done: list[tuple]) -> pa.RecordBatch:
+            columns = list(zip(*done))
+            if names:
+                columns[-1] = [dict(zip(names, acc)) if isinstance(acc, tuple) else acc for acc in columns[-1]]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.types)], schema=types)
+
+        group, acc = None, None
+        for batch in batches:
+            done = []
+            *own, values = [column.to_pylist() for column in batch.columns]
+            for key, v in zip(zip(*own), values):
+                if key == group:
+                    acc = combine(acc, v)
+                else:
+                    if group is not None:
+                        done.append((*group, acc))
+                    group, acc = key, create(v)
+            if done:
+                yield packed(done)
+        if group is not None:
+            yield packed([(*group, acc)])
+
+    return (df.select(*dict.fromkeys([*keys, *order, value])).repartition(*keys).sortWithinPartitions(*keys, *order)
+            .select(*keys, F.col(value).alias("_value")).mapInArrow(fold, schema))
 
 
 def _fields(df: DataFrame, names: list[str]) -> str:
