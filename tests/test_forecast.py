@@ -36,3 +36,10 @@ def test_rising_falling_and_false_levels(spark):
     assert found["jump", 35_400] == 10 and found["jump", 36_000] == 5000
     assert {made_at: level for (name, made_at), level in found.items() if name == "one"} == {1200 + 600 * k: 7 for k in range(6)}
     assert forecast.forecast_levels(spark.createDataFrame([], "id string, ts long, seq long, height int")).count() == 0
+
+
+def test_forecast_levels_are_not_aggregated_after_they_are_spread(spark):
+    readings = spark.createDataFrame([("a", 60, 1, 5)], "id string, ts long, seq long, height int")
+    plan = forecast.hourly_levels(readings)._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("Generate explode")[0]
+    assert "Window" in above and "Aggregate" not in above

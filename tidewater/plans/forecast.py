@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordered import BUCKET, Running, keyed_running
@@ -22,17 +22,27 @@ FIRST_SHARE, FIRST_HOURS = 0.5, 20
 def hourly_levels(readings: DataFrame) -> DataFrame:
     """Latest level within the hour before every full ten minutes, and within each of the two hours before that.
 
-    Returns id, made_at, last_height, hour_ago and two_hours_ago.  Only the latest reading of every
-    ten minutes is spread over the times that it counts for.
+    Returns id, made_at, last_height, hour_ago and two_hours_ago.  The latest reading of every ten
+    minutes counts until the next one, for an hour at most, so no time comes up twice; the levels
+    of earlier hours are those of earlier rows.
     """
     past = F.pmod("ts", F.lit(STEP_S).cast("bigint"))
     slot = F.when(past == 0, F.col("ts")).otherwise(F.try_add("ts", STEP_S - past))
-    latest = readings.groupBy("id", slot.alias("slot")).agg(F.max(F.struct("ts", "seq", "height")).alias("reading"))
-    spread = latest.select("id", "slot", "reading", F.explode(F.sequence(F.lit(0), F.lit(3 * STEPS - 1))).alias("age")).select(
-        "id", F.try_add("slot", F.col("age").cast("bigint") * STEP_S).alias("made_at"), "reading", F.expr(f"age div {STEPS}").alias("hours"))
-    levels = [F.max(F.when(F.col("hours") == hours, F.col("reading")))["height"].alias(name)
-              for hours, name in enumerate(["last_height", "hour_ago", "two_hours_ago"])]
-    return spread.where("made_at is not null").groupBy("id", "made_at").agg(*levels).where("last_height is not null")
+    latest = readings.groupBy("id", slot.alias("slot")).agg(
+        F.max(F.struct("ts", "seq", "height"))["height"].alias("last_height")).where("slot is not null")
+    number = F.expr(f"slot div {STEP_S}")
+    by_slot = Window.partitionBy("id").orderBy("number")
+    last_age = F.least(F.lit(STEPS), F.lead("number").over(by_slot) - F.col("number")).cast("int") - 1
+    held = latest.withColumn("number", number).withColumn("last_age", last_age).select(
+        "id", "slot", "number", "last_height", F.explode(F.sequence(F.lit(0), F.col("last_age"))).alias("age"))
+    made = held.select("id", F.try_add("slot", F.col("age").cast("bigint") * STEP_S).alias("made_at"),
+                       (F.col("number") + F.col("age")).alias("number"), "last_height").where("made_at is not null")
+
+    def before(hours: int) -> Column:
+        steps = -hours * STEPS
+        return F.max("last_height").over(by_slot.rangeBetween(steps, steps))
+
+    return made.select("id", "made_at", "last_height", before(1).alias("hour_ago"), before(2).alias("two_hours_ago"))
 
 
 def forecast_levels(readings: DataFrame) -> DataFrame:
