@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from tidewater.functions import parsing
 from tidewater.operators import alarms, udfs
 from tidewater.plans import events, gauge, text
+from tidewater.session import partitions_by_cores
+from tidewater.sources import topic
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonUDF")
@@ -74,3 +79,20 @@ def test_a_task_folds_many_groups_in_one_pass(spark):
     assert "MapInArrow" in plan and "FlatMapGroups" not in plan
     assert folded.count() == 10_000
     assert folded.where("gauge = 7").first()["result"] == 2 * 20_007 - (2 * 10_007 - 2 * 7)
+
+
+def test_conditions_do_not_parse_payloads_again(spark, small_dir):
+    valid = topic.valid_deliveries(gauge.messages(spark, small_dir))
+    plan = plan_text(valid.where(parsing.event_time(F.col("ts")).isNotNull()).select("id", "ts"))
+    assert plan.count("split(") == 1
+
+
+def test_streams_start_with_one_partition_per_core(spark):
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(10 * cores))
+    try:
+        with partitions_by_cores(spark):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == cores
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 10 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
