@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
+
 from duck import assert_matches_sql
 from tidewater.plans import events_sql, gauge_sql, text_sql
 from tidewater.sources.tables import table_path
-from tidewater.streaming import jobs
+from tidewater.streaming import jobs, keyed_state
 from tidewater.streaming.replay import replay_stream, run_to_end
 
 
@@ -36,3 +39,10 @@ def test_count_windows_and_levels_equal_batch(spark, odd_dir):
                        text_sql.WINDOW_COUNT_SLIDING_SQL)
     assert_matches_sql(jobs.despike_levels(spark, odd_dir, stops=(0.3,), rows_per_batch=20_000), odd_dir,
                        gauge_sql.DESPIKE_LEVELS_SQL)
+
+def test_a_step_handles_many_keys_at_once():
+    rows = pd.DataFrame({"height": [4, 5, 90, 6, 7, 80, 8]})
+    before = pd.DataFrame({"older": pd.array([None, 1], dtype="Int64"), "newer": pd.array([None, 2], dtype="Int64")})
+    out, after = keyed_state.median_of_three(rows, np.array([0, 0, 0, 0, 1, 1, 1]), before)
+    assert out["level"].tolist() == [4, 5, 5, 6, 2, 7, 8]
+    assert after.to_numpy().tolist() == [[90, 6], [80, 8]]
