@@ -66,7 +66,7 @@ class Words:
         self.hash = word_hashes(np.where(inside, data, 32).astype(np.uint8), ends)[0] if len(data) else np.empty(0, np.uint64)
         piece = np.cumsum(kind == _BREAK)[self.start] + self.text
         heads = np.flatnonzero(np.diff(piece, prepend=-1))
-        self.left = np.repeat(np.append(heads[1:], len(piece)), np.diff(np.append(heads, len(piece)))) - np.arange(len(piece))
+        self.left = np.repeat(np.append(heads, len(piece))[1:], np.diff(np.append(heads, len(piece)))) - np.arange(len(piece))
 
 
 def slices(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Array:
