@@ -31,6 +31,8 @@ from tidewater.streaming.replay import replay_stream, run_to_end, start
 TOPIC_TABLE = "sensor_messages"
 #: Rows of one micro-batch, about.  Every batch has a fixed cost, so it should have some work.
 BATCH_ROWS = 5_000_000
+#: Lines of one micro-batch, about, where each line becomes a row per word.
+BATCH_LINES = 400_000
 
 
 def _cut_points(spark: SparkSession, base_dir: str, fractions, table: str = TOPIC_TABLE,
@@ -363,7 +365,7 @@ def _run_keyed_fold(spark: SparkSession, path: str, schema, offset: str, stops:
 
 
 def running_word_count_stream(spark: SparkSession, base_dir: str, stops=(0.3, 0.6),
-                              rows_per_batch: int = BATCH_ROWS) -> DataFrame:
+                              rows_per_batch: int = BATCH_LINES) -> DataFrame:
     """Running word count over text lines read as a stream, restarted twice.
 
     Each word's count is kept in the state store; equals the batch running word count.
