@@ -33,6 +33,9 @@ TOPIC_TABLE = "sensor_messages"
 BATCH_ROWS = 5_000_000
 #: Lines of one micro-batch, about, where each line becomes a row per word.
 BATCH_LINES = 400_000
+#: Readings of one micro-batch, about, for handlers with a timer per gauge.  A batch costs a call
+#: and a timer for every gauge in it; its readings pass through in small pieces.
+TIMER_BATCH_ROWS = 25_000_000
 
 
 def _cut_points(spark: SparkSession, base_dir: str, fractions, table: str = TOPIC_TABLE,
@@ -261,7 +264,7 @@ def _run_keyed(spark: SparkSession, base_dir: str, processor, name: str, delay_m
     root = scratch_path(spark, name)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
     for stop in [*_cut_points(spark, base_dir, stops), None]:
-        readings = topic_reading_stream(spark, base_dir, checkpoint, stop).select("id", "msg_seq", "ts")
+        readings = topic_reading_stream(spark, base_dir, checkpoint, stop, TIMER_BATCH_ROWS).select("id", "msg_seq", "ts")
         reported = (readings.withColumnRenamed("msg_seq", "seq").groupBy("id")
                     .transformWithStateInPandas(statefulProcessor=processor(),
                                                 outputStructType=PROCESS_SCHEMA,
