@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tidewater.sources import topic
 from tidewater.streaming.ingest import new_records
+from tidewater.streaming.lateness_stream import LatenessStream
 from tidewater.streaming.replay import TableReplayReader
 
 
@@ -35,3 +36,12 @@ def test_only_batches_with_shared_offsets_are_searched(spark, tmp_path):
     assert not (tmp_path / "again" / "batch=1").exists()  # nothing to compare
     late = new_records(_messages(spark, (4, 4), (5, 0), (6, 4), (7, 3)), 2, root)
     assert [r.seq for r in late.collect()] == [4]
+
+
+def test_a_batch_writes_neither_its_records_nor_all_windows_again(spark, tmp_path):
+    job = LatenessStream(str(tmp_path))
+    job.process_batch(_messages(spark, (0, 0), (1, 1)), 0)
+    job.process_batch(_messages(spark, (2, 1), (3, 2)), 1)
+    assert not (tmp_path / "new").exists() and not (tmp_path / "windows_merged").exists()
+    job.flush(spark, 1)
+    assert [sorted(r.seqs) for r in job.firings(spark).collect()] == [[0, 1, 3]]
