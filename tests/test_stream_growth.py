@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
+from tidewater.operators.ordered import OrderBuckets, Running, keyed_running
 from tidewater.sources import topic
 from tidewater.streaming.ingest import new_records
 from tidewater.streaming.lateness_stream import LatenessStream
@@ -45,3 +46,11 @@ def test_a_batch_writes_neither_its_records_nor_all_windows_again(spark, tmp_pat
     assert not (tmp_path / "new").exists() and not (tmp_path / "windows_merged").exists()
     job.flush(spark, 1)
     assert [sorted(r.seqs) for r in job.firings(spark).collect()] == [[0, 1, 3]]
+
+
+def test_last_values_of_ranges_are_found_without_sorting(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), ("b", 3, 7)], "id string, seq long, height int")
+    known = keyed_running(rows, ["id"], ["seq"], [Running("before", "prev", "height")], OrderBuckets((2.0,)))
+    assert sorted((r.seq, r.before) for r in known.collect()) == [(1, None), (2, 5), (3, None)]
+    known.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
