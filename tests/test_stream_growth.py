@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 
 from tidewater.operators.ordered import OrderBuckets, Running, keyed_running
+from tidewater.session import files_listed_by_cores
 from tidewater.sources import topic
 from tidewater.streaming.ingest import new_records
 from tidewater.streaming.lateness_stream import LatenessStream
@@ -54,3 +55,16 @@ def test_last_values_of_ranges_are_found_without_sorting(spark, capsys):
     assert sorted((r.seq, r.before) for r in known.collect()) == [(1, None), (2, 5), (3, None)]
     known.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_many_files_are_listed_by_one_task_per_core(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"{i}.log").write_text("g,1,2\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "")
+    with files_listed_by_cores(spark):
+        spark.read.text([str(p) for p in tmp_path.iterdir()])
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and all(s.numTasks <= context.defaultParallelism for s in stages)

@@ -60,6 +60,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the length of this block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def partitions_by_cores(spark: SparkSession) -> Iterator[None]:
     """Start streams in this block with no more shuffle partitions than the session has cores.
@@ -68,13 +82,20 @@ def partitions_by_cores(spark: SparkSession) -> Iterator[None]:
     partitions as well as batches in proportion to the input the time would grow with its
     square.  A stream keeps the number that it started with.
     """
-    name = "spark.sql.shuffle.partitions"
-    before = shuffle_partitions(spark)
-    spark.conf.set(name, str(min(before, spark.sparkContext.defaultParallelism)))
-    try:
+    count = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with with_setting(spark, "spark.sql.shuffle.partitions", count):
+        yield
+
+
+@contextmanager
+def files_listed_by_cores(spark: SparkSession) -> Iterator[None]:
+    """List many files in this block with one task per core.
+
+    Spark otherwise starts a task for every folder and file that it is given, which takes
+    far longer than looking at a small file.
+    """
+    with with_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism):
         yield
-    finally:
-        spark.conf.set(name, str(before))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

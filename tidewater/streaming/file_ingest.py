@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import files_listed_by_cores
 from tidewater.sources import landing
 from tidewater.streaming import state_tables as st
 
@@ -26,9 +27,10 @@ def landing_stream(spark: SparkSession, folder: str, glob: str = "*.log",
               .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    files = reader.load(folder).select(
-        "value", F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"))
+    with files_listed_by_cores(spark):
+        files = reader.load(folder).select(
+            "value", F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").alias("modified_at"))
     return landing.lines_of_files(files, modified_at=F.col("modified_at"))
 
 
@@ -47,10 +49,11 @@ class LandingIngest:
                          self.root, "quarantine", batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
-        query = (stream.writeStream.foreachBatch(self.process_batch)
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        with files_listed_by_cores(stream.sparkSession):
+            query = (stream.writeStream.foreachBatch(self.process_batch)
+                     .option("checkpointLocation", checkpoint)
+                     .trigger(availableNow=True).start())
+            query.awaitTermination()
 
     def readings(self, spark: SparkSession) -> DataFrame:
         path = f"{self.root}/readings"
