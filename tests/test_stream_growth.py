@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import types as T
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 from tidewater.operators.ordered import OrderBuckets, Running, keyed_running
 from tidewater.session import files_listed_by_cores
 from tidewater.sources import topic
+from tidewater.streaming import jobs
 from tidewater.streaming.ingest import new_records
 from tidewater.streaming.lateness_stream import LatenessStream
 from tidewater.streaming.replay import TableReplayReader
@@ -68,3 +70,53 @@ def test_many_files_are_listed_by_one_task_per_core(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
     context.setLocalProperty("spark.jobGroup.id", None)
     assert stages and all(s.numTasks <= context.defaultParallelism for s in stages)
+
+
+class _Engine:
+    """Stands in for the engine's state, timers and clock."""
+
+    def __init__(self):
+        self.state, self.timers, self.now, self.calls = None, set(), 0, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def exists(self):
+        return self.state is not None
+
+    def get(self):
+        return self.state
+
+    def update(self, value):
+        self.state = value
+
+    def clear(self):
+        self.state = None
+
+    def registerTimer(self, due):
+        self.calls += 1
+        self.timers.add(due)
+
+    def deleteTimer(self, due):
+        self.timers.remove(due)
+
+    def getCurrentProcessingTimeInMs(self):
+        return self.now
+
+    def getExpiryTimeInMs(self):
+        return min(self.timers)
+
+
+def test_gauges_that_are_due_together_share_a_timer():
+    engine, handler = _Engine(), jobs._debounce_class(10)()
+    handler.init(engine)
+    arrive = lambda *gauges: pd.concat(handler.handleInputRows((0,), iter([pd.DataFrame({"id": gauges})]), engine))
+    kinds = lambda rows: sorted(zip(rows["id"], rows["kind"], rows["timer_ms"]))
+    assert kinds(arrive("a", "b", "c", "a")) == [("a", "registered", 10), ("b", "registered", 10), ("c", "registered", 10)]
+    engine.now = 5
+    assert kinds(arrive("a")) == [("a", "deleted", 10), ("a", "registered", 15)]
+    assert engine.timers == {10, 15} and engine.calls == 2
+    engine.now = 12
+    assert kinds(pd.concat(handler.handleExpiredTimer((0,), engine, engine))) == [("b", "fired", 10), ("c", "fired", 10)]
+    engine.now = 13
+    assert kinds(arrive("a")) == [("a", "deleted", 15), ("a", "registered", 23)]
