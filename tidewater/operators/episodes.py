@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordered import BUCKET, OrderBuckets, Running, default_bucket_count, keyed_running
+from tidewater.operators.ordered import BUCKET, OrderBuckets, Running, default_bucket_count, keyed_running, shared_running_max
 from tidewater.operators.reaching import first_reaching
 from tidewater.session import stage
 
@@ -50,33 +50,37 @@ def high_levels(readings: DataFrame, above: int = 5, hold_s: int = 5) -> DataFra
     return paired(edges, buckets).select("id", "start.start_seq", "start.due_at", "end_seq", outcome.alias("outcome"))
 
 
-def silences(readings: DataFrame, limit_s: int = 60) -> DataFrame:
+def silences(readings: DataFrame, limit_s: int = 60, buckets: OrderBuckets | None = None) -> DataFrame:
     """Stretches in which a gauge's newest event time trails that of all gauges by over ``limit_s``.
 
-    ``readings`` needs seq, id and ts (epoch seconds).  Returns id, silent_seq (the reading,
-    of any gauge, after which the silence begins), last_ts (the gauge's newest time then) and
-    back_seq (the gauge's reading that ends it, null if none does).
+    ``readings`` needs seq, id and ts (epoch seconds); ``buckets`` are ranges of its seq.
+    Returns id, silent_seq (the reading, of any gauge, after which the silence begins), last_ts
+    (the gauge's newest time then) and back_seq (the gauge's reading that ends it, null if none does).
+
+    One ordered scan tells at each reading whether its gauge was silent before and is after.
+    Only readings that end or continue a silence, or start one at once, go on from there.
     """
-    buckets = OrderBuckets.from_data(readings, "seq", default_bucket_count(readings))
-    newest = keyed_running(readings, ["id"], ["seq"], [Running("last", "max", "ts")], buckets).drop(BUCKET)
-    # Only readings at the gauge's newest time matter. Each holds until the next one.
-    level = F.try_add("ts", F.lit(limit_s + 1).cast("bigint"))
-    raised = newest.where("ts = last").select("id", "seq", "ts", level.alias("level"))
-    passed = first_reaching(raised, "level", readings, "ts", "seq", "passed_seq")
-    held = stage(passed.select("id", "seq", F.struct("seq", "ts", F.greatest("seq", "passed_seq").alias("from_seq"),
-                                                     F.col("passed_seq").isNotNull().alias("passed")).alias("now")))
-    turns = keyed_running(held, ["id"], ["seq"], [Running("then", "prev", "now")], buckets).drop(BUCKET)
-
-    def begun(turn: str) -> Column:
-        return F.struct(F.col(f"{turn}.from_seq").alias("silent_seq"), F.col(f"{turn}.ts").alias("last_ts"))
-
-    was_silent = F.coalesce(F.col("then.passed") & (F.col("then.from_seq") < F.col("seq")), F.lit(False))
-    is_silent = F.col("now.passed") & (F.col("now.from_seq") == F.col("seq"))
-    later = F.col("then.passed") & (F.col("then.from_seq") > F.col("then.seq")) & (F.col("then.from_seq") < F.col("seq"))
-    last = held.groupBy("id").agg(F.max_by("now", "seq").alias("then")).where("then.passed and then.from_seq > then.seq")
-    edges = stage(turns.where(later).select("id", begun("then").alias("start"))
-                  .unionByName(turns.where(is_silent & ~was_silent).select("id", begun("now").alias("start")))
-                  .unionByName(last.select("id", begun("then").alias("start")))
-                  .select("id", F.col("start.silent_seq").alias("seq"), "start")
-                  .unionByName(turns.where(was_silent & ~is_silent).select("id", "seq"), allowMissingColumns=True))
+    buckets = buckets or OrderBuckets.from_data(readings, "seq", default_bucket_count(readings))
+    placed = buckets.assign(readings.select("id", "seq", "ts"), "seq")
+    known = keyed_running(placed, ["id"], ["seq"], [Running("last", "max_before", "ts")])
+    met = shared_running_max(known, ["seq"], "ts", "newest", prior_source=placed)
+
+    def trails(last: Column) -> Column:
+        return F.coalesce(F.col("newest") > F.try_add(last, F.lit(limit_s).cast("bigint")), F.lit(False))
+
+    marked = met.select("id", "seq", F.lit(False).alias("at_end"), "ts", "last", trails(F.col("last")).alias("was_silent"),
+                        trails(F.greatest("last", "ts")).alias("is_silent")).where("was_silent or is_silent")
+    # The end of input shows which gauges fell silent after their last reading.
+    ends = readings.groupBy("id").agg(F.max("seq").alias("seq"), F.max("ts").alias("last")) \
+        .crossJoin(F.broadcast(readings.agg(F.max("ts").alias("newest")))).where(trails(F.col("last"))) \
+        .select("id", "seq", F.lit(True).alias("at_end"), "last", F.lit(True).alias("was_silent"), F.lit(True).alias("is_silent"))
+    # After a reading that leaves its gauge silent, the gauge's next one is marked too.
+    turns = stage(keyed_running(stage(marked.unionByName(ends, allowMissingColumns=True)), ["id"], ["seq", "at_end"],
+                                [Running("still", "prev", "is_silent")], buckets).drop(BUCKET))
+    between = turns.where("was_silent and not coalesce(still, false)").select(
+        "id", "last", F.try_add("last", F.lit(limit_s + 1).cast("bigint")).alias("level"))
+    begun = first_reaching(between, "level", readings, "ts", "seq", "silent_seq").select("id", "silent_seq", F.col("last").alias("last_ts"))
+    at_once = turns.where("is_silent and not was_silent").select("id", F.col("seq").alias("silent_seq"), F.col("ts").alias("last_ts"))
+    edges = stage(begun.unionByName(at_once).select("id", F.col("silent_seq").alias("seq"), F.struct("silent_seq", "last_ts").alias("start"))
+                  .unionByName(turns.where("was_silent and not is_silent").select("id", "seq"), allowMissingColumns=True))
     return paired(edges, buckets).select("id", "start.silent_seq", "start.last_ts", F.col("end_seq").alias("back_seq"))

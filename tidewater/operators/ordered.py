@@ -112,7 +112,8 @@ class Running:
 
     kind is ``sum``, ``max``, ``min``, ``count`` (non-null values, or rows when
     ``source`` is None) -- all including the current row -- or ``prev``, the
-    previous row's value of the key (null for the key's first row).
+    previous row's value of the key, or ``max_before``, the largest value of its
+    earlier rows (both null for the key's first row).
     """
 
     name: str
@@ -157,7 +158,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for n, m in zip(src_names, measures):
         if m.kind in ("sum", "count"):
             summary_aggs.append(F.sum(n).alias(n))
-        elif m.kind == "max":
+        elif m.kind in ("max", "max_before"):
             summary_aggs.append(F.max(n).alias(n))
         elif m.kind == "min":
             summary_aggs.append(F.min(n).alias(n))
@@ -177,7 +178,7 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for n, m in zip(src_names, measures):
         if m.kind in ("sum", "count"):
             carried.append(F.sum(n).over(before).alias(n))
-        elif m.kind == "max":
+        elif m.kind in ("max", "max_before"):
             carried.append(F.max(n).over(before).alias(n))
         elif m.kind == "min":
             carried.append(F.min(n).over(before).alias(n))
@@ -204,6 +205,8 @@ def keyed_running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             outs[m.name] = F.max(n).over(upto)
         elif m.kind == "min":
             outs[m.name] = F.min(n).over(upto)
+        elif m.kind == "max_before":
+            outs[m.name] = F.max(n).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
         else:
             outs[m.name] = F.lag(n).over(in_slice)
     for m in measures:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import alarms, episodes
 from tidewater.operators.event_time import event_ms
-from tidewater.operators.reaching import first_reaching
+from tidewater.operators.ordered import OrderBuckets
+from tidewater.operators.reaching import falling_buckets, first_reaching
 from tidewater.plans.gauge import messages
-from tidewater.session import stage
+from tidewater.session import stage, stage_blocks
 from tidewater.sources import topic
 
 #: Consumption numbers that make one batch of input, for reports per batch.
@@ -17,7 +18,7 @@ BATCH_SEQS = 1_000_000
 
 
 def _staged(spark: SparkSession, base_dir: str, *extra) -> DataFrame:
-    return stage(topic.readings(messages(spark, base_dir)).select("seq", "id", "ts", "height", *extra))
+    return stage_blocks(topic.readings(messages(spark, base_dir)).select("seq", "id", "ts", "height", *extra))
 
 
 def high_level_alarm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,17 +64,18 @@ def alarm_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviewed(alarms.rising_alarms(readings), readings)
 
 
-def alarm_firings(readings: DataFrame) -> DataFrame:
+def alarm_firings(readings: DataFrame, buckets: OrderBuckets | None = None) -> DataFrame:
     """Rising-level alarms with ``fired_seq``, the reading that fires each.
 
     That reading brings the shared watermark to the deadline, and beyond where it stood
     before the anchor.  Alarms that only the end of input fires have none.
+    ``buckets`` are ranges of the readings' seq.
     """
-    found = alarms.rising_alarms(readings, with_watermark=True)
+    found = alarms.rising_alarms(readings, buckets=buckets, with_watermark=True)
     times = readings.select("seq", event_ms(F.col("ts")).alias("t_ms"))
     # The watermark after a reading is the newest time minus 1 ms.
     needed = found.withColumn("needed_ms", F.greatest(F.col("deadline_ms") + 1, F.col("wm_before") + 2))
-    return first_reaching(needed, "needed_ms", times, "t_ms", "seq", "reached_seq").select(
+    return first_reaching(needed, "needed_ms", times, "t_ms", "seq", "reached_seq", falling_buckets(times, "t_ms")).select(
         "id", "anchor_seq", "deadline_ms", F.when(F.col("reached_seq").isNotNull(), F.greatest("reached_seq", "anchor_seq")).alias("fired_seq"))
 
 

@@ -11,7 +11,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -141,3 +144,19 @@ def stage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.array([0, batch.num_rows], pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, batch.to_struct_array())], ["rows"])
+
+
+def stage_blocks(df: DataFrame) -> DataFrame:
+    """Like :func:`stage`, for many small rows that are read several times.
+
+    Staged rows are restored one object at a time, which takes longer than most steps on
+    a short row.  Here an object is a block of rows, as many as an Arrow batch holds.
+    """
+    blocks = df.mapInArrow(_in_blocks, T.StructType([T.StructField("rows", T.ArrayType(df.schema))]))
+    return stage(blocks).select(F.inline("rows"))
